@@ -51,7 +51,7 @@ def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints(
     """
     inventory.load(["patients", "collection_events", "specimens", "event_attrs"])
     patients = joins.patient_rows(inventory)
-    owners = joins.visit_rows(inventory).join(patients, "patient_id", "left_semi")
+    owners = joins.owned_visits(inventory)
     visits = (
         owners.join(first_draws(inventory["specimens"]), "collection_event_id", "left")
         .join(latest_answers(inventory["event_attrs"]), "collection_event_id", "left")

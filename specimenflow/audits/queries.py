@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specimenflow.audits import integrity, linkage, records, shelves
+from specimenflow.audits import consent, integrity, linkage, records, shelves
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination
 
@@ -21,6 +21,21 @@ def visit_mismatch_audit(spark: SparkSession, source: str) -> DataFrame:
     return records.visit_mismatches(Inventory.open(spark, source))
 
 
+def export_exclusion_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Why each active specimen that is missing from the export was left out."""
+    return records.export_exclusions(Inventory.open(spark, source))
+
+
+def aliquot_consistency_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Specimens that cannot have yielded their recorded aliquots, by volume or by time."""
+    return records.impossible_aliquots(Inventory.open(spark, source)["specimens"])
+
+
+def withdrawn_consent_pulls(spark: SparkSession, source: str) -> DataFrame:
+    """Specimens on a pull list whose donor has withdrawn consent."""
+    return consent.pulled_without_consent(Inventory.open(spark, source))
+
+
 def lookalike_identifiers(spark: SparkSession, source: str) -> DataFrame:
     """Barcodes and patient numbers that differ only in case, spaces or hyphens."""
     return records.lookalikes(Inventory.open(spark, source))

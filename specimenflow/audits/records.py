@@ -10,6 +10,7 @@ from specimenflow.operators.joins import attach
 from specimenflow.operators.medians import middle_values
 from specimenflow.operators.tables import union_all
 from specimenflow.plans import filters, joins
+from specimenflow.rules import StockRules
 from specimenflow.sources.inventory import Inventory
 
 
@@ -19,11 +20,7 @@ def visit_mismatches(inventory: Inventory) -> DataFrame:
     The export follows the top's visit and the pulls the specimen's own, so the two would disagree.
     """
     inventory.load(["specimens", "collection_events", "patients"])
-    owners = (
-        joins.visit_rows(inventory)
-        .join(joins.patient_rows(inventory), "patient_id")
-        .select("collection_event_id", "pnumber")
-    )
+    owners = joins.owned_visits(inventory).select("collection_event_id", "pnumber")
     same_patient = F.col("own_pnumber") == F.col("top_pnumber")
     severity = F.when(same_patient, "other_visit").when(~same_patient, "other_patient")
     return (
@@ -46,6 +43,62 @@ def visit_mismatches(inventory: Inventory) -> DataFrame:
     )
 
 
+def export_exclusions(inventory: Inventory, rules: StockRules = StockRules()) -> DataFrame:
+    """Each active specimen that the export leaves out, with the first ``reason`` that applies.
+
+    Only ``already_pulled`` is intended; every other reason is a record to repair.
+    """
+    inventory.load(joins.STOCK_TABLES)
+
+    def marked(rows: DataFrame, flag: str) -> DataFrame:
+        return rows.withColumn(flag, F.lit(True))
+
+    patients = marked(joins.patient_rows(inventory), "has_patient").join(
+        marked(joins.study_rows(inventory), "has_study"), "study_id", "left"
+    )
+    visits = marked(joins.visit_rows(inventory), "has_visit").join(patients, "patient_id", "left")
+    top_visits = visits.withColumnRenamed("collection_event_id", "top_event_id")
+    reason = F.when(~filters.label_allowed(rules.excluded_prefix), "already_pulled")
+    for link in ("top", "visit", "patient", "study", "type", "centre"):
+        reason = reason.when(F.isnull(f"has_{link}"), f"no_{link}")
+    return (
+        joins.specimen_rows(inventory["specimens"])
+        .transform(filters.keep_active, rules.active_status)
+        .transform(joins.join_storage_position, inventory)
+        .transform(joins.join_top_specimen, inventory)
+        .join(top_visits, "top_event_id", "left")
+        .join(marked(joins.type_rows(inventory), "has_type"), "specimen_type_id", "left")
+        .join(marked(joins.centre_rows(inventory), "has_centre"), "center_id", "left")
+        .select("specimen_id", "inventory_id", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+    )
+
+
+def impossible_aliquots(specimens: DataFrame) -> DataFrame:
+    """Specimens whose aliquots hold more than they did, or were made before they existed."""
+    aliquots = (
+        specimens.where("parent_specimen_id != id")
+        .groupBy(F.col("parent_specimen_id").alias("id"))
+        .agg(
+            F.count("*").alias("aliquot_count"),
+            F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))).alias("aliquot_quantity"),
+            F.min("created_at").alias("first_made_at"),
+        )
+    )
+    return (
+        specimens.join(aliquots, "id")
+        .selectExpr(
+            "id AS specimen_id",
+            "quantity",
+            "aliquot_count",
+            "aliquot_quantity",
+            "(quantity > 0 AND aliquot_quantity > quantity) IS TRUE AS overdrawn",
+            "(first_made_at < created_at) IS TRUE AS predated",
+        )
+        .where("overdrawn OR predated")
+    )
+
+
 def lookalikes(inventory: Inventory) -> DataFrame:
     """Barcodes, and patient numbers, that differ from another only in case, spaces or hyphens."""
     inventory.load(["specimens", "patients"])

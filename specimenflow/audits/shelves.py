@@ -79,12 +79,9 @@ def audit_sample(inventory: Inventory, one_in: int = 50) -> DataFrame:
 
 def _active_positions(inventory: Inventory) -> DataFrame:
     inventory.load(["specimens", "specimen_positions", "containers"])
-    active = filters.keep_active(inventory["specimens"])
-    return (
-        inventory["specimen_positions"]
-        .select("specimen_id", "container_id", "position_string")
-        .join(active.selectExpr("id AS specimen_id", "inventory_id"), "specimen_id")
-    )
+    active = filters.keep_active(joins.specimen_rows(inventory["specimens"]))
+    barcodes = active.select("specimen_id", "inventory_id")
+    return joins.position_rows(inventory).join(barcodes, "specimen_id")
 
 
 def _containers_in_freezers(inventory: Inventory) -> DataFrame:

@@ -1,5 +1,8 @@
 """The audits' results stated as DuckDB SQL. The tests compare the jobs with these."""
 
+from specimenflow.exports.sql import EXPORT_ROWS, VISIT_ATTRIBUTE_TABLE
+from specimenflow.pulls.sql import WITH_PULLS
+
 _TO_ASCII_UPPER = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
 
 REFERENCE_INTEGRITY_AUDIT = " UNION ALL ".join(
@@ -42,6 +45,42 @@ LEFT JOIN owners b ON b.id = t.collection_event_id
 WHERE s.collection_event_id IS DISTINCT FROM t.collection_event_id
 """
 
+EXPORT_EXCLUSION_REASONS = f"""
+SELECT s.id AS specimen_id, s.inventory_id,
+       CASE WHEN starts_with(c.label, 'SS') THEN 'already_pulled' WHEN t.id IS NULL THEN 'no_top'
+            WHEN v.id IS NULL THEN 'no_visit' WHEN p.id IS NULL THEN 'no_patient'
+            WHEN st.id IS NULL THEN 'no_study' WHEN ty.id IS NULL THEN 'no_type'
+            ELSE 'no_centre' END AS reason
+FROM (FROM specimens ANTI JOIN ({EXPORT_ROWS}) USING (inventory_id)) s
+LEFT JOIN specimens t ON t.id = s.top_specimen_id
+LEFT JOIN collection_events v ON v.id = t.collection_event_id
+LEFT JOIN patients p ON p.id = v.patient_id
+LEFT JOIN code_lists st ON st.kind = 'study' AND st.id = p.study_id
+LEFT JOIN code_lists ty ON ty.kind = 'specimen_type' AND ty.id = s.specimen_type_id
+LEFT JOIN specimen_positions pos ON pos.specimen_id = s.id
+LEFT JOIN containers c ON c.id = pos.container_id
+WHERE s.activity_status_id = 1
+"""
+
+ALIQUOT_CONSISTENCY_AUDIT = """
+SELECT p.id AS specimen_id, p.quantity, count(*) AS aliquot_count,
+       (sum(a.quantity) FILTER (a.quantity > 0))::DECIMAL(30, 10) AS aliquot_quantity,
+       coalesce(p.quantity > 0 AND aliquot_quantity > p.quantity, false) AS overdrawn,
+       count(*) FILTER (a.created_at < p.created_at) > 0 AS predated
+FROM specimens p JOIN specimens a ON a.parent_specimen_id = p.id AND a.id != p.id
+GROUP BY p.id, p.quantity
+HAVING overdrawn OR predated
+"""
+
+WITHDRAWN_CONSENT_PULLS = f"""
+{WITH_PULLS}
+SELECT inventory_id, pull, pnumber, p.collection_event_id,
+       min(v.collection_event_id) AS withdrawn_event_id
+FROM pulled p JOIN ({VISIT_ATTRIBUTE_TABLE}) v USING (pnumber)
+WHERE translate(trim(consent, ' '), {_TO_ASCII_UPPER}) = 'WITHDRAWN'
+GROUP BY ALL
+"""
+
 LOOKALIKE_IDENTIFIERS = f"""
 WITH identifiers AS (
     SELECT *,

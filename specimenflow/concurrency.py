@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,11 +20,14 @@ def map_concurrently(
     """Apply ``action`` to every item, ``at_once`` at a time, and return the results in order.
 
     The tail of one Spark job leaves most executors idle; another job can use them. The threads
-    inherit the caller's job group, so cancelling the group cancels their jobs too.
+    inherit the caller's context and job group, so cancelling the group cancels their jobs too.
     """
     items = list(items)
     if at_once == 1 or len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -7,7 +7,7 @@ destination gives the whole inventory in its new state.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from specimenflow.deletes.cascade import (
     removals_for,
     removed_rows,
 )
-from specimenflow.operators.tables import differing_rows, union_all
+from specimenflow.operators.tables import checksum
 from specimenflow.sources.inventory import Inventory
 from specimenflow.sources.keys import Keys, delete_key_table
 from specimenflow.sources.schemas import key_column
@@ -102,7 +102,7 @@ def run_restore(
     """Undo a delete by merging its archive into ``inventory``.
 
     An archived row is inserted unless its table already has that key, so restoring twice does no
-    harm. With ``expected``, nothing is published unless the tables equal it in every row.
+    harm. With ``expected``, nothing is published unless each table has the same checksum.
     """
     tables = [table for table in delete.outputs if archive_name(table) in delete.outputs]
     if not tables:
@@ -117,7 +117,7 @@ def run_restore(
 
     draft.write_all({table: restored(table) for table in tables})
     if expected is not None:
-        _require_equal(draft, expected, tables)
+        draft.for_each(tables, partial(_require_equal, draft, expected))
     inventory.carry_over(draft)
     return draft.publish()
 
@@ -138,12 +138,6 @@ def run_clear_top_pointers(inventory: Inventory, keys: Keys, destination: Destin
     return draft.publish(**observation.get)
 
 
-def _require_equal(draft: Draft, expected: Inventory, tables: Iterable[str]) -> None:
-    differences = union_all(
-        differing_rows(draft.read(table), expected[table]).select(F.lit(table).alias("table"))
-        for table in tables
-    )
-    # At most one row per table.
-    unequal = sorted(row.table for row in differences.distinct().collect())
-    if unequal:
-        raise RestoreMismatch(f"restored rows differ in {', '.join(unequal)}")
+def _require_equal(draft: Draft, expected: Inventory, table: str) -> None:
+    if checksum(draft.read(table)) != checksum(expected[table]):
+        raise RestoreMismatch(f"the restored {table} differ from the expected rows")

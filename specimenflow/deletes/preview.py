@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from specimenflow.deletes.cascade import emptied_visits, first_keys, links_of, listed_specimens
 from specimenflow.operators.joins import attach
 from specimenflow.operators.tables import union_all
+from specimenflow.pulls.picking import specimens_in_pulls
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.scratch import materialize
 
@@ -84,12 +85,14 @@ def dangling_references(inventory: Inventory, keys: DataFrame) -> DataFrame:
     return union_all(broken(*reference) for reference in references)
 
 
-def pull_conflicts(pulled: DataFrame, keys: DataFrame) -> DataFrame:
-    """The specimens of ``picking.specimens_in_pulls`` that would be deleted, or whose top would."""
-    own = first_keys(keys).toDF("inventory_id", "own_seq")
-    tops = first_keys(keys).toDF("top_inventory_id", "top_seq")
+def pull_conflicts(inventory: Inventory, keys: DataFrame) -> DataFrame:
+    """The specimens on a pull list that would be deleted, or whose top would."""
+    listed = listed_specimens(inventory["specimens"], keys).select("specimen_id", "seq")
+    pulled = specimens_in_pulls(inventory).join(
+        listed.toDF("specimen_id", "own_seq"), "specimen_id", "left"
+    )
     return (
-        attach(pulled.join(own, "inventory_id", "left"), tops, ["top_inventory_id"])
+        attach(pulled, listed.toDF("top_specimen_id", "top_seq"), ["top_specimen_id"])
         .selectExpr(
             "inventory_id",
             "pull",

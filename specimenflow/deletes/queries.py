@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specimenflow.deletes import cascade, jobs, preview
 from specimenflow.operators.tables import row_counts
-from specimenflow.pulls.picking import specimens_in_pulls
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination, Release
 
@@ -77,7 +76,7 @@ def delete_dangling_references(spark: SparkSession, source: str) -> DataFrame:
 def delete_pull_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """The pull list entries that the delete would make void."""
     inventory = Inventory.open(spark, source)
-    return preview.pull_conflicts(specimens_in_pulls(inventory), inventory["delete_keys"])
+    return preview.pull_conflicts(inventory, inventory["delete_keys"])
 
 
 def _delete(inventory: Inventory, **options: bool) -> Release:

@@ -11,6 +11,7 @@ from specimenflow.exports.rows import export_rows
 from specimenflow.operators.ordering import number_rows
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination, Output, Release
+from specimenflow.storage.scratch import discarding_intermediates, materialize
 
 STUDIES = "studies"
 MANIFEST = "manifest"
@@ -30,19 +31,19 @@ def run_export_by_study(
         rows, kept = rows.where(_is_one_of(only)), draft.previous
     first_id = kept.facts["last_id"] + 1 if kept else 1
 
-    written = draft.store(STUDIES, number_rows(rows, "id", start=first_id), _write_folders)
-    read_back = written.read(inventory.spark)
-    manifest = _manifest(read_back)
-    if kept:
-        manifest = manifest.unionByName(kept.read(MANIFEST).where(~_is_one_of(only)))
-    draft.write(MANIFEST, manifest)
+    with discarding_intermediates(inventory.spark):
+        written = draft.store(STUDIES, number_rows(rows, "id", start=first_id), _write_folders)
+        manifest = materialize(_manifest(written.read(inventory.spark)))
+        # One row per study, so the code list bounds this.
+        new_studies = manifest.groupBy("study").agg(_folder_name(), F.sum("row_count")).collect()
+        if kept:
+            manifest = manifest.unionByName(kept.read(MANIFEST).where(~_is_one_of(only)))
+        draft.write(MANIFEST, manifest)
 
-    # One row per study, so the code list bounds this.
-    new_studies = read_back.groupBy("study").agg(_folder_name(), F.max("id")).collect()
     folders = [entry for entry in kept.facts["folders"] if entry[0] not in only] if kept else []
     folders += [[study, f"{written.paths[0]}/study_key={key}"] for study, key, _ in new_studies]
     draft.outputs[STUDIES] = Output([path for _, path in folders] or written.paths, written.schema)
-    last_id = max((greatest for _, _, greatest in new_studies), default=first_id - 1)
+    last_id = first_id - 1 + sum(row_count for _, _, row_count in new_studies)
     return draft.publish(folders=folders, last_id=last_id)
 
 

@@ -26,11 +26,7 @@ def closure_risk(inventory: Inventory) -> DataFrame:
     The model is logistic: each term adds its effect to the log odds of being closed.
     """
     inventory.load(["specimens", "collection_events", "patients"])
-    studies = (
-        joins.visit_rows(inventory)
-        .join(joins.patient_rows(inventory), "patient_id")
-        .select("collection_event_id", "study_id")
-    )
+    studies = joins.owned_visits(inventory).select("collection_event_id", "study_id")
     rows = (
         inventory["specimens"]
         .where(F.col("activity_status_id").isin(ACTIVE, CLOSED))

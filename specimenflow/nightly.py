@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from specimenflow.deletes.cascade import CHANGED_TABLES, kept_rows
 from specimenflow.deletes.jobs import write_removals
 from specimenflow.exports.rows import export_rows
-from specimenflow.exports.table import EXPORT_TABLE, export_writer, publish_export
-from specimenflow.operators.ordering import number_rows
+from specimenflow.exports.table import EXPORT_TABLE, publish_export, write_export
 from specimenflow.operators.tables import row_counts
 from specimenflow.pulls.cohort import cohort_candidates, cohort_file, cohort_pull_list
 from specimenflow.pulls.matching import RequestPull
@@ -68,9 +67,7 @@ def nightly_inventory_run(spark: SparkSession, source: str) -> DataFrame:
 
 def _write_export(draft: Draft, inventory: Inventory, table: str | None) -> None:
     if not draft.has(EXPORT_TABLE):
-        rows = export_rows(inventory)
-        writer = export_writer(rows, table)
-        draft.write(EXPORT_TABLE, number_rows(rows, "id"), writer)
+        write_export(draft, export_rows(inventory), table)
 
 
 def _write_request_pulls(draft: Draft, inventory: Inventory) -> None:

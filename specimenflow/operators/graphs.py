@@ -100,4 +100,5 @@ def _pointed_at(rows: DataFrame, pointers: DataFrame) -> DataFrame:
 
 def _offers(routes: DataFrame, reached: DataFrame) -> DataFrame:
     targets = reached.selectExpr("node AS target", "distance")
-    return routes.join(targets, "target").selectExpr("node", "distance + steps AS distance")
+    arriving = attach(routes, targets, ["target"], "inner")
+    return arriving.selectExpr("node", "distance + steps AS distance")

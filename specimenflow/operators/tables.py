@@ -1,4 +1,4 @@
-"""Helpers over several tables at once."""
+"""Helpers over whole tables."""
 
 from __future__ import annotations
 
@@ -28,10 +28,13 @@ def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: Sequence[
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records))).toDF(*columns)
 
 
-def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that one table holds more often than the other, nulls equalling nulls.
+def checksum(rows: DataFrame) -> str:
+    """A digest of a table that depends on every value and null, but on no order.
 
-    ``surplus`` is positive for rows of ``left`` and negative for rows of ``right``.
+    It takes one scan and no shuffle of the rows.
     """
-    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
-    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+    columns = sorted(rows.columns)
+    # The hash skips nulls, so their places are hashed as well.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
+    return f"{columns} {count} {total}"

@@ -32,10 +32,6 @@ def keep_with_top(rows: DataFrame) -> DataFrame:
     return rows.where("has_top")
 
 
-def keep_stored(rows: DataFrame) -> DataFrame:
-    return rows.where("container_id IS NOT NULL")
-
-
 def label_allowed(prefix: str, allowed: Sequence[str] = ()) -> Column:
     """Whether ``container_label`` lacks the prefix or is excepted; null for a null label."""
     label = F.col("container_label")

@@ -65,6 +65,13 @@ def study_rows(inventory: Inventory) -> DataFrame:
     return inventory.codes("study").selectExpr("id AS study_id", "name_short AS study")
 
 
+def container_type_rows(inventory: Inventory) -> DataFrame:
+    """All container types: ``container_type_id`` and the short name ``container_type``."""
+    return inventory.codes("container_type").selectExpr(
+        "id AS container_type_id", "name_short AS container_type"
+    )
+
+
 def patient_rows(inventory: Inventory) -> DataFrame:
     """All patients: ``patient_id``, ``pnumber`` and ``study_id``."""
     return inventory["patients"].selectExpr("id AS patient_id", "pnumber", "study_id")
@@ -82,6 +89,11 @@ def visit_rows(inventory: Inventory) -> DataFrame:
     )
 
 
+def owned_visits(inventory: Inventory) -> DataFrame:
+    """The visits whose patient exists, with that patient."""
+    return visit_rows(inventory).join(patient_rows(inventory), "patient_id")
+
+
 def enrolled_visits(inventory: Inventory) -> DataFrame:
     """The visits whose patient and study exist."""
     return visit_rows(inventory).join(enrolled_patients(inventory), "patient_id")
@@ -118,29 +130,37 @@ def join_top_visit(rows: DataFrame, inventory: Inventory) -> DataFrame:
 
 def join_top_container(rows: DataFrame, inventory: Inventory) -> DataFrame:
     """Add ``top_container_type``; it is null where the top container or its type is missing."""
-    types = inventory.codes("container_type").selectExpr(
-        "id AS container_type_id", "name_short AS top_container_type"
-    )
     tops = (
         inventory["containers"]
-        .join(types, "container_type_id")
-        .selectExpr("id AS top_container_id", "top_container_type")
+        .join(container_type_rows(inventory), "container_type_id")
+        .selectExpr("id AS top_container_id", "container_type AS top_container_type")
     )
     return rows.join(tops, "top_container_id", "left")
 
 
-def storage_places(inventory: Inventory) -> DataFrame:
-    """The positions whose container exists, with that container and its top's type."""
-    positions = inventory["specimen_positions"].select(
-        "specimen_id", "container_id", "position_string"
-    )
-    return positions.join(join_top_container(container_rows(inventory), inventory), "container_id")
+def position_rows(inventory: Inventory) -> DataFrame:
+    """All positions: ``specimen_id``, ``container_id`` and ``position_string``."""
+    return inventory["specimen_positions"].select("specimen_id", "container_id", "position_string")
 
 
 def join_storage_position(rows: DataFrame, inventory: Inventory) -> DataFrame:
-    """Add the columns of ``storage_places``; they are null where a specimen is not stored.
+    """Add position, container and top container type; null where a specimen is not stored.
 
     Joining containers to positions first keeps the many unstored specimens from meeting under one
     null container key.
     """
-    return rows.join(storage_places(inventory), "specimen_id", "left")
+    places = position_rows(inventory).join(_described_containers(inventory), "container_id")
+    return rows.join(places, "specimen_id", "left")
+
+
+def join_stored_only(rows: DataFrame, inventory: Inventory) -> DataFrame:
+    """As ``join_storage_position``, but keep only the specimens in an existing container.
+
+    Only the positions of these specimens go on to the join with the containers.
+    """
+    shelved = rows.join(position_rows(inventory), "specimen_id")
+    return shelved.join(_described_containers(inventory), "container_id")
+
+
+def _described_containers(inventory: Inventory) -> DataFrame:
+    return join_top_container(container_rows(inventory), inventory)

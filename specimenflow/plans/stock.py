@@ -44,8 +44,7 @@ def drawn_specimens(inventory: Inventory, active_status: int = ACTIVE) -> DataFr
 
 def stored_specimens(inventory: Inventory, active_status: int = ACTIVE) -> DataFrame:
     """The ``drawn_specimens`` that sit in an existing container, with their place."""
-    drawn = drawn_specimens(inventory, active_status)
-    return filters.keep_stored(joins.join_storage_position(drawn, inventory))
+    return joins.join_stored_only(drawn_specimens(inventory, active_status), inventory)
 
 
 def as_pull_list(stock: DataFrame, *leading: str) -> DataFrame:

@@ -86,7 +86,7 @@ def request_stock(
         "day",
         *PULL_ORDER,
         "inventory_id",
-        "top_inventory_id",
+        "top_specimen_id",
         "specimen_type",
         "collection_event_id",
         "visit_number",

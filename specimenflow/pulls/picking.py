@@ -22,7 +22,8 @@ _PLACE = ("top_container_id", "container_label", "container_id", "position_strin
 def specimens_in_pulls(inventory: Inventory) -> DataFrame:
     """Each specimen of the serum, plasma and cohort pulls, with ``pull`` and ``times_listed``."""
     inventory.load([*REQUEST_TABLES, "pull_patients"])
-    columns = ["specimen_id", "inventory_id", "top_inventory_id", "center_id", *_PLACE]
+    origin = ["pnumber", "collection_event_id", "top_specimen_id"]
+    columns = ["specimen_id", "inventory_id", *origin, "center_id", *_PLACE]
     requested = RequestPull.of(inventory, BOTH_MODES).listed_specimens()
     for_cohort = one_per_visit(cohort_candidates(inventory, inventory["pull_patients"]))
     return requested.selectExpr(*columns, "mode AS pull", "request_count AS times_listed").union(

@@ -90,7 +90,8 @@ WITH stock AS (
         PARTITION BY pnumber, visit_number ORDER BY date_drawn NULLS LAST, specimen_id) = 1
 ), pulled AS (
     SELECT mode AS pull, specimen_id, inventory_id, top_inventory_id, center_id, top_container_id,
-           container_id, container_label, position_string, count(*) AS times_listed
+           container_id, container_label, position_string, pnumber, collection_event_id,
+           count(*) AS times_listed
     FROM (SELECT * FROM listed UNION ALL BY NAME SELECT * FROM cohort)
     GROUP BY ALL
 )

@@ -57,11 +57,10 @@ def type_overlap(inventory: Inventory) -> DataFrame:
     list bounds their number; a patient's own types are never paired.
     """
     inventory.load(["specimens", "collection_events", "patients", "code_lists"])
-    visits = joins.visit_rows(inventory).join(joins.patient_rows(inventory), "patient_id")
     sketches = number_rows(
         filters.keep_active(inventory["specimens"])
         .join(joins.type_rows(inventory), "specimen_type_id")
-        .join(visits, "collection_event_id")
+        .join(joins.owned_visits(inventory), "collection_event_id")
         .groupBy("specimen_type_id")
         .agg(F.theta_sketch_agg("patient_id", _SKETCH_SIZE_LOG2).alias("patients")),
         "place",

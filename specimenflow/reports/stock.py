@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.plans import filters
+from specimenflow.plans import filters, joins
 from specimenflow.sources.inventory import Inventory
 
 
@@ -42,10 +42,10 @@ def occupancy(inventory: Inventory) -> DataFrame:
     """
     inventory.load(["containers", "specimen_positions", "specimens", "code_lists"])
     containers = inventory["containers"]
-    active = filters.keep_active(inventory["specimens"]).selectExpr("id AS specimen_id", "1 AS live")
+    active = filters.keep_active(inventory["specimens"])
     usage = (
         inventory["specimen_positions"]
-        .join(active, "specimen_id", "left")
+        .join(active.selectExpr("id AS specimen_id", "true AS live"), "specimen_id", "left")
         .groupBy(F.col("container_id").alias("id"))
         .agg(F.count("*").alias("used"), F.count_if(F.isnull("live")).alias("reclaimable"))
     )
@@ -61,11 +61,8 @@ def occupancy(inventory: Inventory) -> DataFrame:
             F.count_if(F.expr("capacity > 0 AND used > capacity")).alias("overfull_containers"),
         )
     )
-    types = inventory.codes("container_type").selectExpr(
-        "id AS container_type_id", "name_short AS container_type"
-    )
     return (
-        containers.join(types, "container_type_id", "left")
+        containers.join(joins.container_type_rows(inventory), "container_type_id", "left")
         .selectExpr("id AS top_container_id", "label", "container_type")
         .join(totals, "top_container_id")
         .withColumn("fill_ratio", F.try_divide("used_slots", "capacity"))

@@ -52,9 +52,9 @@ def timeline(inventory: Inventory, rules: RequestRules = RequestRules()) -> Data
     """
     inventory.load(["collection_events", "patients", "specimens"])
     dated = (
-        joins.visit_rows(inventory)
-        .join(first_draws(inventory["specimens"]).drop("center_id"), "collection_event_id")
-        .join(joins.patient_rows(inventory), "patient_id", "left_semi")
+        joins.owned_visits(inventory)
+        .join(first_draws(inventory["specimens"]), "collection_event_id")
+        .select("collection_event_id", "patient_id", "visit_number", "drawn_at")
     )
     order = ["drawn_at", "collection_event_id"]
     gap = days_between("before.drawn_at", "drawn_at")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenflow.concurrency import map_concurrently
+from specimenflow.operators.tables import checksum
 from specimenflow.sources.schemas import REQUIRED_COLUMNS, checked
 from specimenflow.storage.files import Location
 from specimenflow.storage.releases import Destination, Draft, Output, Release
@@ -78,10 +79,3 @@ class Inventory:
             else checksum(self[table])
             for table in tables
         ]
-
-
-def checksum(rows: DataFrame) -> str:
-    """A digest of a table's rows that does not depend on their order."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
-    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
-    return f"{count} {total}"

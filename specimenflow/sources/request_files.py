@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -36,7 +37,8 @@ def read_requests(
     """
     required = [name for name in REQUEST_HEADER if require_count or name != "count_text"]
     records = union_all(
-        _read_alike(spark, files, required) for files in _files_by_header(spark, paths)
+        _read_alike(spark, files, header, required)
+        for header, files in _files_by_header(spark, paths).items()
     )
     return number_rows(records, "request_id", ["_file", "_record"]).drop("_file", "_record")
 
@@ -65,7 +67,7 @@ def run_request_intake(paths: str | Sequence[str], destination: Destination) ->
     return draft.publish()
 
 
-def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
+def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
     """Group the files by their first line. One Spark read applies one header to all its files."""
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
     # One row per file, like the listing that Spark itself holds.
@@ -73,7 +75,7 @@ def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[li
         lines.where("_metadata.file_block_start = 0 AND value != ''")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
         .groupBy("file_path")
-        .agg(F.min_by(F.xxhash64("value"), "line"))
+        .agg(F.min_by("value", "line"))
         .collect()
     )
     if not first_lines or len(first_lines) < len(lines.inputFiles()):
@@ -81,20 +83,22 @@ def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[li
     groups = defaultdict(list)
     for file, header in first_lines:
         groups[header].append(unquote(file).translate(_GLOB_ESCAPES))
-    return list(groups.values())
+    return groups
 
 
-def _read_alike(spark: SparkSession, files: list[str], required: Sequence[str]) -> DataFrame:
-    records = spark.read.csv(files, header=True, multiLine=True, escape='"')
-    present = {name: title for name, title in REQUEST_HEADER.items() if title in records.columns}
-    missing = [REQUEST_HEADER[name] for name in required if name not in present]
+def _read_alike(
+    spark: SparkSession, files: list[str], header: str, required: Sequence[str]
+) -> DataFrame:
+    (headings,) = csv.reader([header])
+    missing = [REQUEST_HEADER[name] for name in required if REQUEST_HEADER[name] not in headings]
     if missing:
-        raise SchemaError(f"request file {files[0]} lacks the heading {', '.join(missing)}")
-    return records.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_record"),
-        *(
-            (F.col(present[name]) if name in present else F.lit(None).cast("string")).alias(name)
-            for name in REQUEST_HEADER
-        ),
+        raise SchemaError(f"the first line of {files[0]} lacks the heading {', '.join(missing)}")
+    schema = ", ".join(f"field{place} string" for place in range(len(headings)))
+    records = spark.read.csv(files, schema, header=True, multiLine=True, escape='"')
+    found = dict(zip(headings, records.columns))
+    fields = {name: found.get(heading, "NULL") for name, heading in REQUEST_HEADER.items()}
+    return records.selectExpr(
+        "_metadata.file_path AS _file",
+        "monotonically_increasing_id() AS _record",
+        *(f"string({field}) AS {name}" for name, field in fields.items()),
     )

@@ -73,7 +73,7 @@ def filter_has_top_specimen(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_stored(spark: SparkSession, source: str) -> DataFrame:
     """The specimens that sit in an existing container."""
-    return filters.keep_stored(join_storage_position(spark, source))
+    return joins.join_stored_only(*_specimens(spark, source)).select(*_PLACE)
 
 
 def exclude_prefix(spark: SparkSession, source: str) -> DataFrame:

@@ -40,6 +40,10 @@ class Location:
             return None
         return Location(self._spark, matches[len(matches) - 1].getPath().toString())
 
+    def names(self) -> list[str]:
+        """The names of this folder's entries."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
     def stamp(self) -> str:
         """Text that changes when the file, or the set of files in the folder, is replaced."""
         content = self._system.getContentSummary(self._path)
@@ -64,9 +68,22 @@ class Location:
         if self.exists() or not self._system.rename(pending._path, self._path):
             raise FileExistsError(f"{self} was written by another run")
 
-    def create_temporary_folder(self, prefix: str) -> Location:
-        """Make a new folder inside this one; it is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+    def create_temporary_folder(self, prefix: str) -> TemporaryFolder:
+        """Make a new folder, under a name nobody else has, inside this one."""
+        return TemporaryFolder(self._spark, self, prefix)
+
+
+class TemporaryFolder(Location):
+    """A folder made by this application, and so the only kind it removes.
+
+    It goes when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: Location, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

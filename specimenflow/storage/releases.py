@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 Writer = Callable[[DataFrame, str], None]
 
+_ATTEMPT = re.compile(r"\d{8}T\d{6}-[0-9a-f]{8}$")
+
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
@@ -111,6 +114,19 @@ class Destination:
         outputs = {name: Output(**output) for name, output in content["outputs"].items()}
         return Release(self.spark, content["number"], outputs, content["facts"], content["run_key"])
 
+    def superseded(self) -> list[str]:
+        """The attempt folders that the latest release does not use.
+
+        Jobs never remove them: a reader or a later destination may still depend on one, and a
+        stopped run resumes from one. When to let them go is a matter of retention policy.
+        """
+        release = self.latest()
+        if release is None:
+            return []
+        used = [path for output in release.outputs.values() for path in output.paths]
+        attempts = [f"{self.folder}/{name}" for name in self.folder.names() if _ATTEMPT.match(name)]
+        return [each for each in attempts if not any(path.startswith(each) for path in used)]
+
     def begin(self, *, inputs: Iterable[str] = (), run_key: str | None = None) -> Draft:
         """Start the next release. Refuses a destination that overlaps one of ``inputs``.
 

@@ -2,7 +2,7 @@
 
 A written table outlives any executor, is read back column by column, and has a known size, so
 Spark can choose the joins that follow it. Each application works in a new folder of its own,
-which is removed when the application ends.
+which is removed when the application ends; ``discarding_intermediates`` frees the space sooner.
 """
 
 from __future__ import annotations
@@ -10,14 +10,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from specimenflow.storage.files import Location
+from specimenflow.storage.files import Location, TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's scratch folder."""
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if key not in _application_folders:
-            folder = Location(spark, shared).create_temporary_folder("specimenflow")
-            _application_folders[key] = str(folder)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Nothing may still need them."""
+    folder = _application_folder(spark).create_temporary_folder("block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -49,7 +59,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Plain encoding is faster, and its file sizes do not understate what a broadcast would hold.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,3 +70,13 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     counter = F.count("*") if where is None else F.count_if(where)
     stored = materialize(rows.observe(observation, counter.alias("rows")))
     return stored, observation.get["rows"]
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if key not in _application_folders:
+            parent = Location(spark, shared)
+            _application_folders[key] = parent.create_temporary_folder("specimenflow")
+        return _application_folders[key]

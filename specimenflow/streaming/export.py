@@ -9,6 +9,7 @@ from specimenflow.exports.table import EXPORT_TABLE
 from specimenflow.plans import filters, joins
 from specimenflow.rules import StockRules
 from specimenflow.sources.inventory import Inventory
+from specimenflow.sources.schemas import REQUIRED_COLUMNS
 from specimenflow.storage.releases import Destination, Draft
 from specimenflow.storage.scratch import materialize
 from specimenflow.streaming.job import StreamJob
@@ -34,6 +35,9 @@ class ExportStream(StreamJob):
         self._inventory = inventory.load(set(joins.STOCK_TABLES) - {"specimens"})
         self._rules = rules
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*REQUIRED_COLUMNS["specimens"])
+
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         self._TOPS.append(draft, joins.top_rows(batch))
         candidates = filters.keep_active(joins.specimen_rows(batch), self._rules.active_status)

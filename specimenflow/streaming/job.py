@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specimenflow.sources.schemas import declared_schema
 from specimenflow.storage.releases import Destination, Draft
-from specimenflow.storage.scratch import materialize
+from specimenflow.storage.scratch import discarding_intermediates, materialize
 from specimenflow.streaming.tables import GrowingTable
 
 
@@ -54,13 +54,14 @@ class StreamJob(ABC):
         done = draft.previous.facts["batch_id"] if draft.previous else -1
         if batch_id < done:
             raise RuntimeError(f"batch {done} is published, but the checkpoint is at {batch_id}")
-        # Stateful operators must be run even for a replay. Moving the batch to the job's own
-        # session also gives its joins adaptive execution, which a stream's session turns off.
-        rows = materialize(batch, self.destination.spark)
-        if batch_id > done:
-            draft.outputs.update(draft.previous.outputs if draft.previous else {})
-            self.apply(rows, draft)
-            draft.publish(batch_id=batch_id)
+        with discarding_intermediates(draft.spark):
+            # Stateful operators must run even for a replay. Moving the batch to the job's own
+            # session also gives its joins adaptive execution, which a stream's session turns off.
+            rows = materialize(batch, draft.spark)
+            if batch_id > done:
+                draft.outputs.update(draft.previous.outputs if draft.previous else {})
+                self.apply(rows, draft)
+                draft.publish(batch_id=batch_id)
 
     def read(self, table: GrowingTable) -> DataFrame:
         """One of the job's tables as of the last finished batch."""

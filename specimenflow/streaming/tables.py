@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from specimenflow.operators.ordering import first_per_group
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.releases import Draft, Output, Release
 
@@ -62,4 +61,6 @@ class KeyedTable(GrowingTable):
         return latest.where("NOT _deleted").drop("_deleted", "_release")
 
     def _condense(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [-F.col("_release")]).select(*rows.columns)
+        """Keep each key's last version. A key has at most one version per folder."""
+        successor = F.lead("_release").over(Window.partitionBy(*self.key).orderBy("_release"))
+        return rows.withColumn("_next", successor).where("_next IS NULL").drop("_next")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,11 +13,16 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from specimenflow.sources.schemas import REQUIRED_COLUMNS
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A small table from tuples; ``columns`` holds the names, separated by spaces."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.split()))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
