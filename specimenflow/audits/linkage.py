@@ -37,6 +37,7 @@ class LinkagePoints:
     shared_day: int = 1
     agreement: int = 1  # on study, usual centre or weight; disagreement costs as much
     repeats_counted: int = 3  # of each kind of evidence
+    plausible_partners: int = 10  # sharing lineages with more marks a catch-all account
     close_weight_kg: int = 3
     distant_weight_kg: int = 25
     worth_checking: int = 6
@@ -57,18 +58,19 @@ def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints(
         .join(latest_answers(inventory["event_attrs"]), "collection_event_id", "left")
         .select("patient_id", "drawn_at", "center_id", "kit_lot", "weight_kg")
     )
-    visits, *clues = map_concurrently(
+    visits, numbers, lineages = map_concurrently(
         inventory.spark,
         materialize,
         [visits, _similar_numbers(patients), _shared_lineages(inventory, owners)],
     )
-    pairs = union_all([*clues, _twin_visits(visits)]).groupBy(_PAIR)
-    pairs = pairs.agg(
-        F.min("number_distance").alias("number_distance"),
-        F.sum("shared_lineages").alias("shared_lineages"),
-        F.sum("twin_visits").alias("twin_visits"),
+    clues = ["number_distance", "shared_lineages", "twin_visits"]
+    pairs = (
+        union_all([numbers, lineages, _twin_visits(visits)])
+        .groupBy(_PAIR)
+        .agg(*(F.max(clue).alias(clue) for clue in clues))
     )
-    scored = _with_evidence(pairs, patients, visits).withColumn("score", _score(points))
+    profiles = _profiles(patients, visits, lineages)
+    scored = _with_evidence(pairs, profiles, visits).withColumn("score", _score(points))
     likely = materialize(scored.where(F.col("score") >= points.worth_checking))
 
     certain = F.col("score") >= points.same_person
@@ -123,8 +125,13 @@ def _twin_visits(visits: DataFrame) -> DataFrame:
     return twins.groupBy(_PAIR).agg(F.count("*").alias("twin_visits"))
 
 
-def _with_evidence(pairs: DataFrame, patients: DataFrame, visits: DataFrame) -> DataFrame:
-    days = visits.select("patient_id", F.to_date("drawn_at").alias("day")).dropna().distinct()
+def _profiles(patients: DataFrame, visits: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Each patient's id beside a struct of what is usual for them."""
+    partners = (
+        lineages.select(F.explode(F.array(*_PAIR)).alias("patient_id"))
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("partners"))
+    )
     habits = (
         visits.groupBy("patient_id", "center_id")
         .agg(
@@ -139,18 +146,18 @@ def _with_evidence(pairs: DataFrame, patients: DataFrame, visits: DataFrame) ->
             F.sum("visits").alias("visits"),
         )
     )
-    profiles = patients.join(habits, "patient_id", "left").select("patient_id", F.struct("*"))
-    compared = materialize(
-        attach(
-            attach(pairs, profiles.toDF("patient_id", "a"), ["patient_id"], "inner"),
-            profiles.toDF("other_id", "b"),
-            ["other_id"],
-            "inner",
-        )
-    )
+    described = patients.join(habits, "patient_id", "left").join(partners, "patient_id", "left")
+    return described.fillna(0, ["visits", "partners"]).select("patient_id", F.struct("*"))
+
 
+def _with_evidence(pairs: DataFrame, profiles: DataFrame, visits: DataFrame) -> DataFrame:
+    for key, side in zip(_PAIR, "ab"):
+        pairs = attach(pairs, profiles.toDF(key, side), [key], "inner")
+    compared = materialize(pairs)
+
+    days = visits.select("patient_id", F.to_date("drawn_at").alias("day")).dropna().distinct()
     # Start from the patient with fewer visits: a catch-all patient is in very many pairs.
-    a_is_smaller = F.coalesce("a.visits", F.lit(0)) <= F.coalesce("b.visits", F.lit(0))
+    a_is_smaller = F.col("a.visits") <= F.col("b.visits")
     smaller = F.when(a_is_smaller, F.col("patient_id")).otherwise(F.col("other_id"))
     larger = F.when(a_is_smaller, F.col("other_id")).otherwise(F.col("patient_id"))
     shared_days = (
@@ -172,6 +179,7 @@ def _with_evidence(pairs: DataFrame, patients: DataFrame, visits: DataFrame) ->
             "shared_lineages",
             "twin_visits",
             "shared_days",
+            "greatest(a.partners, b.partners) AS lineage_partners",
             "a.study_id = b.study_id AS same_study",
             "a.center_id = b.center_id AS same_centre",
             "double(abs(a.weight_kg - b.weight_kg)) AS weight_gap_kg",
@@ -181,7 +189,9 @@ def _with_evidence(pairs: DataFrame, patients: DataFrame, visits: DataFrame) ->
 
 def _score(points: LinkagePoints) -> Column:
     def per_finding(column: str, worth: int) -> Column:
-        return F.least(column, F.lit(points.repeats_counted)) * worth
+        """A catch-all account shares lineages and days with everyone, which then says nothing."""
+        telling = F.col("lineage_partners") <= points.plausible_partners
+        return F.when(telling, F.least(column, F.lit(points.repeats_counted)) * worth).otherwise(0)
 
     def agreement(agrees: Column, disagrees: Column) -> Column:
         return F.when(agrees, points.agreement).when(disagrees, -points.agreement).otherwise(0)

@@ -75,13 +75,18 @@ def run_cascade_delete(
         removed = removed_rows(inventory, removals)
         draft.write_all({archive_name(table): rows for table, rows in removed.items()})
     draft.write_all({**kept_rows(inventory, removals), DELETE_LOG: delete_log(keys, removals)})
-    draft.write(DELETE_TOTALS, delete_totals(draft.read(DELETE_LOG)))
     inventory.carry_over(draft)
+    return _publish_with_totals(draft)
 
-    # One row per step.
-    totals = {row.step: row.row_count for row in draft.read(DELETE_TOTALS).collect()}
-    log.info("cascade delete: %s", totals)
-    return draft.publish(**totals)
+
+def run_delete_rehearsal(
+    inventory: Inventory, keys: Keys, destination: Destination, *, all_dispatches: bool = False
+) -> Release:
+    """Publish the ``delete_log`` and ``delete_totals`` of a delete, but no changed table."""
+    keys = delete_key_table(inventory.spark, keys)
+    draft = destination.begin(inputs=inventory.paths.values())
+    draft.write(DELETE_LOG, delete_log(keys, removals_for(inventory, keys, all_dispatches)))
+    return _publish_with_totals(draft)
 
 
 def write_removals(
@@ -138,6 +143,14 @@ def run_clear_top_pointers(inventory: Inventory, keys: Keys, destination: Destin
     return draft.publish(**observation.get)
 
 
+def _publish_with_totals(draft: Draft) -> Release:
+    draft.write(DELETE_TOTALS, delete_totals(draft.read(DELETE_LOG)))
+    # One row per step.
+    totals = {row.step: row.row_count for row in draft.read(DELETE_TOTALS).collect()}
+    log.info("cascade delete: %s", totals)
+    return draft.publish(**totals)
+
+
 def _require_equal(draft: Draft, expected: Inventory, table: str) -> None:
     if checksum(draft.read(table)) != checksum(expected[table]):
         raise RestoreMismatch(f"the restored {table} differ from the expected rows")

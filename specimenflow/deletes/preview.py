@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.deletes.cascade import emptied_visits, first_keys, links_of, listed_specimens
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
 from specimenflow.pulls.picking import specimens_in_pulls
 from specimenflow.sources.inventory import Inventory
@@ -77,7 +77,7 @@ def dangling_references(inventory: Inventory, keys: DataFrame) -> DataFrame:
         pointers = inventory[table].selectExpr(
             f"'{table}.{pointer}' AS reference", f"{key} AS row_id", f"{pointer} AS removed_id"
         )
-        hits = attach(pointers.dropna(), gone, ["removed_id"], "left_semi")
+        hits = keep_matching(pointers.dropna(), "removed_id", gone)
         if table == "specimens":
             hits = hits.join(gone_specimens.toDF("row_id"), "row_id", "left_anti")
         return hits.select("reference", "row_id", "removed_id")

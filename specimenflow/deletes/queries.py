@@ -17,7 +17,9 @@ def cascade_delete(spark: SparkSession, source: str) -> DataFrame:
 
 def cascade_delete_log(spark: SparkSession, source: str) -> DataFrame:
     """For every key of the delete, whether it was found and how many rows each step changed."""
-    return _delete(Inventory.open(spark, source)).read(jobs.DELETE_LOG)
+    inventory, destination = Inventory.open(spark, source), Destination.temporary(spark)
+    release = jobs.run_delete_rehearsal(inventory, inventory["delete_keys"], destination)
+    return release.read(jobs.DELETE_LOG)
 
 
 def cascade_delete_all_dispatches(spark: SparkSession, source: str) -> DataFrame:
@@ -31,7 +33,7 @@ def cascade_delete_all_dispatches(spark: SparkSession, source: str) -> DataFrame
 
 
 def delete_archive_restore(spark: SparkSession, source: str) -> DataFrame:
-    """Each table's size through a delete with an archive and two verified restores."""
+    """Each table's size through a delete with an archive, two restores and a check."""
     original = Inventory.open(spark, source)
     deleted = _delete(original, archive=True)
     once = jobs.run_restore(Inventory.from_release(deleted), deleted, Destination.temporary(spark))

@@ -21,7 +21,10 @@ def trimmed_upper(text: Column | str) -> Column:
 
 def normal_form(identifier: Column | str) -> Column:
     """An identifier without the differences people overlook: case, spaces and hyphens."""
-    return F.translate(identifier, string.ascii_lowercase + " -", string.ascii_uppercase)
+    bare = F.replace(F.replace(identifier, F.lit(" ")), F.lit("-"))
+    # On pure ASCII the two agree, and ``upper`` is twice as fast.
+    is_ascii = F.length(identifier) == F.octet_length(identifier)
+    return F.when(is_ascii, F.upper(bare)).otherwise(ascii_upper(bare))
 
 
 def beyond_latin1(text: Column | str) -> Column:

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.scratch import materialize, materialize_counting
 
+_STEPS_PER_MERGE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an undirected two-column edge table with its ``component``.
 
     The label is the component's least node. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): in each pass every node merges into the neighbour, or itself, that comes first in
-    a new hashed order. The graph shrinks by a constant share per pass whatever its shape, so even
-    a long chain takes a logarithmic number of passes.
+    Todor, 2020): in each pass nodes merge towards the neighbours that come first in a new hashed
+    order. The graph shrinks by a constant share per pass whatever its shape, so even a long chain
+    takes a logarithmic number of passes.
     """
     edges, remaining = materialize_counting(edges.toDF("a", "b").dropna().distinct())
     if not remaining:
@@ -24,23 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     merges = []
     while remaining:
-        shuffled = F.xxhash64("near", F.lit(len(merges)))
-        merge = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-            .select("node", F.explode(F.array("a", "b")).alias("near"))
-            .groupBy("node")
-            .agg(F.min_by("near", shuffled).alias("into"))
-        )
-        contracted = (
-            attach(attach(edges, merge.toDF("a", "x"), ["a"]), merge.toDF("b", "y"), ["b"])
+        merge = materialize(_merge_targets(edges, seed=len(merges)))
+        merges.append(merge)
+        edges, remaining = materialize_counting(
+            edges.join(merge.toDF("a", "x"), "a")
+            .join(merge.toDF("b", "y"), "b")
             .where("x != y")
             .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
             .distinct()
         )
-        # One table holds both results, so that the pass is one job.
-        both, remaining = materialize_counting(union_all([merge, contracted]), F.isnotnull("a"))
-        merges.append(both.select("node", "into").dropna())
-        edges = both.select("a", "b").dropna()
 
     final = merges.pop()
     for merge in reversed(merges):
@@ -63,9 +57,11 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
     """
     pointers = pointers.where("node != target").withColumn("steps", F.lit(1).cast("bigint"))
     seeds = seeds.selectExpr("node", "0L AS distance")
-    longest, shortcuts = materialize_counting(_pointed_at(pointers, pointers))
+    passing_on = keep_matching(pointers, "node", pointers.select("target"))
+    longest, shortcuts = materialize_counting(passing_on)
     routes = longest
-    reached = _pointed_at(seeds, routes).withColumn("improved", F.lit(True))
+    reached = keep_matching(seeds, "node", routes.select("target"))
+    reached = reached.withColumn("improved", F.lit(True))
     improved = shortcuts
     while improved:
         offers = _offers(routes, reached.where("improved")).withColumnRenamed("distance", "offer")
@@ -94,8 +90,20 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
     return everything.groupBy("node").agg(F.min("distance").alias("distance"))
 
 
-def _pointed_at(rows: DataFrame, pointers: DataFrame) -> DataFrame:
-    return rows.join(pointers.selectExpr("target AS node").distinct(), "node", "left_semi")
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Where each node ends up after a few steps to the first neighbour in a hashed order."""
+    ends = F.explode(F.array("a", "b"))
+    first_neighbours = (
+        edges.withColumn("node", ends)
+        .withColumn("near", ends)
+        .groupBy("node")
+        .agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("into"))
+    )
+    targets = first_neighbours
+    for _ in range(_STEPS_PER_MERGE - 1):
+        moved = attach(targets, first_neighbours.toDF("into", "onward"), ["into"], "inner")
+        targets = moved.select("node", F.col("onward").alias("into"))
+    return targets
 
 
 def _offers(routes: DataFrame, reached: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.ordering import max_before
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.scratch import materialize, materialize_counting
@@ -33,7 +33,7 @@ def trace_roots(nodes: DataFrame, label: Column | None = None, separator: str =
     step = F.when(F.isnull("parent"), label).otherwise(F.concat(F.lit(separator), label))
     labelled = nodes.withColumn("_step", step)
     linked = labelled.where("parent IS NOT NULL")
-    inner = linked.join(linked.selectExpr("parent AS node").distinct(), "node", "left_semi")
+    inner = keep_matching(linked, "node", linked.select("parent"))
     climbed = _climb(inner.selectExpr("node", "parent AS ancestor", "1L AS steps", "_step AS path"))
     roots = labelled.where("parent IS NULL").selectExpr("node AS _end", "_step AS _root_label")
 

@@ -10,21 +10,40 @@ from pyspark.sql import functions as F
 _RANGE_PIECE = 4096
 
 
-def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per group to the group's rows. Null keys match each other.
+def attach(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join a table with few rows per group to the group's rows. Null keys match each other.
 
     Use this instead of a window over the group, and instead of a plain join to an aggregate.
     A plain join would reuse the aggregate's partitioning, and adaptive execution splits a hot key
     only when both sides come straight from a shuffle. Null-safe keys give each side its own.
+    ``where`` is a further condition of the join.
     """
     renamed = {key: f"_summary_{key}" for key in on}
-    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    matching = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    if where is not None:
+        matching &= where
+    return rows.join(summary.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+
+
+def keep_matching(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose ``column`` is in the one-column table ``keys``. Null matches nothing.
+
+    Joining on an expression gives each side its own shuffle, for the reason given at ``attach``.
+    Unlike a null-safe key it stays a single value, which a broadcast join looks up much faster.
+    """
+    same_key = F.greatest(column, column) == F.greatest("_key", "_key")
+    return rows.join(keys.toDF("_key").dropna().distinct(), same_key, "left_semi")
 
 
 def band_join(
     probes: DataFrame,
-    dated: DataFrame,
+    days: DataFrame,
     on: Sequence[str],
     probe_date: str,
     day: str,
@@ -33,18 +52,23 @@ def band_join(
 ) -> DataFrame:
     """Match each probe to the rows with equal ``on`` whose ``day`` is within the tolerance.
 
-    A probe is repeated once for each day of its window, and the day becomes part of the join key.
-    So no pair is made only to be filtered out, and a hot key is spread over the calendar. A left
-    join keeps one row for every day of a window, and one for a probe without a date.
+    The calendar is cut into bands as wide as a window, and the band is part of the join key, so a
+    hot key is spread over the calendar. A probe is repeated for the one or two bands that its
+    window touches; a left or semi join may therefore return it twice. Reduce ``days`` to a few
+    rows per key and day first: a probe then meets a bounded number of rows.
     """
-    keys = [*on, day]
-    offsets = F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days))
-    spread = (
-        probes.withColumn("_offset", F.explode_outer(F.when(F.isnotnull(probe_date), offsets)))
-        .withColumn(day, F.date_add(probe_date, "_offset"))
-        .drop("_offset")
-    )
-    return attach(spread, dated.dropna(subset=keys), keys, how)
+
+    def band(date: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_date(date) + shift) / (2 * tolerance_days + 1))
+
+    touched = F.sequence(band(probe_date, -tolerance_days), band(probe_date, tolerance_days))
+    return attach(
+        probes.withColumn("_band", F.explode_outer(touched)),
+        days.dropna(subset=[*on, day]).withColumn("_band", band(day)),
+        [*on, "_band"],
+        how,
+        where=F.abs(F.datediff(day, probe_date)) <= tolerance_days,
+    ).drop("_band")
 
 
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -58,10 +82,15 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> Dat
         .withColumn("_from", F.explode(F.sequence(first, last, F.lit(_RANGE_PIECE).cast("bigint"))))
         .withColumn("_to", F.least(last, F.col("_from") + (_RANGE_PIECE - 1)))
     )
-    # An explicit count keeps the few bytes that describe many rows from being coalesced.
+    expanded = spread(pieces).withColumn(name, F.explode(F.sequence("_from", "_to")))
+    return expanded.drop("_from", "_to")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Prepare distinct rows for being multiplied many times over and then joined.
+
+    Spark's size estimates ignore ``explode``. It would judge the result by the few bytes that these
+    rows take, and so make it in few tasks and broadcast it, however large it gets.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        pieces.repartition(partitions, *pieces.columns)
-        .withColumn(name, F.explode(F.sequence("_from", "_to")))
-        .drop("_from", "_to")
-    )
+    return rows.repartition(partitions, F.xxhash64(*rows.columns)).hint("merge")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.scratch import materialize, materialize_counting
 
@@ -44,6 +44,5 @@ def minimal_cover(options: DataFrame, item: str, holder: str) -> DataFrame:
             .groupBy(item)
             .agg(F.max_by(holder, preference).alias(holder))
             .select(holder)
-            .distinct()
         )
-        options = materialize(attach(options, voted_for, [holder], "left_semi"))
+        options = materialize(keep_matching(options, holder, voted_for))

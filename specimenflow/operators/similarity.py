@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specimenflow.operators.joins import spread
+
 
 def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Pair the texts of two one-column tables that are equal or one edit apart, with ``distance``.
@@ -44,7 +46,8 @@ def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _positions(texts: DataFrame, text: Column) -> DataFrame:
-    return texts.distinct().withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
+    positions = F.sequence(F.lit(0), F.length(text))
+    return spread(texts.distinct()).withColumn("_at", F.explode(positions))
 
 
 def _whole(text: Column) -> Column:

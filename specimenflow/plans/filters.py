@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import keep_matching
 from specimenflow.rules import ACTIVE
 from specimenflow.sources.inventory import Inventory
 
@@ -51,7 +51,7 @@ def exclude_label_prefix(
 
 def keep_listed_patients(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Keep the rows whose ``pnumber`` is in ``listed``, once each however often it is listed."""
-    return attach(rows, listed.select("pnumber").dropna().distinct(), ["pnumber"], "left_semi")
+    return keep_matching(rows, "pnumber", listed.select("pnumber"))
 
 
 def narrow_to_patients(inventory: Inventory, listed: DataFrame) -> Inventory:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.ordering import first_per_group, number_rows
 from specimenflow.operators.set_cover import minimal_cover
 from specimenflow.operators.tables import union_all
 from specimenflow.plans import filters, joins
 from specimenflow.plans.stock import as_pull_list, stored_specimens
+from specimenflow.pulls.extract import extract_if_few
 from specimenflow.rules import COHORT_TYPES, StockRules
 from specimenflow.sinks import csv_files
 from specimenflow.sources.inventory import Inventory
@@ -66,6 +67,7 @@ def run_cohort_pull(
     """Publish the sorted pull list of the listed patients as CSV, and return its rows."""
     cohort = cohort_table(inventory.spark, patients)
     draft = destination.begin(inputs=inventory.paths.values())
+    inventory = extract_if_few(inventory, cohort)
     pull_list = cohort_pull_list(cohort_candidates(inventory, cohort, types, rules))
     draft.write(csv_files.PULL_LIST_FILE, cohort_file(pull_list), csv_files.write_csv)
     draft.publish()
@@ -119,7 +121,7 @@ def picks_in_few_containers(candidates: DataFrame) -> DataFrame:
     chosen = minimal_cover(options, "visit", "container_id")
     plain = first_per_group(options, ["visit"], ["best"]).select("container_id").distinct()
     if chosen.count() > plain.count():
-        narrowed = attach(options, plain, ["container_id"], "left_semi")
+        narrowed = keep_matching(options, "container_id", plain)
         chosen = minimal_cover(narrowed, "visit", "container_id")
 
     pick = F.when(F.col("chosen"), F.struct("best", "container_id"))

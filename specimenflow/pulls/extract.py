@@ -1,0 +1,48 @@
+"""Cutting a few patients' records out of a large inventory before a pull.
+
+Most pulls name a tiny share of the patients. Spark cannot tell that from file sizes, so it would
+shuffle every specimen and position before finding that hardly any is wanted. Following the patients
+down one table at a time, and writing each small result, gives it the sizes it needs to broadcast
+the keys, and the large tables are only scanned.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from specimenflow.concurrency import map_concurrently
+from specimenflow.operators.joins import keep_matching
+from specimenflow.plans.joins import STOCK_TABLES
+from specimenflow.sources.inventory import Inventory
+from specimenflow.sources.schemas import REQUIRED_COLUMNS
+from specimenflow.storage.scratch import materialize
+
+# Above this share of the patients the extra writes save too little.
+_SMALL_SHARE = 0.02
+
+
+def extract_if_few(inventory: Inventory, pnumbers: DataFrame) -> Inventory:
+    """An inventory that gives the same pulls for a one-column table of patient numbers."""
+    tables = [pnumbers, inventory.load(STOCK_TABLES)["patients"]]
+    named, registered = map_concurrently(inventory.spark, lambda rows: rows.count(), tables)
+    return extract_patients(inventory, pnumbers) if named < _SMALL_SHARE * registered else inventory
+
+
+def extract_patients(inventory: Inventory, pnumbers: DataFrame) -> Inventory:
+    """The patients with their visits, specimens and positions, and those specimens' tops."""
+
+    def cut(table: str, column: str, keys: DataFrame) -> DataFrame:
+        rows = inventory[table].select(*REQUIRED_COLUMNS[table])
+        return materialize(keep_matching(rows, column, keys))
+
+    patients = cut("patients", "pnumber", pnumbers)
+    visits = cut("collection_events", "patient_id", patients.select("id"))
+    own = keep_matching(inventory["specimens"], "collection_event_id", visits.select("id"))
+    ids = materialize(own.select(F.explode(F.array("id", "top_specimen_id"))).distinct())
+    return inventory.replace(
+        patients=patients,
+        collection_events=visits,
+        specimens=cut("specimens", "id", ids),
+        specimen_positions=cut("specimen_positions", "specimen_id", ids),
+    )

@@ -231,6 +231,7 @@ class RequestPull(RequestMatches):
         the same slot, so their ranges nest, and each stretch between two range ends is listed by
         the same requests. A specimen gets one row per date, however many requests there are.
         """
+        # The window sees one row per distinct length of range, not one per request.
         longest_first = Window.partitionBy("first_slot", "request_date").orderBy(F.desc("listed"))
         stretches = (
             self.availability.where("listed > 0")

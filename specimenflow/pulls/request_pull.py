@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specimenflow.pulls.extract import extract_if_few
 from specimenflow.pulls.layout import pull_list_records, type_count_records
 from specimenflow.pulls.matching import RequestPull, parse_requests
 from specimenflow.rules import SERUM, PullMode, RequestRules, pull_mode
@@ -50,7 +51,7 @@ def run_request_pull(
     if strict:
         _require_readable_counts(requests, mode)
 
-    pull = RequestPull.of(inventory, [mode], rules)
+    pull = RequestPull.of(extract_if_few(inventory, requests.select("study_num")), [mode], rules)
     files = {
         **(_grouped_files(pull) if grouped else _plain_files(pull)),
         UNMATCHED_FILE: (pull.unmatched().drop("mode"), csv_files.write_csv),

@@ -10,6 +10,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort wherever the measured partitions of one side are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One job compiles more than the default hundred classes, and the jobs share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

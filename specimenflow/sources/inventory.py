@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.concurrency import map_concurrently
 from specimenflow.operators.tables import checksum
-from specimenflow.sources.schemas import REQUIRED_COLUMNS, checked
+from specimenflow.sources.schemas import REQUIRED_COLUMNS, SchemaError, checked
 from specimenflow.storage.files import Location
 from specimenflow.storage.releases import Destination, Draft, Output, Release
 
@@ -43,7 +43,7 @@ class Inventory:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             if table not in self.paths:
-                raise KeyError(f"this inventory has no table {table}")
+                raise SchemaError(f"this inventory has no table {table}")
             self._frames[table] = checked(self.spark.read.parquet(self.paths[table]), table)
         return self._frames[table]
 

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from specimenflow.functions.parsing import parse_count, parse_date
 from specimenflow.operators.ordering import number_rows
@@ -93,7 +94,12 @@ def _read_alike(
     missing = [REQUEST_HEADER[name] for name in required if REQUEST_HEADER[name] not in headings]
     if missing:
         raise SchemaError(f"the first line of {files[0]} lacks the heading {', '.join(missing)}")
-    schema = ", ".join(f"field{place} string" for place in range(len(headings)))
+    # Other columns may have empty or repeated headings.
+    folded = [heading.lower() for heading in headings]
+    schema = StructType()
+    for place, heading in enumerate(headings):
+        usable = heading and folded.count(folded[place]) == 1
+        schema.add(heading if usable else f"_c{place}", "string")
     records = spark.read.csv(files, schema, header=True, multiLine=True, escape='"')
     found = dict(zip(headings, records.columns))
     fields = {name: found.get(heading, "NULL") for name, heading in REQUEST_HEADER.items()}

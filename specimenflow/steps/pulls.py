@@ -24,8 +24,8 @@ def request_count_cast(spark: SparkSession, source: str) -> DataFrame:
 def request_band_join(spark: SparkSession, source: str) -> DataFrame:
     """Every pair of a serum request and a specimen drawn within its window."""
     serum = _serum_matches(spark, source)
-    pairs = match_days(serum.accepted, serum.stock, serum.rules.tolerance_days)
-    return pairs.select("request_id", "specimen_id")
+    days = match_days(serum.accepted, stock_by_day(serum.stock), serum.rules.tolerance_days)
+    return days.join(serum.stock, ["mode", "pnumber", "day"]).select("request_id", "specimen_id")
 
 
 def days_from_request(spark: SparkSession, source: str) -> DataFrame:

@@ -68,6 +68,9 @@ class Location:
         if self.exists() or not self._system.rename(pending._path, self._path):
             raise FileExistsError(f"{self} was written by another run")
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def create_temporary_folder(self, prefix: str) -> TemporaryFolder:
         """Make a new folder, under a name nobody else has, inside this one."""
         return TemporaryFolder(self._spark, self, prefix)
@@ -81,7 +84,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: Location, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.create_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

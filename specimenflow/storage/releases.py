@@ -6,7 +6,7 @@ changes nothing. No file is ever overwritten::
 
     destination/
         _releases/0000000002.json            the newest manifest
-        _progress/<run key>/<output>.json    outputs that a resumable run has finished
+        _progress/<run key>/<output>/        outputs that a resumable run has finished
         20240131T020000-1f3a9c2e/<output>/   what one attempt wrote
 
 A destination takes one writer at a time.
@@ -162,9 +162,11 @@ class Draft:
     def has(self, name: str) -> bool:
         """Whether this run has finished the output, in this attempt or an earlier one."""
         if name not in self.outputs and self._run_key:
-            marker = self._marker(name)
-            if marker.exists():
-                self.outputs[name] = Output(**marker.read_json())
+            marker = self._progress(name).last_match("*.json")
+            finished = Output(**marker.read_json()) if marker else None
+            # Housekeeping may have removed the folder since.
+            if finished and Location(self.spark, finished.paths[0]).exists():
+                self.outputs[name] = finished
         return name in self.outputs
 
     def store(self, folder_name: str, rows: DataFrame, writer: Writer = write_parquet) -> Output:
@@ -179,7 +181,8 @@ class Draft:
             return
         self.outputs[name] = self.store(name, rows, writer)
         if self._run_key:
-            self._marker(name).create_json(asdict(self.outputs[name]))
+            marker = self._progress(name) / f"{self._attempt}.json"
+            marker.create_json(asdict(self.outputs[name]))
         log.info("wrote %s", self.outputs[name].paths[0])
         if self._destination.on_written:
             self._destination.on_written(name)
@@ -209,5 +212,5 @@ class Draft:
         log.info("published release %d of %s", self.number, self._destination.folder)
         return Release(self.spark, self.number, dict(self.outputs), facts, self._run_key)
 
-    def _marker(self, name: str) -> Location:
-        return self._destination.folder / f"_progress/{self._run_key}/{name}.json"
+    def _progress(self, name: str) -> Location:
+        return self._destination.folder / f"_progress/{self._run_key}/{name}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from specimenflow.exports.rows import describe_for_export, locate_unpulled
 from specimenflow.exports.table import EXPORT_TABLE
+from specimenflow.operators.joins import keep_matching
 from specimenflow.plans import filters, joins
 from specimenflow.rules import StockRules
 from specimenflow.sources.inventory import Inventory
@@ -59,4 +60,4 @@ class ExportStream(StreamJob):
 
 def _only_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table that a batch asks for. A small batch then shuffles only those."""
-    return table.join(batch.select(key).distinct(), key, "left_semi")
+    return keep_matching(table, key, batch.select(key))

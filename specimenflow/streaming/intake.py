@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.functions.times import period_number
 from specimenflow.operators.intervals import chain_start
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, spread
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.releases import Destination, Draft
 from specimenflow.storage.scratch import materialize
@@ -99,7 +99,7 @@ class ProcessingSessionStream(StreamJob):
 
     def _counted(self, sessions: DataFrame, activity: DataFrame) -> DataFrame:
         periods = F.sequence(self._period("started_at"), self._period("ended_at"))
-        by_period = sessions.withColumn("period", F.explode(periods))
+        by_period = spread(sessions).withColumn("period", F.explode(periods))
         counts = activity.drop("started_at", "ended_at")
         return (
             attach(counts, by_period, ["center_id", "period"], "inner")

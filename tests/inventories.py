@@ -124,7 +124,7 @@ CLINIC = {
 }
 
 # Deliberately malformed values, made up for the tests.
-_ODD_NUMBERS = ["pa-001", "PA001 ", " PA002", 'PA,"3"', "PŽ😀4", "P￮", "", "-", "P" * 101]
+_ODD_NUMBERS = ["pa-001", "PA001 ", " PA002", 'PA,"3"', "PŽ😀4", "P\uffee", "", "-", "P" * 101]
 _ODD_DATES = [
     None,
     "",

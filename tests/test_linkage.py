@@ -19,6 +19,8 @@ REGISTRATIONS = {
     8: ("NN8888", 2, 1, "55", None, [600]),
     9: ("-", None, None, None, None, []),
     10: ("--", None, None, None, None, []),
+    11: ("IMPORTED-STOCK", 1, 1, None, None, [700, 710, 720]),
+    **{n: (f"K{n}{n}{n}", 1, 1, None, None, [700, 710, 720]) for n in range(20, 32)},
 }
 
 
@@ -34,10 +36,13 @@ def planted():
             tables["event_attrs"].append((2 * visit + 1, visit, "kit_lot", lot))
     # One aliquot of patient 7, misfiled under patient 8.
     tables["specimens"].append((1, "A1", 7500, 2, 8600, 3, 1, None))
+    # Aliquots of many patients, filed under the catch-all account.
+    tops = [1000 * patient + day for patient in range(20, 32) for day in (700, 710, 720)]
+    tables["specimens"] += [(-top, f"A{top}", top, 2, 11_700, 1, 1, None) for top in tops]
     return tables
 
 
-def test_strong_evidence_links_and_a_single_weak_clue_does_not(spark, tmp_path):
+def test_strong_evidence_links_but_a_weak_clue_or_a_catch_all_does_not(spark, tmp_path):
     pairs = records(patient_record_linkage(spark, inventories.write(tmp_path, planted())))
     assert {(pair.patient_id, pair.other_id, pair.verdict, pair.person_id) for pair in pairs} == {
         (1, 2, "same_person", 1),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.audits import queries as audits
 from specimenflow.exports.rows import export_rows
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.ordering import rank_within
 from specimenflow.pulls import queries as pulls
 from specimenflow.pulls.matching import RequestPull
@@ -73,10 +73,17 @@ def test_no_table_is_broadcast_regardless_of_its_size(spark, clinic_folder, clin
         assert "Broadcast" not in plan_of(rows)
 
 
-def test_attach_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(hot):
+def test_expanded_ranges_are_not_broadcast_by_the_size_they_had_before(clinic):
+    pull = RequestPull.of(clinic, BOTH_MODES)
+    for rows in (pull.pull_list(), pull.listed_specimens()):
+        assert "Broadcast" not in plan_of(rows)
+
+
+def test_a_hot_key_that_a_plain_join_leaves_in_one_task_is_split(hot):
     sizes = hot.groupBy("key").count()
     assert largest_task_share(hot.join(sizes, "key", "left")) > 0.5
     assert largest_task_share(attach(hot, sizes, ["key"])) < 0.2
+    assert largest_task_share(keep_matching(hot, "key", hot.select("key"))) < 0.2
 
 
 def test_ranking_spreads_a_hot_group(hot, configure):

@@ -4,8 +4,11 @@ from itertools import chain
 import pytest
 
 from specimenflow import Inventory, PullMode, RequestRules, run_cohort_pull, run_request_pull
+from specimenflow.plans.filters import keep_listed_patients
+from specimenflow.plans.stock import stored_specimens
 from specimenflow.pulls import queries, sql
 from specimenflow.pulls.cohort import picks_in_few_containers
+from specimenflow.pulls.extract import extract_patients
 from specimenflow.pulls.matching import RequestPull
 from specimenflow.pulls.picking import PICK_SHEETS, run_pick_sheets
 from specimenflow.pulls.request_pull import RejectedRequests
@@ -70,6 +73,14 @@ def test_study_tolerance_and_types_are_parameters(clinic):
     assert list(bag(pull.pull_list().select("request_id", "inventory_id"))) == [(6, "A301")]
 
 
+def test_extracting_a_few_patients_changes_nothing_about_their_stock(spark, messy):
+    few = table_of(spark, [("PA002",), ("PA003",), ("PA003",), ("nobody",), (None,)], "pnumber")
+    extract = extract_patients(messy, few)
+    expected = bag(keep_listed_patients(stored_specimens(messy), few))
+    assert expected and bag(stored_specimens(extract)) == expected
+    assert extract["specimens"].count() < messy["specimens"].count() / 4
+
+
 def test_the_layout_of_the_staff_report(spark, clinic_folder):
     assert [line for _, line in sorted(bag(grouped_report_sink(spark, clinic_folder)))] == [
         PULL_HEADER,

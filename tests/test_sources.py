@@ -27,9 +27,10 @@ def test_each_request_file_is_bound_by_its_own_header(tmp_path, destination):
     folder.mkdir()
     files = {
         "a [1] 50%.csv": 'Count,Remark,StudyNum,lbCollectionDate\n2,x," P,""1"" ",2020-1-2\n,x,,\n',
-        "b.csv": "﻿StudyNum,lbCollectionDate,Count\r\n#Ž2,soon,1\r\n\r\n#Ž2,soon,1\r\n",
+        "b.csv": "\ufeffStudyNum,lbCollectionDate,Count\r\n#Ž2,soon,1\r\n\r\n#Ž2,soon,1\r\n",
         "c.csv": 'lbCollectionDate,Count,StudyNum\n"2020-01-03 or\r\nso",many,P\\3',
         "d.csv": "Count,Remark,StudyNum,lbCollectionDate\n",
+        "e.csv": "a.b,x,X,,Count,StudyNum,lbCollectionDate\n1,2,3,4,5,P6\n",
     }
     for name, content in files.items():
         (folder / name).write_bytes(content.encode())
@@ -39,6 +40,7 @@ def test_each_request_file_is_bound_by_its_own_header(tmp_path, destination):
         (3, "#Ž2", "soon", "1", None, 1, "bad_date"),
         (4, "#Ž2", "soon", "1", None, 1, "bad_date"),
         (5, "P\\3", "2020-01-03 or\r\nso", "many", date(2020, 1, 3), None, "bad_count"),
+        (6, "P6", None, "5", None, 5, "bad_date"),
     ]
 
 

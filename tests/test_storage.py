@@ -43,6 +43,11 @@ def test_finished_outputs_are_found_under_the_same_run_key_only(spark, destinati
     assert not destination.begin(run_key="tuesday").has("a")
 
 
+def test_an_output_whose_folder_is_gone_is_written_again(spark, destination):
+    destination.begin(run_key="monday").write("a", spark.range(3), writer=lambda rows, path: None)
+    assert not destination.begin(run_key="monday").has("a")
+
+
 @pytest.mark.parametrize("folder", ["data", "data/table", "data/table/inner", "data/x/../table/"])
 def test_a_destination_that_overlaps_an_input_is_refused(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="overlaps"):
