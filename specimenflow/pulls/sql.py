@@ -44,20 +44,21 @@ pnumber, visit_number, strftime(date_drawn, '%Y-%m-%d') AS date_drawn, inventory
 centre, concat(container_label, position_string) AS label, top_container_type
 """
 
-_IS_SERUM = """
+IS_SERUM = """
 specimen_type IN ('Serum B', 'SerumB100', 'SerumB300', 'SerumG100', 'SerumG300', 'SerumG400')
 """
 
-_LABEL_ALLOWED = """
+LABEL_ALLOWED = """
 (NOT starts_with(container_label, 'SS')
- OR regexp_full_match(container_label, 'SSBH(0[89]|1[0-5])|SSBJ0[1-6]'))
+ OR container_label IN ('SSBH08', 'SSBH09', 'SSBH10', 'SSBH11', 'SSBH12', 'SSBH13', 'SSBH14',
+                        'SSBH15', 'SSBJ01', 'SSBJ02', 'SSBJ03', 'SSBJ04', 'SSBJ05', 'SSBJ06'))
 """
 
 WITH_PULLS = f"""
 WITH stock AS (
-    SELECT *, date_drawn::DATE AS day, IF({_IS_SERUM}, 'serum', 'plasma') AS mode
+    SELECT *, date_drawn::DATE AS day, IF({IS_SERUM}, 'serum', 'plasma') AS mode
     FROM ({STORED_SPECIMENS})
-    WHERE study = 'KDCS' AND ({_IS_SERUM} OR specimen_type = 'Plasma') AND {_LABEL_ALLOWED}
+    WHERE study = 'KDCS' AND ({IS_SERUM} OR specimen_type = 'Plasma') AND {LABEL_ALLOWED}
 ), accepted AS (
     SELECT 'serum' AS mode, * FROM ({PARSED_REQUESTS})
     UNION ALL
@@ -166,10 +167,10 @@ SELECT request_id,
             WHEN st.name_short IS DISTINCT FROM 'KDCS' THEN 'other_study'
             WHEN request_date IS NULL THEN 'bad_date'
             WHEN count(day) = 0 THEN 'nothing_drawn'
-            WHEN count(*) FILTER ({_IS_SERUM}) = 0 THEN 'no_serum'
-            WHEN count(*) FILTER ({_IS_SERUM} AND active) = 0 THEN 'not_active'
-            WHEN count(*) FILTER ({_IS_SERUM} AND active AND shelved) = 0 THEN 'not_stored'
-            WHEN count(*) FILTER ({_IS_SERUM} AND active AND {_LABEL_ALLOWED}) = 0
+            WHEN count(*) FILTER ({IS_SERUM}) = 0 THEN 'no_serum'
+            WHEN count(*) FILTER ({IS_SERUM} AND active) = 0 THEN 'not_active'
+            WHEN count(*) FILTER ({IS_SERUM} AND active AND shelved) = 0 THEN 'not_stored'
+            WHEN count(*) FILTER ({IS_SERUM} AND active AND {LABEL_ALLOWED}) = 0
                 THEN 'blocked_label'
             ELSE 'no_centre' END AS reason
 FROM unmatched r

@@ -13,8 +13,20 @@ PULLED_PREFIX = "SS"
 
 # The containers of earlier pulls that request pulls may still draw on.
 REUSABLE_LABELS = (
-    *(f"SSBH{box:02d}" for box in range(8, 16)),
-    *(f"SSBJ{box:02d}" for box in range(1, 7)),
+    "SSBH08",
+    "SSBH09",
+    "SSBH10",
+    "SSBH11",
+    "SSBH12",
+    "SSBH13",
+    "SSBH14",
+    "SSBH15",
+    "SSBJ01",
+    "SSBJ02",
+    "SSBJ03",
+    "SSBJ04",
+    "SSBJ05",
+    "SSBJ06",
 )
 
 # Short names of the study that request pulls serve, and of the specimen types of each pull.

@@ -51,10 +51,7 @@ FILTER_ACTIVE = "SELECT id AS specimen_id, inventory_id FROM specimens WHERE act
 
 FILTER_STUDY = f"SELECT * FROM ({JOIN_OWN_VISIT}) WHERE study = 'KDCS'"
 
-FILTER_SPECIMEN_TYPES = f"""
-SELECT * FROM ({JOIN_TYPE_AND_CENTER})
-WHERE specimen_type IN ('Serum B', 'SerumB100', 'SerumB300', 'SerumG100', 'SerumG300', 'SerumG400')
-"""
+FILTER_SPECIMEN_TYPES = f"SELECT * FROM ({JOIN_TYPE_AND_CENTER}) WHERE {pulls.IS_SERUM}"
 
 FILTER_HAS_TOP_SPECIMEN = f"SELECT * FROM ({JOIN_TOP_SPECIMEN}) WHERE has_top"
 
@@ -64,9 +61,7 @@ EXCLUDE_PREFIX = f"""
 SELECT * FROM ({JOIN_STORAGE_POSITION}) WHERE NOT starts_with(container_label, 'SS')
 """
 
-EXCLUDE_PREFIX_ALLOW_LIST = f"""
-{EXCLUDE_PREFIX} OR regexp_full_match(container_label, 'SSBH(0[89]|1[0-5])|SSBJ0[1-6]')
-"""
+EXCLUDE_PREFIX_ALLOW_LIST = f"SELECT * FROM ({JOIN_STORAGE_POSITION}) WHERE {pulls.LABEL_ALLOWED}"
 
 EXCLUDE_PREFIX_KEEP_NULL = f"{EXCLUDE_PREFIX} OR container_label IS NULL"
 

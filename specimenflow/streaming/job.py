@@ -13,6 +13,8 @@ from specimenflow.storage.releases import Destination, Draft
 from specimenflow.storage.scratch import discarding_intermediates, materialize
 from specimenflow.streaming.tables import GrowingTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, **options: Any) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the table's declared schema."""
@@ -37,16 +39,28 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         """Change the draft, which holds the tables as the batch before left them."""
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Start or resume the query. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        Spark commits every partition of its state store in every batch, so far fewer of them are
+        wanted than shuffle partitions; the default is one per core. The first start fixes them.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=str(self.destination.folder / "_checkpoint"))
-
-    def catch_up(self, stream: DataFrame) -> None:
+        spark = stream.sparkSession
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start(checkpointLocation=str(self.destination.folder / "_checkpoint"))
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it is the one that was published last."""

@@ -1,6 +1,7 @@
 """Every query that SQL can state must equal that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -35,11 +36,23 @@ def queries_with_sql():
 STATED = dict(queries_with_sql())
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_folder):
+    """Run the selected comparisons a few at a time: on so few rows each leaves most cores idle."""
+
+    def compare(query, sql):
+        assert run_sql(messy_folder, sql).num_rows > 0
+        assert_equals_sql(query(spark, messy_folder), messy_folder, sql)
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(compare, *STATED[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_messy_inventory(spark, messy_folder, name):
-    query, sql = STATED[name]
-    assert run_sql(messy_folder, sql).num_rows > 0
-    assert_equals_sql(query(spark, messy_folder), messy_folder, sql)
+def test_messy_inventory(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
