@@ -9,84 +9,121 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach
-from specimenflow.operators.ordering import rank_within
-from specimenflow.operators.tables import union_all
-from specimenflow.storage.scratch import materialize
+from specimenflow.operators.ordering import sum_before
+from specimenflow.storage.scratch import materialize, materialize_counting
 
-CLAIMS_PER_WAVE = 500_000
+LONG_QUEUE = 1_000_000
 
+_PIECES_PER_SPLIT = 32
+_GRANT = ("queue", "turn", "first_unit", "taken", "taken_before")
+_RUN = ("first_lot", "last_lot")
+_POOL = (*_RUN, "pool")
 
-def serve_in_turn(claims: DataFrame, claims_per_wave: int = CLAIMS_PER_WAVE) -> DataFrame:
+
+def serve_in_turn(claims: DataFrame, long_queue: int = LONG_QUEUE) -> DataFrame:
     """Serve each queue's claims by ascending ``turn``; a claim takes from its lots in order.
 
-    ``claims`` has ``queue``, ``turn``, ``wanted`` and ``lots``, a short array of structs. A lot is
-    ``size`` consecutive units from ``start`` and belongs to one queue. The result has a row for
-    each claim and lot that it takes from: ``queue``, ``turn``, ``first_unit``, ``taken``, and how
-    many units the claim had ``taken_before``.
+    ``claims`` has ``queue``, ``turn``, ``wanted`` and ``lots``. A lot is a struct for ``size``
+    consecutive units from ``start``, and belongs to one queue. A claim names a short run of its
+    queue's lots, skipping none. The result has a row for each claim and lot that it takes from:
+    ``queue``, ``turn``, ``first_unit``, ``taken``, and how much the claim had ``taken_before``.
 
-    What a claim gets depends on all earlier ones, so a queue is sequential by nature, while queues
-    are independent. No task is given more than ``claims_per_wave`` claims of one queue: a longer
-    queue is served in waves. Between waves the whole cluster shrinks the lots and discards the
-    claims that have nothing left to hope for.
+    Queues are independent, and a task walks through each of its own. A queue of more than
+    ``long_queue`` claims is never given to one task: its claims are served in pools.
     """
-    pending = materialize(claims.select("queue", "turn", "wanted", "lots"))
-    grants = []
-    while _longest_queue(pending) > claims_per_wave:
-        placed = materialize(rank_within(pending, "_place", ["queue"], ["turn"]))
-        in_wave = F.col("_place") <= claims_per_wave
-        grants.append(materialize(_serve(placed.where(in_wave))))
-        pending = materialize(_after(placed.where(~in_wave), grants[-1]))
-    return union_all([*grants, _serve(pending)]).drop("start")
-
-
-def _longest_queue(claims: DataFrame) -> int:
-    return claims.groupBy("queue").count().agg(F.max("count")).first()[0] or 0
+    claims = materialize(claims.selectExpr("queue", "turn", "wanted", "sort_array(lots) AS lots"))
+    lengths = claims.groupBy("queue").count()
+    long, any_long = materialize_counting(lengths.where(F.col("count") > long_queue))
+    if not any_long:
+        return _walk(claims).select(*_GRANT)
+    walked = _walk(attach(claims, long, ["queue"], "left_anti"))
+    pooled = _serve_in_pools(attach(claims, long, ["queue"], "left_semi"))
+    return walked.select(*_GRANT).union(pooled.select(*_GRANT))
+
+
+def _serve_in_pools(claims: DataFrame) -> DataFrame:
+    """The same result as ``_walk``, from walking through sums of claims only.
+
+    Order matters only at the moments when a lot runs out. Between those, every claim takes all it
+    wants from its first lot that has anything left, so claims on the same run of lots can act as
+    one. They start as one pool. The pools are served, those whose turns span the moment at which
+    one of their lots ran out are split, and so on until only single claims lie at such a moment.
+
+    A pass splits at most one pool per run and lot, so the number of pools depends on the lots and
+    the passes, not on the claims. The claims themselves are only aggregated and joined.
+    """
+    ends = {"first_lot": F.array_min("lots.start"), "last_lot": F.array_max("lots.start")}
+    claims = claims.withColumns({**ends, "pool": F.lit(None).cast("bigint")})
+    runs = materialize(claims.select(*_RUN, "queue", "lots").distinct())
+    members = claims.select(*_POOL, "turn", "wanted")
+    while True:
+        members = materialize(members)
+        sums = members.groupBy(*_POOL).agg(
+            F.min("turn").alias("turn"),
+            F.max("turn").alias("last_turn"),
+            F.sum("wanted").alias("wanted"),
+        )
+        pools = materialize(sums.join(runs, list(_RUN)))
+        grants = materialize(_walk(pools))
+        undecided, any_undecided = materialize_counting(_spanning_an_end(pools, grants))
+        if not any_undecided:
+            break
+        piece = "IF(width IS NULL, pool, greatest(first_turn, turn - pmod(turn, width))) AS pool"
+        members = attach(members, undecided, _POOL).selectExpr(*_RUN, piece, "turn", "wanted")
+
+    shares = pools.select(*_POOL, "queue", "turn").join(grants, ["queue", "turn"]).drop("turn")
+    takes = attach(members, shares, _POOL, "inner").selectExpr(
+        "queue", "turn", "start", "least(taken, wanted) AS taken", "taken_before"
+    )
+    queued = sum_before(takes, "ahead", F.col("taken"), ["start"], ["turn"])
+    return queued.withColumn("first_unit", F.col("start") + F.col("ahead"))
 
 
-def _after(claims: DataFrame, grants: DataFrame) -> DataFrame:
-    """The claims with what the grants leave of their lots."""
-    used = grants.groupBy("start").agg(F.sum("taken").alias("used"))
-    lots = claims.select("queue", "turn", "wanted", F.inline("lots"))
-    rest = F.struct(F.expr("start + used AS start"), F.expr("size - used AS size"))
+def _spanning_an_end(pools: DataFrame, grants: DataFrame) -> DataFrame:
+    """The pools during whose turns one of their lots ran out, and the ``width`` to split to."""
+    ends = grants.where("first_unit + taken = start + size").selectExpr("start", "turn AS ran_out")
+    lots = pools.where("turn < last_turn").withColumn("start", F.explode("lots.start"))
+    width = f"last_turn DIV {_PIECES_PER_SPLIT} - turn DIV {_PIECES_PER_SPLIT}"
     return (
-        attach(lots, used, ["start"])
-        .fillna({"used": 0})
-        .where("used < size")
-        .groupBy("queue", "turn", "wanted")
-        .agg(F.collect_list(rest).alias("lots"))
+        lots.join(ends, "start")
+        .where("ran_out BETWEEN turn AND last_turn")
+        .selectExpr(*_POOL, "turn AS first_turn", f"greatest({width}, 1) AS width")
+        .distinct()
     )
 
 
-def _serve(claims: DataFrame) -> DataFrame:
+def _walk(claims: DataFrame) -> DataFrame:
+    """Serve the claims one by one, remembering only what is used of the current queue's lots."""
+
     # Nested, so that it is sent to the executors by value and they need not import this package.
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stream sorted claims, remembering only how much of the current queue's lots is used."""
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_queue = current_turn = None
         used: dict[int, int] = {}
         received = 0
         for batch in batches:
-            results = {"first_unit": [], "taken": [], "taken_before": []}
-            for queue, turn, wanted, start, size in zip(*batch.to_pydict().values()):
+            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
+            grants = []
+            for row, (queue, turn, wanted, start, size) in enumerate(zip(*columns)):
                 if queue != current_queue:
                     current_queue, current_turn, used = queue, None, {}
                 if turn != current_turn:
                     current_turn, received = turn, 0
                 gone = used.get(start, 0)
-                taken = min(wanted - received, size - gone)
-                results["first_unit"].append(start + gone)
-                results["taken"].append(taken)
-                results["taken_before"].append(received)
-                used[start] = gone + taken
-                received += taken
-            for name, values in results.items():
-                batch = batch.append_column(name, pa.array(values, pa.int64()))
-            yield batch
-
-    ordered = (
+                if received < wanted and gone < size:
+                    taken = min(wanted - received, size - gone)
+                    grants.append((row, start + gone, taken, received))
+                    used[start] = gone + taken
+                    received += taken
+            if grants:
+                rows, *results = (pa.array(values, pa.int64()) for values in zip(*grants))
+                yield pa.record_batch([*batch.take(rows).columns, *results], list(types))
+
+    offers = (
         claims.repartition("queue")
-        .select("queue", "turn", "wanted", F.inline("lots"))
+        .withColumn("lot", F.explode("lots"))
+        .select("queue", "turn", "wanted", "lot.start", "lot.size")
         .sortWithinPartitions("queue", "turn", "start")
     )
-    given = ", ".join(f"{name} {kind}" for name, kind in ordered.dtypes)
-    served = ordered.mapInArrow(walk, f"{given}, first_unit long, taken long, taken_before long")
-    return served.where("taken > 0").drop("wanted", "size")
+    types = dict(offers.dtypes, first_unit="bigint", taken="bigint", taken_before="bigint")
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return offers.mapInArrow(serve, schema).drop("wanted")

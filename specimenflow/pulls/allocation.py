@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.allocation import CLAIMS_PER_WAVE, serve_in_turn
+from specimenflow.operators.allocation import LONG_QUEUE, serve_in_turn
 from specimenflow.operators.joins import attach, expand_range
 from specimenflow.operators.ordering import sum_before
 from specimenflow.operators.tables import union_all
@@ -24,14 +24,14 @@ SUMMARY = "allocation_summary"
 _POOL = ("pnumber", "request_date")
 
 
-def first_come_allocation(pull: RequestPull, claims_per_wave: int = CLAIMS_PER_WAVE) -> DataFrame:
+def first_come_allocation(pull: RequestPull, long_queue: int = LONG_QUEUE) -> DataFrame:
     """Serve requests by ascending id; each takes its first free matches, up to its count.
 
     One row per allocated specimen: ``inventory_id``, ``request_id`` and ``pick_no``.
     """
     requests = pull.accepted.where("cap > 0")
     claims = _claims(pull, requests.withColumnsRenamed({"cap": "wanted", "request_id": "turn"}))
-    grants = serve_in_turn(claims, claims_per_wave)
+    grants = serve_in_turn(claims, long_queue)
     return _reservations(pull, grants.withColumnRenamed("turn", "request_id"))
 
 

@@ -1,13 +1,15 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from specimenflow.operators.allocation import serve_in_turn
 from specimenflow.pulls import allocation, sql
 from specimenflow.pulls.matching import RequestPull
 from specimenflow.pulls.queries import plasma_exclusive_allocation
 from specimenflow.rules import PLASMA
 from tests import by_hand
-from tests.compare import bag, records, run_sql
+from tests.compare import bag, records, run_sql, table_of
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +37,21 @@ def test_first_come_equals_serving_one_request_at_a_time(spark, messy_folder, se
     assert bag(plasma_exclusive_allocation(spark, messy_folder)) == served_in_turn
 
 
-def test_a_long_queue_served_in_waves_gives_the_same(messy, served_in_turn):
+def test_a_long_queue_served_in_pools_gives_the_same(messy, served_in_turn):
     pull = RequestPull.of(messy, [PLASMA])
-    assert bag(allocation.first_come_allocation(pull, claims_per_wave=7)) == served_in_turn
+    assert bag(allocation.first_come_allocation(pull, long_queue=7)) == served_in_turn
+
+
+def test_pools_are_split_until_they_agree_with_the_walk(spark, many_partitions):
+    draw = random.Random(1)
+    lots = [{"start": 1000 * day, "size": draw.randint(1, 900)} for day in range(8)]
+    claims = []
+    for turn in draw.sample(range(-4000, 4000), 2500):
+        day = draw.randrange(8)
+        wanted = 700 if draw.random() < 0.001 else draw.randint(1, 3)
+        claims.append(("hot", turn, wanted, lots[day : day + 3]))
+    table = table_of(spark, claims, "queue turn wanted lots")
+    assert bag(serve_in_turn(table, long_queue=100)) == bag(serve_in_turn(table))
 
 
 def test_the_best_allocation_is_lawful_and_as_large_as_any(messy, destination, matches):
