@@ -41,12 +41,12 @@ def listed_specimens(specimens: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def clear_tops(specimens: DataFrame, keys: DataFrame) -> DataFrame:
-    """All specimens, the ``_listed`` ones without their own top pointer."""
+    """All specimens, the listed ones without their own top pointer."""
     listed = keys.selectExpr("inventory_id", "true AS _listed").distinct()
     return (
         specimens.join(listed, "inventory_id", "left")
         .withColumn("top_specimen_id", F.when(F.isnull("_listed"), F.col("top_specimen_id")))
-        .select(*specimens.columns, "_listed")
+        .select(*specimens.columns)
     )
 
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from specimenflow.deletes.audit_trail import delete_log, delete_totals
 from specimenflow.deletes.cascade import (
     CHANGED_TABLES,
     clear_tops,
     kept_rows,
+    listed_specimens,
     removals_for,
     removed_rows,
 )
@@ -134,13 +134,12 @@ def run_clear_top_pointers(inventory: Inventory, keys: Keys, destination: Destin
     """
     keys = delete_key_table(inventory.spark, keys)
     draft = destination.begin(inputs=inventory.paths.values())
-    observation = Observation()
-    updated = clear_tops(inventory["specimens"], keys)
-    counted = updated.observe(observation, F.count("_listed").alias("listed_specimens"))
-    draft.write("specimens", counted.drop("_listed"))
+    specimens = inventory["specimens"]
+    draft.write("specimens", clear_tops(specimens, keys))
     inventory.carry_over(draft)
-    log.info("cleared top pointers: %s", observation.get)
-    return draft.publish(**observation.get)
+    listed = listed_specimens(specimens, keys).count()
+    log.info("cleared the top pointers of %d specimens", listed)
+    return draft.publish(listed_specimens=listed)
 
 
 def _publish_with_totals(draft: Draft) -> Release:

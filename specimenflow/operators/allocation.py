@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach
 from specimenflow.operators.ordering import sum_before
-from specimenflow.storage.scratch import materialize, materialize_counting
+from specimenflow.storage.scratch import materialize
 
 LONG_QUEUE = 1_000_000
 
@@ -32,9 +32,8 @@ def serve_in_turn(claims: DataFrame, long_queue: int = LONG_QUEUE) -> DataFrame:
     ``long_queue`` claims is never given to one task: its claims are served in pools.
     """
     claims = materialize(claims.selectExpr("queue", "turn", "wanted", "sort_array(lots) AS lots"))
-    lengths = claims.groupBy("queue").count()
-    long, any_long = materialize_counting(lengths.where(F.col("count") > long_queue))
-    if not any_long:
+    long = materialize(claims.groupBy("queue").count().where(F.col("count") > long_queue))
+    if long.isEmpty():
         return _walk(claims).select(*_GRANT)
     walked = _walk(attach(claims, long, ["queue"], "left_anti"))
     pooled = _serve_in_pools(attach(claims, long, ["queue"], "left_semi"))
@@ -65,8 +64,8 @@ def _serve_in_pools(claims: DataFrame) -> DataFrame:
         )
         pools = materialize(sums.join(runs, list(_RUN)))
         grants = materialize(_walk(pools))
-        undecided, any_undecided = materialize_counting(_spanning_an_end(pools, grants))
-        if not any_undecided:
+        undecided = materialize(_spanning_an_end(pools, grants))
+        if undecided.isEmpty():
             break
         piece = "IF(width IS NULL, pool, greatest(first_turn, turn - pmod(turn, width))) AS pool"
         members = attach(members, undecided, _POOL).selectExpr(*_RUN, piece, "turn", "wanted")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
-from specimenflow.storage.scratch import materialize, materialize_counting
+from specimenflow.storage.scratch import materialize
 
 _STEPS_PER_MERGE = 3
 
@@ -20,21 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order. The graph shrinks by a constant share per pass whatever its shape, so even a long chain
     takes a logarithmic number of passes.
     """
-    edges, remaining = materialize_counting(edges.toDF("a", "b").dropna().distinct())
-    if not remaining:
-        return edges.toDF("node", "component")
-
+    edges = materialize(edges.toDF("a", "b").dropna().distinct())
     merges = []
-    while remaining:
+    while not edges.isEmpty():
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges, remaining = materialize_counting(
+        edges = materialize(
             edges.join(merge.toDF("a", "x"), "a")
             .join(merge.toDF("b", "y"), "b")
             .where("x != y")
             .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
             .distinct()
         )
+    if not merges:
+        return edges.toDF("node", "component")
 
     final = merges.pop()
     for merge in reversed(merges):
@@ -57,35 +56,21 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
     """
     pointers = pointers.where("node != target").withColumn("steps", F.lit(1).cast("bigint"))
     seeds = seeds.selectExpr("node", "0L AS distance")
-    passing_on = keep_matching(pointers, "node", pointers.select("target"))
-    longest, shortcuts = materialize_counting(passing_on)
-    routes = longest
-    reached = keep_matching(seeds, "node", routes.select("target"))
-    reached = reached.withColumn("improved", F.lit(True))
-    improved = shortcuts
-    while improved:
-        offers = _offers(routes, reached.where("improved")).withColumnRenamed("distance", "offer")
-        reached, improved = materialize_counting(
+    routes = longest = materialize(keep_matching(pointers, "node", pointers.select("target")))
+    reached = improved = materialize(keep_matching(seeds, "node", routes.select("target")))
+    while not improved.isEmpty():
+        longest = materialize(_twice_as_long(longest))
+        routes = routes.unionByName(longest)
+        offers = _offers(routes, improved).withColumnRenamed("distance", "offer")
+        compared = materialize(
             union_all([reached, offers])
             .groupBy("node")
             .agg(F.min("distance").alias("before"), F.min("offer").alias("offer"))
-            .selectExpr(
-                "node",
-                "least(before, offer) AS distance",
-                "before IS NULL OR offer < before AS improved",
-            ),
-            F.col("improved"),
-        )
-        if improved and shortcuts:
-            onward = longest.selectExpr("node AS target", "kind", "target AS beyond")
-            longest, shortcuts = materialize_counting(
-                longest.join(onward, ["target", "kind"])
-                .selectExpr("node", "kind", "beyond AS target", "try_add(steps, steps) AS steps")
-                .where("node != target AND steps IS NOT NULL")
-            )
-            routes = routes.unionByName(longest)
-
-    known = seeds.unionByName(reached.drop("improved"))
+        ).withColumn("distance", F.least("before", "offer"))
+        reached = compared.select("node", "distance")
+        improved = compared.where("NOT (distance <=> before)").select("node", "distance")
+
+    known = seeds.unionByName(reached)
     everything = known.unionByName(_offers(pointers, known))
     return everything.groupBy("node").agg(F.min("distance").alias("distance"))
 
@@ -106,6 +91,16 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return targets
 
 
+def _twice_as_long(routes: DataFrame) -> DataFrame:
+    """Each route followed by the next of its kind. Only in a cycle can the length overflow."""
+    onward = routes.selectExpr("node AS target", "kind", "target AS beyond")
+    return (
+        routes.join(onward, ["target", "kind"])
+        .selectExpr("node", "kind", "beyond AS target", "try_add(steps, steps) AS steps")
+        .where("node != target AND steps IS NOT NULL")
+    )
+
+
 def _offers(routes: DataFrame, reached: DataFrame) -> DataFrame:
     targets = reached.selectExpr("node AS target", "distance")
     arriving = attach(routes, targets, ["target"], "inner")

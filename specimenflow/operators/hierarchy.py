@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.ordering import max_before
 from specimenflow.operators.tables import union_all
-from specimenflow.storage.scratch import materialize, materialize_counting
+from specimenflow.storage.scratch import materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -103,11 +103,10 @@ def _climb(links: DataFrame) -> DataFrame:
                 "steps + coalesce(_steps, 0) AS steps",
                 "concat_ws('', _path, path) AS path",
             )
-        reach *= _JUMPS_PER_PASS + 1
+        climbed, reach = materialize(climbed), reach * (_JUMPS_PER_PASS + 1)
         # A chain that ends passes through every shorter length. If none ends just short of the
         # reach, those that went the whole way never will.
-        climbed, just_short = materialize_counting(climbed, F.col("steps") == reach - 1)
-        if not just_short:
+        if climbed.where(F.col("steps") == reach - 1).isEmpty():
             return climbed.withColumn("endless", F.col("steps") == reach)
 
 
@@ -124,7 +123,7 @@ def _fold_upwards(inner: DataFrame, measures: list[str], sums: list[Column]) ->
         kept = folded.join(onward, "ancestor", "left")
         handed_up = folded.selectExpr("ancestor AS node", f"height + {reach} AS height", *measures)
         reach *= 2
-        folded, just_short = materialize_counting(
+        folded = materialize(
             union_all([kept, handed_up])
             .groupBy("node")
             .agg(
@@ -133,33 +132,33 @@ def _fold_upwards(inner: DataFrame, measures: list[str], sums: list[Column]) ->
                 F.max("height").alias("height"),
                 *sums,
             )
-            .where("parent IS NOT NULL"),
-            F.col("height") == reach - 2,
+            .where("parent IS NOT NULL")
         )
-        if not just_short:
+        # As in ``_climb``: if no subtree stops just short of the reach, only cycles fill it.
+        if folded.where(F.col("height") == reach - 2).isEmpty():
             return folded.withColumn("on_cycle", F.col("height") == reach - 1)
 
 
 def _place_on_cycles(cycles: DataFrame) -> DataFrame:
     """Name each node's ``cycle`` by its least node; ``place`` is the number of steps to that."""
     placed = cycles.selectExpr("node", "parent AS ancestor", "node AS cycle", "0L AS place")
-    reach, improved = 1, True
-    while improved:
+    reach = 1
+    while True:
         onward = placed.selectExpr(
             "node AS ancestor", "ancestor AS _next", "cycle AS _cycle", "place AS _place"
         )
-        placed, improved = materialize_counting(
+        placed = materialize(
             placed.join(onward, "ancestor").selectExpr(
                 "node",
                 "_next AS ancestor",
                 "least(cycle, _cycle) AS cycle",
                 f"IF(_cycle < cycle, _place + {reach}, place) AS place",
                 "_cycle < cycle AS improved",
-            ),
-            F.col("improved"),
+            )
         )
+        if placed.where("improved").isEmpty():
+            return placed.select("node", "cycle", "place")
         reach *= 2
-    return placed.select("node", "cycle", "place")
 
 
 def _totals_around_cycles(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
-from specimenflow.storage.scratch import materialize, materialize_counting
+from specimenflow.storage.scratch import materialize
 
 
 def minimal_cover(options: DataFrame, item: str, holder: str) -> DataFrame:
@@ -32,8 +32,8 @@ def minimal_cover(options: DataFrame, item: str, holder: str) -> DataFrame:
         )
         chosen.append(needed)
         covered = options.join(needed, holder, "left_semi").select(item).distinct()
-        options, remaining = materialize_counting(attach(options, covered, [item], "left_anti"))
-        if not remaining:
+        options = materialize(attach(options, covered, [item], "left_anti"))
+        if options.isEmpty():
             return union_all(chosen)
 
         strength = options.groupBy(holder).agg(F.count("*").alias("_items"))

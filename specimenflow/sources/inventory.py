@@ -65,7 +65,8 @@ class Inventory:
     def carry_over(self, draft: Draft) -> None:
         """Complete a draft with the tables it lacks. Stored ones are named, not copied."""
         for table, path in self.paths.items():
-            draft.outputs.setdefault(table, Output([str(Location(self.spark, path))]))
+            if table not in draft.outputs and (location := Location(self.spark, path)).exists():
+                draft.outputs[table] = Output([str(location)])
         draft.write_all({name: rows for name, rows in self._frames.items() if not draft.has(name)})
 
     def fingerprint(self, tables: Iterable[str]) -> list[str]:

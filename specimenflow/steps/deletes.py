@@ -49,7 +49,7 @@ def event_specimen_counts(spark: SparkSession, source: str) -> DataFrame:
 def clear_top_specimen(spark: SparkSession, source: str) -> DataFrame:
     """``specimens`` with the top pointers of the listed ones cleared."""
     inventory = Inventory.open(spark, source)
-    return cascade.clear_tops(inventory["specimens"], inventory["delete_keys"]).drop("_listed")
+    return cascade.clear_tops(inventory["specimens"], inventory["delete_keys"])
 
 
 def delete_dispatch_links(spark: SparkSession, source: str) -> DataFrame:

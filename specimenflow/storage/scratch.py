@@ -14,8 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from specimenflow.storage.files import Location, TemporaryFolder
 
@@ -59,19 +58,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    # Plain encoding is faster, and its file sizes do not understate what a broadcast would hold.
+    # Plain encoding is faster, and its file sizes are closer to what a broadcast would hold.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """As ``materialize``; the same pass counts the rows, or those that satisfy ``where``."""
-    observation = Observation()
-    counter = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, counter.alias("rows")))
-    return stored, observation.get["rows"]
-
-
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

@@ -14,7 +14,15 @@ from specimenflow.pulls.picking import PICK_SHEETS, run_pick_sheets
 from specimenflow.pulls.request_pull import RejectedRequests
 from specimenflow.steps.outputs import grouped_report_sink
 from tests import by_hand
-from tests.compare import bag, csv_parts, records, run_sql, table_of, table_records
+from tests.compare import (
+    assert_equals_sql,
+    bag,
+    csv_parts,
+    records,
+    run_sql,
+    table_of,
+    table_records,
+)
 
 PULL_HEADER = "pnumber,visitNumber,dateDrawn,inventoryId,specimenType,centre,label,topContainerType"
 COUNT_HEADER = "pnumber,visitNumber,dateDrawn,specimenType,specimenCount"
@@ -81,6 +89,13 @@ def test_extracting_a_few_patients_changes_nothing_about_their_stock(spark, mess
     assert extract["specimens"].count() < messy["specimens"].count() / 4
 
 
+def test_a_pull_for_few_of_many_patients_is_complete(spark, sample_folder, destination):
+    whole = f"SELECT * EXCLUDE (line_no) FROM ({sql.COHORT_PULL})"
+    few = sorted({row.pnumber for row in records(run_sql(sample_folder, whole))})[:3]
+    pulled = run_cohort_pull(Inventory.open(spark, sample_folder), few, destination)
+    assert_equals_sql(pulled.drop("line_no"), sample_folder, f"{whole} WHERE pnumber IN {few}")
+
+
 def test_the_layout_of_the_staff_report(spark, clinic_folder):
     assert [line for _, line in sorted(bag(grouped_report_sink(spark, clinic_folder)))] == [
         PULL_HEADER,
