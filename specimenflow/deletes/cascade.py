@@ -93,6 +93,8 @@ def emptied_parents(
         F.count("*").alias("removed"), F.max("seq").alias("seq")
     )
     sizes = children.groupBy(pointer).agg(F.count("*").alias("children"))
+    # When the losses are few, Catalyst moves this below the count, and little is left to shuffle.
+    sizes = sizes.join(losses, pointer, "left_semi")
     return (
         losses.join(sizes, pointer)
         .where("removed >= children")

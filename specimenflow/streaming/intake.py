@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specimenflow.functions.times import period_number
 from specimenflow.operators.intervals import chain_start
-from specimenflow.operators.joins import attach, spread
+from specimenflow.operators.joins import attach, keep_matching, spread
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.releases import Destination, Draft
 from specimenflow.storage.scratch import materialize
@@ -89,7 +89,7 @@ class ProcessingSessionStream(StreamJob):
 
         # Earlier sessions are the spans without a period.
         swallowed = chained.where("period IS NULL AND started_at != session")
-        touched = (
+        touched = materialize(
             chained.groupBy("center_id", F.col("session").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), F.count("period").alias("new_spans"))
             .where("new_spans > 0")
@@ -98,9 +98,11 @@ class ProcessingSessionStream(StreamJob):
         self.SESSIONS.upsert(draft, sessions, swallowed.select(*self.SESSIONS.key))
 
     def _counted(self, sessions: DataFrame, activity: DataFrame) -> DataFrame:
-        periods = F.sequence(self._period("started_at"), self._period("ended_at"))
-        by_period = spread(sessions).withColumn("period", F.explode(periods))
-        counts = activity.drop("started_at", "ended_at")
+        periods = F.explode(F.sequence(self._period("started_at"), self._period("ended_at")))
+        by_period = spread(sessions).withColumn("period", periods)
+        # The calendar bounds the distinct periods, so past activity is dropped at its scan.
+        counts = keep_matching(activity, "period", sessions.select(periods))
+        counts = counts.drop("started_at", "ended_at")
         return (
             attach(counts, by_period, ["center_id", "period"], "inner")
             .groupBy("center_id", "started_at", "ended_at")

@@ -114,7 +114,10 @@ class BackorderStream(StreamJob):
         new_days = self._STOCK_DAYS.append(draft, matching.stock_by_day(stored, first))
 
         tolerance = self._rules.tolerance_days
-        waiting = filters.keep_listed_patients(self._REQUESTS.read(draft), new_days)
+        # The state tables are scanned for the batch's patients; only those rows are shuffled.
+        patients = new_requests.select("pnumber").union(new_days.select("pnumber"))
+        waiting = filters.keep_listed_patients(self._REQUESTS.read(draft), patients)
+        days = filters.keep_listed_patients(self._STOCK_DAYS.read(draft), patients)
         restocked = matching.match_days(waiting, new_days, tolerance, "left_semi").select(request)
         changed = new_requests.union(restocked).distinct()
         status = (
@@ -123,7 +126,7 @@ class BackorderStream(StreamJob):
             .otherwise("matched")
         )
         fill = (
-            matching.match_days(changed, self._STOCK_DAYS.read(draft), tolerance, "left")
+            matching.match_days(changed, days, tolerance, "left")
             .groupBy("request_id", "request_date")
             .agg(F.sum("stocked").alias("matches"), F.min("first").alias("first"))
             .select(
