@@ -28,7 +28,7 @@ class Inventory:
         self._frames = {name: checked(rows, name) for name, rows in (frames or {}).items()}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Inventory:
+    def open(cls, spark: SparkSession, folder: str | Location) -> Inventory:
         """Open a folder of ``<table>.parquet``, or what a job last published to that folder."""
         release = Destination(spark, folder).latest()
         if release is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str | Location) -> None:
         self._spark = spark
         unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())

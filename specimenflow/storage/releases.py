@@ -90,7 +90,7 @@ class Destination:
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | Location,
         *,
         parallel_writes: int = 6,
         on_written: Callable[[str], None] | None = None,

@@ -50,6 +50,7 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
         if trigger:
             writer = writer.trigger(**trigger)
+        # The query copies the session's settings as it starts.
         spark = stream.sparkSession
         usual = spark.conf.get(_PARTITIONS)
         spark.conf.set(_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
