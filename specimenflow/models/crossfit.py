@@ -52,7 +52,9 @@ class AdditiveModel:
         ``cells`` are the training rows, counted by fold and features. ``effect`` takes a term's
         damping and gives the aggregate that corrects the ``score`` of a group of cells.
         """
-        training = for_other_folds(materialize(cells))
+        # The cells take few bytes but are scored once per fold and term, so give every core some.
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        training = for_other_folds(materialize(cells.repartition(cores, *cells.columns)))
         model = cls()
         for term in terms:
             groups = model.score(training).groupBy("fold", *term.features)
