@@ -32,8 +32,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def assert_equals_sql(result: DataFrame, folder: str, sql: str) -> None:
+    assert_same_rows(result.toArrow(), run_sql(folder, sql))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
     assert _columns(actual) == _columns(expected)
     ours, theirs = _bag(actual), _bag(expected)
     surplus, missing = list(ours - theirs), list(theirs - ours)
@@ -54,6 +57,10 @@ def table_records(folder: str, table: str) -> list[SimpleNamespace]:
     return records(pq.read_table(f"{folder}/{table}.parquet"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def local_path(location: str) -> Path:
     return Path(urlparse(location).path)
 
