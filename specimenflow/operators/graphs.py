@@ -76,19 +76,21 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each node ends up after a few steps to the first neighbour in a hashed order."""
-    ends = F.explode(F.array("a", "b"))
+    """Where each node ends up after a few steps to the first neighbour in a hashed order.
+
+    No node stays put, so a star of any size becomes one node. A walk ends by going back and forth
+    between two nodes, of which the lesser counts.
+    """
     first_neighbours = (
-        edges.withColumn("node", ends)
-        .withColumn("near", ends)
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
         .groupBy("node")
         .agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("into"))
     )
-    targets = first_neighbours
+    walks = first_neighbours
     for _ in range(_STEPS_PER_MERGE - 1):
-        moved = attach(targets, first_neighbours.toDF("into", "onward"), ["into"], "inner")
-        targets = moved.select("node", F.col("onward").alias("into"))
-    return targets
+        moved = attach(walks, first_neighbours.toDF("into", "onward"), ["into"], "inner")
+        walks = moved.select("node", F.col("into").alias("before"), F.col("onward").alias("into"))
+    return walks.select("node", F.least("before", "into").alias("into"))
 
 
 def _twice_as_long(routes: DataFrame) -> DataFrame:
