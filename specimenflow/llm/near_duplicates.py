@@ -1,22 +1,20 @@
 """Groups of near-duplicate documents, found with HyperMinHash and confirmed on full shingle sets.
 
-1. Equal texts become one *node*, with one sketch.
-2. Nodes with an equal band of registers share a *bucket*.
-3. Each node is tried against the least node of each of its buckets. This joins a group of copies
-   of any size with a few pairs per member.
-4. In buckets whose members are still in several groups, the sketches of different groups are
-   compared in tiles of bounded size. So no bucket is cut short, whatever its size.
-
-Pairs from steps 3 and 4 whose estimated similarity leaves room for a link are then verified.
+Equal texts become one *node*, with one sketch. Two nodes are *candidates* if they have an equal band
+of registers and their estimated similarity leaves room for a link. Chains of candidates make a
+*neighbourhood*, and only nodes of one neighbourhood have their full sets compared.
+
+Neither step lists the pairs of a large bucket or neighbourhood. A pass of linear cost first joins
+the bulk of it into one group. What remains is compared with everything, in tiles of bounded size,
+and a tile reports only which groups it joins. So nothing is capped, and no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +23,33 @@ from pyspark.sql import functions as F
 
 from specimenflow.llm.corpus import compute_tidily, keyed_rows, row_key
 from specimenflow.llm.hyperminhash import REGISTER_BYTES, REGISTERS, estimate_jaccard, sketch
-from specimenflow.llm.words import Ragged, find_sorted, shingle_hashes, small_batches, word_hashes
+from specimenflow.llm.words import Ragged, shingle_hashes, small_batches, word_hashes
 from specimenflow.operators.graphs import connected_components
 from specimenflow.operators.joins import attach
 from specimenflow.storage.scratch import materialize
 
+# Given a tile's nodes and a matrix of the pairs in question, says which of those are linked.
+Comparison = Callable[[pa.StructArray, np.ndarray], np.ndarray]
+
+_SCOUTS = 16
+_PAIRS_AT_ONCE = 1 << 14
+_SHINGLES_AT_ONCE = 1 << 12
+
 
 @dataclass(frozen=True)
 class DedupSettings:
     """Documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``.
 
     Banding and the estimate each overlook a pair at the very threshold with a chance of at most
-    about ``miss_chance``, and more similar pairs far less often. A task holds about twice
-    ``tile_nodes`` sketches, or the sets of ``tile_nodes`` nodes of ``node_shingles`` each.
+    about ``miss_chance``, and more similar pairs far less often. Each side of a tile holds about
+    ``tile_nodes`` nodes, a text counting once for every ``node_bytes`` that it has begun.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-5
-    tile_nodes: int = 256
-    node_shingles: int = 1024
+    tile_nodes: int = 512
+    node_bytes: int = 8192
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -68,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, settings: DedupSettings = DedupSettin
     A null or wordless text has an empty set and is linked with nothing. ``component_id`` is the
     least id that links reach, and ``kept`` marks the row with that id. Repeated rows get equal
     results. A null id comes after all others, and if several texts of a group share its least id,
-    one of them is kept. Other columns are ignored.
+    one of them is kept. Other columns are ignored, and no rows give no rows.
     """
     return _judged_rows(docs, settings).drop("key")
 
@@ -97,8 +102,13 @@ def _judged_rows(docs: DataFrame, settings: DedupSettings) -> DataFrame:
             .agg(first_key.alias("key"), F.first("registers").alias("registers"))
             .withColumn("node", F.monotonically_increasing_id())
         )
+        # However few the neighbours are, a sorted join takes the same way at every size.
+        neighbours = _neighbourhoods(nodes, settings).hint("merge").join(rows, "key")
+        groups = _verified_groups(materialize(neighbours.select("bucket", "node", "text")), settings)
         grouped = materialize(
-            _in_groups(nodes.drop("registers"), _groups(nodes, rows.drop("digest"), settings))
+            nodes.join(groups, "node", "left").selectExpr(
+                "digest", "key", "n_shingles", "coalesce(group, node) AS group"
+            )
         )
         leaders = grouped.groupBy("group").agg(first_key.alias("leader"))
         by_text = attach(grouped, leaders, ["group"]).select("digest", "n_shingles", "leader")
@@ -114,21 +124,55 @@ def _judged_rows(docs: DataFrame, settings: DedupSettings) -> DataFrame:
     return compute_tidily(docs.sparkSession, judge)
 
 
-def _groups(nodes: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
-    """``node`` and ``group`` of the nodes that have a link."""
+def _neighbourhoods(nodes: DataFrame, settings: DedupSettings) -> DataFrame:
+    """``node`` and ``key`` of all candidates, with their neighbourhood as ``bucket``."""
+
+    @F.arrow_udf("boolean")
+    def promising(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(_may_be_linked(settings, *_unpack(left), *_unpack(right)))
+
     members = materialize(_bucket_members(nodes, settings.band_registers))
-    links = _confirmed(_pivot_pairs(members, nodes, settings), nodes, texts, settings)
-    groups = materialize(connected_components(links).toDF("node", "group"))
+    sketches = nodes.select("node", F.struct("registers", "n_shingles").alias("sketch"))
+    around_pivots = _merges(
+        members.select("pivot", "node")
+        .distinct()
+        .join(sketches.toDF("pivot", "pivot_sketch"), "pivot")
+        .join(sketches, "node")
+        .where(promising("sketch", "pivot_sketch"))
+        .select("pivot", "node")
+    )
+    others = members.where("members > 2").selectExpr("bucket", "node", "node AS group", "1 AS weight")
+    unsettled = _in_tiles(_regrouped(others, around_pivots), settings).join(sketches, "node")
+    further = _merges(_compared(unsettled, "sketch", partial(_by_estimate, settings)))
 
-    pairs = _pairs_across_groups(_in_groups(members.where("members > 2"), groups), nodes, settings)
-    further = _confirmed(pairs, nodes, texts, settings)
-    if further.isEmpty():
-        return groups
-    return connected_components(groups.union(further)).toDF("node", "group")
+    alone = nodes.selectExpr("node", "key", "node AS group")
+    joined = around_pivots.select("group").union(further.select("group"))
+    candidates = _regrouped(_regrouped(alone.join(joined, "group", "left_semi"), around_pivots), further)
+    return candidates.withColumnRenamed("group", "bucket")
 
 
-def _in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _verified_groups(texts: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Each ``node`` of the neighbourhoods, with the ``group`` that confirmed links put it in.
+
+    A neighbourhood is dealt into parts, and most have only one. A few of its nodes visit every part
+    as scouts. A group is named after a scout if it has one, so the parts agree on the large group.
+    """
+    by_sets = partial(_by_full_sets, settings)
+    texts = texts.withColumn("weight", F.ceil(F.octet_length("text") / settings.node_bytes))
+    sizes = texts.groupBy("bucket").agg(
+        F.ceil(F.sum("weight") / settings.tile_nodes).alias("parts"), F.count("*").alias("count")
+    )
+    seats = (
+        attach(texts, sizes, ["bucket"])
+        .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+        .withColumn("scout", F.expr("pmod(hash(node), count)") < _SCOUTS)
+        .withColumn("tile", F.expr("explode(if(scout, sequence(0, parts - 1), array(part)))"))
+        .selectExpr("bucket", "tile", "NOT scout AS late", "0 AS side", "node AS group", "text")
+    )
+    names = _compared(seats, "text", by_sets).groupBy("group").agg(F.min("into").alias("into"))
+    named = materialize(_regrouped(texts.withColumn("group", F.col("node")), names))
+    further = _merges(_compared(_in_tiles(named, settings), "text", by_sets))
+    return _regrouped(named, further).select("node", "group")
 
 
 def _bucket_members(nodes: DataFrame, band_registers: int) -> DataFrame:
@@ -138,7 +182,8 @@ def _bucket_members(nodes: DataFrame, band_registers: int) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("registers", band * length + 1, length))
         for band in range(REGISTERS // band_registers)
     ]
-    placed = nodes.where("n_shingles > 0").select("node", F.explode(F.array(*bands)).alias("bucket"))
+    bucket = F.explode(F.array(*bands)).alias("bucket")
+    placed = nodes.where("n_shingles > 0").select("node", bucket)
     shared = (
         placed.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
@@ -147,90 +192,54 @@ def _bucket_members(nodes: DataFrame, band_registers: int) -> DataFrame:
     return attach(placed, shared, ["bucket"], "inner").where(F.col("node") != F.col("pivot"))
 
 
-def _pivot_pairs(members: DataFrame, nodes: DataFrame, settings: DedupSettings) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def promising(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(_may_be_linked(settings, *_unpack(left), *_unpack(right)))
-
-    sketches = nodes.select("node", F.struct("registers", "n_shingles").alias("sketch"))
-    return (
-        members.select(F.col("pivot").alias("anchor"), "node")
-        .distinct()
-        .join(sketches, "node")
-        .join(sketches.toDF("anchor", "anchor_sketch"), "anchor")
-        .where(promising("sketch", "anchor_sketch"))
-        .select("anchor", "node")
-    )
-
-
-def _pairs_across_groups(members: DataFrame, nodes: DataFrame, settings: DedupSettings) -> DataFrame:
-    """The promising pairs of nodes that share a bucket but not yet a group.
+def _in_tiles(members: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Seat the rows so that any two of one ``bucket`` but different groups share a ``tile``.
 
-    A bucket's nodes are dealt into parts, and a tile is a pair of parts. The largest group has
-    parts of its own, which never meet each other, so a few strangers beside it cost little.
+    A bucket's rows are dealt into parts, and a tile is a pair of parts. The largest group has parts
+    of its own, which never meet each other, so a few strangers beside it cost little.
     """
-    tile_nodes = settings.tile_nodes
     mixed = (
         members.groupBy("bucket", "group")
-        .count()
+        .agg(F.sum("weight").alias("load"))
         .groupBy("bucket")
         .agg(
-            F.max_by("group", F.struct("count", "group")).alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_nodes).alias("minor_parts"),
-            F.ceil(F.max("count") / tile_nodes).alias("major_parts"),
+            F.max_by("group", F.struct("load", "group")).alias("largest"),
+            F.ceil((F.sum("load") - F.max("load")) / settings.tile_nodes).alias("minors"),
+            F.ceil(F.max("load") / settings.tile_nodes).alias("majors"),
         )
-        .where("minor_parts > 0")
+        .where("minors > 0")
     )
-    is_major = F.col("group") == F.col("largest")
-    part = F.when(is_major, F.expr("minor_parts + pmod(xxhash64(node), major_parts)"))
-    last_met = F.col("minor_parts") + F.when(is_major, 0).otherwise(F.col("major_parts")) - 1
-    tiles = (
+    part = "if(group = largest, minors + pmod(xxhash64(node), majors), pmod(xxhash64(node), minors))"
+    return (
         attach(members, mixed, ["bucket"], "inner")
-        .join(nodes.select("node", "registers", "n_shingles"), "node")
-        .withColumn("part", part.otherwise(F.expr("pmod(xxhash64(node), minor_parts)")))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
-        .groupBy("bucket", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"))
-        .agg(F.collect_list(F.struct("registers", "n_shingles", "node", "group", "part")).alias("nodes"))
+        .withColumn("part", F.expr(part))
+        .withColumn("met", F.expr("explode(sequence(0, minors + if(group = largest, 0, majors) - 1))"))
+        .selectExpr(
+            *members.columns,
+            "least(part, met) * (minors + majors) + greatest(part, met) AS tile",
+            "group != largest AS late",
+            "int(signum(part - met)) AS side",
+        )
     )
-    return tiles.mapInArrow(partial(_compare_tiles, settings), "anchor long, node long").distinct()
 
 
-def _confirmed(
-    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: DedupSettings
-) -> DataFrame:
-    """Links that connect all that the similar ones among ``pairs`` (``anchor``, ``node``) connect.
+def _compared(seats: DataFrame, content: str, comparison: Comparison) -> DataFrame:
+    """Each ``group`` that a tile links to an earlier one of its groups, and the first as ``into``.
 
-    Nodes with the same least anchor are seated together, in blocks of bounded size. An anchor visits
-    each block where it has partners, so its text moves once per block and not once per pair.
+    Groups that are ``late`` come last. Rows on the same ``side``, unless it is 0, are not compared.
     """
-    pairs = materialize(pairs)
-    if pairs.isEmpty():
-        return pairs
-    weight = F.ceil(F.col("n_shingles") / settings.node_shingles)
-    homes = pairs.groupBy("node").agg(F.min("anchor").alias("home"))
-    homes = homes.join(nodes.select("node", weight.alias("weight")), "node")
-    sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / settings.tile_nodes).alias("parts"))
-    seated = attach(homes, sizes, ["home"]).selectExpr(
-        "node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
-    )
-    visiting = (
-        pairs.join(seated, "node")
-        .groupBy("block", "anchor")
-        .agg(F.collect_list("node").alias("partners"))
-        .withColumnRenamed("anchor", "node")
-    )
-    present = materialize(
-        seated.unionByName(visiting, allowMissingColumns=True).join(
-            nodes.select("node", "key"), "node"
-        )
-    )
-    return materialize(
-        present.join(texts, "key")
-        .drop("key")
-        .repartition("block")
-        .sortWithinPartitions("block", F.col("partners").isNotNull())
-        .mapInArrow(partial(_verify_blocks, settings), "anchor long, node long")
-    )
+    rows = F.collect_list(F.struct("late", "side", "group", content)).alias("rows")
+    tiles = seats.groupBy("bucket", "tile").agg(rows).select("rows")
+    return tiles.mapInArrow(partial(_compare_tiles, comparison), "group long, into long")
+
+
+def _merges(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).toDF("group", "into"))
+
+
+def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = rows.join(merges, "group", "left")
+    return moved.withColumn("group", F.coalesce("into", "group")).drop("into")
 
 
 def _shingle_sets(texts: pa.Array, settings: DedupSettings) -> Ragged:
@@ -247,6 +256,61 @@ def _sketch_texts(
         yield described.append_column("registers", registers)
 
 
+def _compare_tiles(
+    comparison: Comparison, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        merges = set()
+        for tile in batch["rows"]:
+            rows = tile.values
+            late, side, group = (np.asarray(rows.field(name)) for name in ("late", "side", "group"))
+            together = group[:, None] == group
+            facing = (side[:, None] != side) | (side == 0)
+            linked = comparison(rows, np.triu(facing & ~together))
+            firsts = _first_connected(together | linked | linked.T, np.lexsort((group, late)))
+            merges.update(zip(group.tolist(), group[firsts].tolist()))
+        moved = np.int64([pair for pair in merges if pair[0] != pair[1]]).reshape(-1, 2)
+        yield pa.record_batch(list(moved.T), names=["group", "into"])
+
+
+def _first_connected(linked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first in ``order`` that it can reach."""
+    firsts = np.full(len(order), -1)
+    for start in order:
+        frontier = [start] if firsts[start] < 0 else []
+        while len(frontier):
+            firsts[frontier] = start
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (firsts < 0))
+    return firsts
+
+
+def _by_estimate(settings: DedupSettings, rows: pa.StructArray, asked: np.ndarray) -> np.ndarray:
+    registers, sizes = _unpack(rows.field("sketch"))
+    pairs, linked = np.argwhere(asked), np.zeros_like(asked)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        a, b = pairs[start : start + _PAIRS_AT_ONCE].T
+        linked[a, b] = _may_be_linked(settings, registers[a], sizes[a], registers[b], sizes[b])
+    return linked
+
+
+def _by_full_sets(settings: DedupSettings, rows: pa.StructArray, asked: np.ndarray) -> np.ndarray:
+    """All intersections at once: the product of the matrix of who holds which shared shingle."""
+    sets = _shingle_sets(rows.field("text"), settings)
+    order = np.argsort(sets.values)
+    _, holders = np.unique(sets.values[order], return_counts=True)
+    shared = Ragged.of_sizes(sets.owners()[order[np.repeat(holders > 1, holders)]], holders[holders > 1])
+    shingles, common = shared.owners(), np.zeros(asked.shape, np.int64)
+    for start in range(0, len(shared), _SHINGLES_AT_ONCE):
+        end = min(start + _SHINGLES_AT_ONCE, len(shared))
+        entries = slice(shared.offsets[start], shared.offsets[end])
+        holds = np.zeros((len(sets), end - start), np.float32)
+        holds[shared.values[entries], shingles[entries] - start] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    union = sets.sizes()[:, None] + sets.sizes() - common
+    threshold = Fraction(settings.threshold).limit_denominator()
+    return asked & (common * threshold.denominator >= union * threshold.numerator)
+
+
 def _unpack(sketches: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     packed = b"".join(sketches.field("registers").to_numpy(zero_copy_only=False))
     registers = np.frombuffer(packed, np.uint16).reshape(-1, REGISTERS)
@@ -269,57 +333,3 @@ def _may_be_linked(
     seen = np.clip(estimate, 1e-9, needed)
     divergence = seen * np.log(seen / needed) + (1 - seen) * np.log((1 - seen) / (1 - needed))
     return buckets * divergence <= -np.log(settings.miss_chance)
-
-
-def _compare_tiles(
-    settings: DedupSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, high, tile in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), batch["nodes"]):
-            registers, sizes = _unpack(tile.values)
-            node, group, part = (tile.values.field(n).to_numpy() for n in ("node", "group", "part"))
-            order = node if low == high else part
-            one, other = np.nonzero((order[:, None] < order) & (group[:, None] != group))
-            kept = _may_be_linked(settings, registers[one], sizes[one], registers[other], sizes[other])
-            if kept.any():
-                yield pa.record_batch({"anchor": node[one[kept]], "node": node[other[kept]]})
-
-
-def _verify_blocks(
-    settings: DedupSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def arrivals() -> Iterator[tuple]:
-        for batch in small_batches(batches):
-            sets = _shingle_sets(batch["text"], settings)
-            columns = (batch[name].to_pylist() for name in ("block", "node", "partners"))
-            yield from zip(*columns, map(sets.__getitem__, range(len(sets))))
-
-    threshold = Fraction(str(settings.threshold))
-    for _, block in groupby(arrivals(), lambda arrival: arrival[0]):
-        if links := list(_spanning_links(block, threshold)):
-            yield pa.record_batch(list(np.int64(links).T), names=["anchor", "node"])
-
-
-def _spanning_links(block: Iterable[tuple], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Verify a block's pairs, skipping those that its earlier links already connect."""
-    seated: dict[int, np.ndarray] = {}
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
-
-    for _, node, partners, shingles in block:
-        if partners is None:
-            seated[node] = shingles
-            continue
-        for partner in partners:
-            if root(partner) == root(node):
-                continue
-            shared = np.count_nonzero(find_sorted(shingles, seated[partner])[1])
-            union = len(shingles) + len(seated[partner]) - shared
-            if shared * threshold.denominator >= union * threshold.numerator:
-                parents[root(partner)] = root(node)
-                yield node, partner
