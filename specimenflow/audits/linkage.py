@@ -1,14 +1,19 @@
 """Patients who were registered twice. A pull for one number misses the stock under the other.
 
-Pairs are proposed only by a concrete clue, never by comparing everyone with everyone. Each pair
-then earns or loses points for every piece of evidence, in the manner of Fellegi and Sunter.
+Every patient holds *clues*: their number, the days they came, and so on. Two patients earn points
+for each clue they share, in the manner of Fellegi and Sunter, and a clue is worth less the more
+patients hold it. No clue is discarded and no evidence is capped.
+
+Pairs are proposed by prefix filtering. A patient's commonest clues, as many as together cannot earn
+a report, propose nobody. A pair that can be reported must share one of the others, so none is lost,
+and a clue that thousands share makes no pairs. It still counts for the pairs that are proposed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimenflow.concurrency import map_concurrently
@@ -16,6 +21,7 @@ from specimenflow.exports.visit_attributes import latest_answers
 from specimenflow.functions.text import normal_form
 from specimenflow.operators.graphs import connected_components
 from specimenflow.operators.joins import attach
+from specimenflow.operators.ordering import sum_before
 from specimenflow.operators.similarity import within_one_edit
 from specimenflow.operators.tables import union_all
 from specimenflow.plans import filters, joins
@@ -23,54 +29,66 @@ from specimenflow.reports.visits import first_draws
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.scratch import materialize
 
+CLUES = ("same_number", "similar_number", "shared_lineage", "twin_visit", "shared_day", "day_run")
+
 _PAIR = ["patient_id", "other_id"]
+# Decimals add up to the same in any order.
+_POINTS = "decimal(18,8)"
 
 
 @dataclass(frozen=True)
 class LinkagePoints:
-    """What each piece of evidence is worth, and the scores at which a pair is reported."""
-
-    same_number: int = 9  # equal but for case, spaces and hyphens
-    similar_number: int = 3  # one typing error apart
-    shared_lineage: int = 2  # an aliquot under one patient whose top is under the other
-    twin_visit: int = 3  # the same time, centre, kit lot and weight
-    shared_day: int = 1
-    agreement: int = 1  # on study, usual centre or weight; disagreement costs as much
-    repeats_counted: int = 3  # of each kind of evidence
-    plausible_partners: int = 10  # sharing lineages with more marks a catch-all account
+    """What a clue is worth if just two patients hold it, and the scores that report a pair.
+
+    With ``n`` holders it is worth ``2 / n`` of that.
+    """
+
+    same_number: float = 12  # equal but for case, spaces and hyphens
+    similar_number: float = 2.5  # one typing error apart
+    shared_lineage: float = 2  # an aliquot under one patient whose top is under the other
+    twin_visit: float = 4  # the same time, centre, kit lot and weight
+    shared_day: float = 2.5  # less for a patient who came on a large share of all days
+    day_run: float = 1  # the same two successive days
+    agreement: float = 1  # on study, usual centre or weight; disagreement costs as much
     close_weight_kg: int = 3
     distant_weight_kg: int = 25
-    worth_checking: int = 6
-    same_person: int = 8
+    worth_checking: float = 6
+    same_person: float = 8
+
+    def __post_init__(self) -> None:
+        if self.needed_from_clues <= 0:
+            raise ValueError("agreement alone must not be enough to report a pair")
+
+    @property
+    def needed_from_clues(self) -> float:
+        return self.worth_checking - 3 * self.agreement
 
 
 def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints()) -> DataFrame:
-    """One row per likely pair of registrations, with its evidence, ``score`` and ``verdict``.
+    """One row per likely pair of registrations: the points by clue, ``score`` and ``verdict``.
 
     The verdict is ``same_person`` or ``possible``. Registrations joined by a chain of the former
     share a ``person_id``, which is the least of their ids.
     """
     inventory.load(["patients", "collection_events", "specimens", "event_attrs"])
-    patients = joins.patient_rows(inventory)
+    patients = joins.patient_rows(inventory).withColumn("form", normal_form("pnumber"))
     owners = joins.owned_visits(inventory)
-    visits = (
+    visits = materialize(
         owners.join(first_draws(inventory["specimens"]), "collection_event_id", "left")
         .join(latest_answers(inventory["event_attrs"]), "collection_event_id", "left")
         .select("patient_id", "drawn_at", "center_id", "kit_lot", "weight_kg")
     )
-    visits, numbers, lineages = map_concurrently(
-        inventory.spark,
-        materialize,
-        [visits, _similar_numbers(patients), _shared_lineages(inventory, owners)],
-    )
-    clues = ["number_distance", "shared_lineages", "twin_visits"]
-    pairs = (
-        union_all([numbers, lineages, _twin_visits(visits)])
-        .groupBy(_PAIR)
-        .agg(*(F.max(clue).alias(clue) for clue in clues))
+    found = [
+        _equal_values(patients, visits),
+        _similar_numbers(patients),
+        _shared_lineages(inventory, owners),
+    ]
+    full_worth = F.create_map(*(F.lit(x) for kind in CLUES for x in (kind, getattr(points, kind))))
+    clues = union_all(map_concurrently(inventory.spark, materialize, found)).withColumn(
+        "worth", (full_worth[F.col("kind")] * F.expr("strength * 2 / holders")).cast(_POINTS)
     )
-    profiles = _profiles(patients, visits, lineages)
-    scored = _with_evidence(pairs, profiles, visits).withColumn("score", _score(points))
+    pairs = _shared_points(_proposed_pairs(clues, points.needed_from_clues), clues)
+    scored = _scored(pairs, _profiles(patients, visits), points)
     likely = materialize(scored.where(F.col("score") >= points.worth_checking))
 
     certain = F.col("score") >= points.same_person
@@ -82,31 +100,51 @@ def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints(
     )
 
 
-def _paired_with_first(rows: DataFrame, alike: list[str]) -> DataFrame:
-    """Pair every patient with the first who shares the clue, so a group yields no more pairs."""
-    firsts = rows.groupBy(alike).agg(F.min("patient_id").alias("patient_id"))
-    others = rows.withColumnRenamed("patient_id", "other_id")
-    return attach(others, firsts, alike, "inner").where("patient_id < other_id").select(_PAIR)
+def _clues(rows: DataFrame, kind: str, alike: list[str], strength: str = "1") -> DataFrame:
+    """Rows that are equal in ``alike`` hold the same ``clue``."""
+    return rows.dropna(subset=alike).select(
+        "patient_id",
+        F.lit(kind).alias("kind"),
+        F.xxhash64(F.lit(kind), *alike).alias("clue"),
+        F.expr(strength).cast("double").alias("strength"),
+        *(["holders"] if "holders" in rows.columns else []),
+    )
 
 
-def _similar_numbers(patients: DataFrame) -> DataFrame:
-    forms = patients.select("patient_id", normal_form("pnumber").alias("form")).where("form != ''")
-    equal = _paired_with_first(forms, ["form"]).withColumn("number_distance", F.lit(0))
-    firsts = forms.groupBy("form").agg(F.min("patient_id").alias("patient_id"))
-    others = firsts.toDF("other_form", "other_id")
-    one_edit = (
-        within_one_edit(firsts.select("form"), others.select("other_form"))
-        .where("distance = 1")
-        .join(firsts, "form")
-        .join(others, "other_form")
-        .where("patient_id < other_id")
+def _equal_values(patients: DataFrame, visits: DataFrame) -> DataFrame:
+    days = visits.select("patient_id", F.to_date("drawn_at").alias("day")).dropna().distinct()
+    all_days = max(days.select("day").distinct().count(), 1)
+    # The calendar bounds a patient's days.
+    own = Window.partitionBy("patient_id")
+    days = days.withColumns(
+        {"day_before": F.lag("day").over(own.orderBy("day")), "days": F.count("*").over(own)}
     )
-    return equal.unionByName(one_edit.selectExpr(*_PAIR, "distance AS number_distance"))
+    held = union_all(
+        [
+            _clues(patients.where("form != ''"), "same_number", ["form"]),
+            _clues(visits, "twin_visit", ["drawn_at", "center_id", "kit_lot", "weight_kg"]),
+            _clues(days, "shared_day", ["day"], strength=f"1 - (days - 1) / {all_days}"),
+            _clues(days, "day_run", ["day_before", "day"]),
+        ]
+    ).distinct()
+    shared = held.groupBy("clue").agg(F.count("*").alias("holders")).where("holders > 1")
+    return attach(held, shared, ["clue"], "inner")
+
+
+def _similar_numbers(patients: DataFrame) -> DataFrame:
+    """A clue per pair of numbers. Where numbers run consecutively, each is close to many."""
+    forms = patients.where("form != ''").groupBy("form").agg(F.count("*").alias("users"))
+    others = forms.toDF("other_form", "users")
+    close = within_one_edit(forms.select("form"), others.select("other_form")).where("distance = 1")
+    pairs = _with_holders(close.join(others, "other_form").select("form", "other_form", "users"))
+    held = attach(patients.selectExpr("patient_id", "form AS one"), pairs, ["one"], "inner")
+    return _clues(held, "similar_number", ["low", "high"])
 
 
 def _shared_lineages(inventory: Inventory, owners: DataFrame) -> DataFrame:
+    """A clue per pair of patients. A catch-all account shares lineages with very many."""
     owners = owners.select("collection_event_id", "patient_id")
-    return (
+    both_ways = (
         joins.specimen_rows(inventory["specimens"])
         .transform(joins.join_top_specimen, inventory)
         .transform(filters.keep_with_top)
@@ -114,24 +152,60 @@ def _shared_lineages(inventory: Inventory, owners: DataFrame) -> DataFrame:
         .join(owners.toDF("collection_event_id", "own"), "collection_event_id")
         .join(owners.toDF("top_event_id", "top"), "top_event_id")
         .where("own != top")
-        .groupBy(F.expr("least(own, top) AS patient_id"), F.expr("greatest(own, top) AS other_id"))
-        .agg(F.count_distinct("top_specimen_id").alias("shared_lineages"))
+        .selectExpr("top_specimen_id", "stack(2, own, top, top, own) AS (one, other)")
+        .groupBy("one", "other", F.lit(1).alias("users"))
+        .agg(F.count_distinct("top_specimen_id").alias("lineages"))
     )
+    pairs = _with_holders(both_ways).withColumnRenamed("one", "patient_id")
+    return _clues(pairs, "shared_lineage", ["low", "high"], strength="lineages")
 
 
-def _twin_visits(visits: DataFrame) -> DataFrame:
-    alike = ["drawn_at", "center_id", "kit_lot", "weight_kg"]
-    twins = _paired_with_first(visits.dropna(subset=alike), alike)
-    return twins.groupBy(_PAIR).agg(F.count("*").alias("twin_visits"))
+def _with_holders(pairs: DataFrame) -> DataFrame:
+    """Count as a pair's holders its better-connected side and all the patients that is paired with.
 
+    The first columns are the two sides, listed both ways, and how many patients the second is.
+    """
+    pairs = materialize(pairs.toDF("one", "other", "users", *pairs.columns[3:]))
+    partners = pairs.groupBy("one").agg(F.sum("users"))
+    for side in ("one", "other"):
+        pairs = attach(pairs, partners.toDF(side, f"{side}_partners"), [side], "inner")
+    return pairs.selectExpr(
+        "*",
+        "least(one, other) AS low",
+        "greatest(one, other) AS high",
+        "1 + greatest(one_partners, other_partners) AS holders",
+    )
 
-def _profiles(patients: DataFrame, visits: DataFrame, lineages: DataFrame) -> DataFrame:
-    """Each patient's id beside a struct of what is usual for them."""
-    partners = (
-        lineages.select(F.explode(F.array(*_PAIR)).alias("patient_id"))
-        .groupBy("patient_id")
-        .agg(F.count("*").alias("partners"))
+
+def _proposed_pairs(clues: DataFrame, needed: float) -> DataFrame:
+    """Every pair whose shared clues can be worth ``needed``, and few others."""
+    commonest_first = [F.desc("holders"), "clue"]
+    ranked = sum_before(clues, "commoner", F.col("worth"), ["patient_id"], commonest_first)
+    telling = ranked.where(F.expr("commoner + worth") >= needed).select("clue", "patient_id")
+    paired = telling.join(telling.toDF("clue", "other_id"), "clue")
+    return paired.where("patient_id < other_id").select(_PAIR).distinct()
+
+
+def _shared_points(pairs: DataFrame, clues: DataFrame) -> DataFrame:
+    """What all shared clues of each kind are worth, looked up from the patient with fewer."""
+    counts = clues.groupBy("patient_id").count()
+    for key in _PAIR:
+        pairs = attach(pairs, counts.toDF(key, f"{key}_clues"), [key], "inner")
+    first_has_fewer = "patient_id_clues <= other_id_clues"
+    return (
+        pairs.withColumn("few", F.expr(f"IF({first_has_fewer}, patient_id, other_id)"))
+        .withColumn("many", F.expr(f"IF({first_has_fewer}, other_id, patient_id)"))
+        .join(clues.selectExpr("patient_id AS few", "clue", "kind", "worth"), "few")
+        .join(clues.selectExpr("patient_id AS many", "clue", "worth AS theirs"), ["many", "clue"])
+        .groupBy(_PAIR)
+        .pivot("kind", list(CLUES))
+        .agg(F.sum(F.least("worth", "theirs")).cast("double"))
+        .fillna(0.0, list(CLUES))
     )
+
+
+def _profiles(patients: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each patient's id beside a struct of what is usual for them."""
     habits = (
         visits.groupBy("patient_id", "center_id")
         .agg(
@@ -143,67 +217,33 @@ def _profiles(patients: DataFrame, visits: DataFrame, lineages: DataFrame) -> Da
         .agg(
             F.max(F.struct("visits", "center_id"))["center_id"].alias("center_id"),
             F.try_divide(F.sum("kilos"), F.sum("weighings")).alias("weight_kg"),
-            F.sum("visits").alias("visits"),
-        )
-    )
-    described = patients.join(habits, "patient_id", "left").join(partners, "patient_id", "left")
-    return described.fillna(0, ["visits", "partners"]).select("patient_id", F.struct("*"))
-
-
-def _with_evidence(pairs: DataFrame, profiles: DataFrame, visits: DataFrame) -> DataFrame:
-    for key, side in zip(_PAIR, "ab"):
-        pairs = attach(pairs, profiles.toDF(key, side), [key], "inner")
-    compared = materialize(pairs)
-
-    days = visits.select("patient_id", F.to_date("drawn_at").alias("day")).dropna().distinct()
-    # Start from the patient with fewer visits: a catch-all patient is in very many pairs.
-    a_is_smaller = F.col("a.visits") <= F.col("b.visits")
-    smaller = F.when(a_is_smaller, F.col("patient_id")).otherwise(F.col("other_id"))
-    larger = F.when(a_is_smaller, F.col("other_id")).otherwise(F.col("patient_id"))
-    shared_days = (
-        compared.select(*_PAIR, smaller.alias("smaller"), larger.alias("larger"))
-        .join(days.toDF("smaller", "day"), "smaller")
-        .join(days.toDF("larger", "day"), ["larger", "day"])
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("shared_days"))
-    )
-    return (
-        compared.join(shared_days, _PAIR, "left")
-        .fillna(0, ["shared_lineages", "twin_visits", "shared_days"])
-        .selectExpr(
-            "patient_id",
-            "a.pnumber",
-            "other_id",
-            "b.pnumber AS other_pnumber",
-            "number_distance",
-            "shared_lineages",
-            "twin_visits",
-            "shared_days",
-            "greatest(a.partners, b.partners) AS lineage_partners",
-            "a.study_id = b.study_id AS same_study",
-            "a.center_id = b.center_id AS same_centre",
-            "double(abs(a.weight_kg - b.weight_kg)) AS weight_gap_kg",
         )
     )
+    return patients.join(habits, "patient_id", "left").select("patient_id", F.struct("*"))
 
 
-def _score(points: LinkagePoints) -> Column:
-    def per_finding(column: str, worth: int) -> Column:
-        """A catch-all account shares lineages and days with everyone, which then says nothing."""
-        telling = F.col("lineage_partners") <= points.plausible_partners
-        return F.when(telling, F.least(column, F.lit(points.repeats_counted)) * worth).otherwise(0)
-
+def _scored(pairs: DataFrame, profiles: DataFrame, points: LinkagePoints) -> DataFrame:
     def agreement(agrees: Column, disagrees: Column) -> Column:
         return F.when(agrees, points.agreement).when(disagrees, -points.agreement).otherwise(0)
 
-    distance, gap = F.col("number_distance"), F.col("weight_gap_kg")
-    number = F.when(distance == 0, points.same_number).when(distance == 1, points.similar_number)
-    return (
-        number.otherwise(0)
-        + per_finding("shared_lineages", points.shared_lineage)
-        + per_finding("twin_visits", points.twin_visit)
-        + per_finding("shared_days", points.shared_day)
+    for key, side in zip(_PAIR, "ab"):
+        pairs = attach(pairs, profiles.toDF(key, side), [key], "inner")
+    # Equal numbers have the same neighbours, which says nothing more.
+    pairs = pairs.withColumn("similar_number", F.expr("IF(a.form = b.form, 0D, similar_number)"))
+    gap = F.col("weight_gap_kg")
+    score = (
+        sum(map(F.col, CLUES))
         + agreement(F.col("same_study"), ~F.col("same_study"))
         + agreement(F.col("same_centre"), ~F.col("same_centre"))
         + agreement(gap <= points.close_weight_kg, gap > points.distant_weight_kg)
-    ).cast("int")
+    )
+    return pairs.selectExpr(
+        "patient_id",
+        "a.pnumber",
+        "other_id",
+        "b.pnumber AS other_pnumber",
+        *CLUES,
+        "a.study_id = b.study_id AS same_study",
+        "a.center_id = b.center_id AS same_centre",
+        "double(abs(a.weight_kg - b.weight_kg)) AS weight_gap_kg",
+    ).withColumn("score", score)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+from specimenflow.audits import linkage
 from specimenflow.audits.queries import patient_record_linkage
 from specimenflow.audits.sql import LOOKALIKE_IDENTIFIERS
 from tests import inventories
@@ -24,9 +25,9 @@ REGISTRATIONS = {
 }
 
 
-def planted():
+def planted(registrations=REGISTRATIONS):
     tables = {"patients": [], "collection_events": [], "specimens": [], "event_attrs": []}
-    for patient, (number, study, centre, weight, lot, days) in REGISTRATIONS.items():
+    for patient, (number, study, centre, weight, lot, days) in registrations.items():
         tables["patients"].append((patient, number, study))
         for day in days:
             visit, drawn = 1000 * patient + day, datetime(2020, 1, 1) + timedelta(days=day)
@@ -51,6 +52,32 @@ def test_strong_evidence_links_but_a_weak_clue_or_a_catch_all_does_not(spark, tm
     }
 
 
+def test_a_pair_is_found_among_namesakes_and_a_crowd_is_never_paired(spark, tmp_path, monkeypatch):
+    # Two patients with smaller ids share one twin visit each with patients 5 and 6.
+    others = {-1: ("RR1", 2, 2, "64", "L1", [10]), -2: ("TTT22", 3, 2, "64", "L1", [20])}
+    consecutive = {100 + n: (f"CN{4000 + n}", 1, 1, "70", None, [100 + n]) for n in range(200)}
+    crowd = {1000 + n: (f"{n}W{n}", 1, 1, "80", "L9", [900, 901]) for n in range(3000)}
+    tables = planted(REGISTRATIONS | others | consecutive | crowd)
+    # Aliquots of twelve other patients, misfiled under patient 5.
+    tables["specimens"] += [
+        (n, f"M{n}", 1000 * n + 700, 2, 5010, 2, 1, None) for n in range(20, 32)
+    ]
+
+    proposed, shared_points = [], linkage._shared_points
+    monkeypatch.setattr(
+        linkage,
+        "_shared_points",
+        lambda pairs, clues: proposed.extend(bag(pairs)) or shared_points(pairs, clues),
+    )
+    pairs = records(patient_record_linkage(spark, inventories.write(tmp_path, tables)))
+    assert {(pair.patient_id, pair.other_id, pair.verdict) for pair in pairs} == {
+        (1, 2, "same_person"),
+        (1, 3, "possible"),
+        (5, 6, "same_person"),
+    }
+    assert len(proposed) < len(crowd) and not any(other in crowd for _, other in proposed)
+
+
 def test_second_registrations_in_the_sample_are_found_with_few_others(spark, sample_folder):
     lookalikes = records(run_sql(sample_folder, LOOKALIKE_IDENTIFIERS))
     known = {(row.first_id, row.id) for row in lookalikes if row.kind == "patient"}
