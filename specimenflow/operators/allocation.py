@@ -1,86 +1,96 @@
-"""Handing out limited lots to claims that are served one after the other."""
+"""Handing out limited lots to claims that are served one after the other.
 
-from __future__ import annotations
+Order matters only at the moments when a lot runs out. Between those, every claim takes all it wants
+from its first lot that has anything left, so claims on the same run of lots can act as one *pool*.
+The pools are served, those whose turns span the moment when one of their lots ran out are split,
+and so on until only single claims lie at such a moment. Then every claim can tell what it took.
+
+A pass splits at most one pool per run and lot, so a queue's pools depend on its lots and not on the
+number of its claims. The claims themselves are only aggregated and joined; no task gets a queue.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach
 from specimenflow.operators.ordering import sum_before
 from specimenflow.storage.scratch import materialize
 
-LONG_QUEUE = 1_000_000
+_PIECES_PER_SPLIT = 64
+_POOL = ("queue", "lots", "pool")
 
-_PIECES_PER_SPLIT = 32
-_GRANT = ("queue", "turn", "first_unit", "taken", "taken_before")
-_RUN = ("first_lot", "last_lot")
-_POOL = (*_RUN, "pool")
 
-
-def serve_in_turn(claims: DataFrame, long_queue: int = LONG_QUEUE) -> DataFrame:
+def serve_in_turn(claims: DataFrame) -> DataFrame:
     """Serve each queue's claims by ascending ``turn``; a claim takes from its lots in order.
 
     ``claims`` has ``queue``, ``turn``, ``wanted`` and ``lots``. A lot is a struct for ``size``
     consecutive units from ``start``, and belongs to one queue. A claim names a short run of its
     queue's lots, skipping none. The result has a row for each claim and lot that it takes from:
     ``queue``, ``turn``, ``first_unit``, ``taken``, and how much the claim had ``taken_before``.
-
-    Queues are independent, and a task walks through each of its own. A queue of more than
-    ``long_queue`` claims is never given to one task: its claims are served in pools.
-    """
-    claims = materialize(claims.selectExpr("queue", "turn", "wanted", "sort_array(lots) AS lots"))
-    long = materialize(claims.groupBy("queue").count().where(F.col("count") > long_queue))
-    if long.isEmpty():
-        return _walk(claims).select(*_GRANT)
-    walked = _walk(attach(claims, long, ["queue"], "left_anti"))
-    pooled = _serve_in_pools(attach(claims, long, ["queue"], "left_semi"))
-    return walked.select(*_GRANT).union(pooled.select(*_GRANT))
-
-
-def _serve_in_pools(claims: DataFrame) -> DataFrame:
-    """The same result as ``_walk``, from walking through sums of claims only.
-
-    Order matters only at the moments when a lot runs out. Between those, every claim takes all it
-    wants from its first lot that has anything left, so claims on the same run of lots can act as
-    one. They start as one pool. The pools are served, those whose turns span the moment at which
-    one of their lots ran out are split, and so on until only single claims lie at such a moment.
-
-    A pass splits at most one pool per run and lot, so the number of pools depends on the lots and
-    the passes, not on the claims. The claims themselves are only aggregated and joined.
     """
-    ends = {"first_lot": F.array_min("lots.start"), "last_lot": F.array_max("lots.start")}
-    claims = claims.withColumns({**ends, "pool": F.lit(None).cast("bigint")})
-    runs = materialize(claims.select(*_RUN, "queue", "lots").distinct())
-    members = claims.select(*_POOL, "turn", "wanted")
+    lots = "sort_array(arrays_zip(lots.start, lots.size)) AS lots"
+    numbers = (F.col(name).cast("bigint") for name in ("turn", "wanted"))
+    claims = materialize(claims.select("queue", *numbers, F.expr(lots)))
+    members = claims.withColumn("pool", F.lit(None).cast("bigint"))
     while True:
-        members = materialize(members)
-        sums = members.groupBy(*_POOL).agg(
-            F.min("turn").alias("turn"),
-            F.max("turn").alias("last_turn"),
-            F.sum("wanted").alias("wanted"),
+        pools = materialize(
+            members.groupBy(*_POOL).agg(
+                F.min("turn").alias("turn"),
+                F.max("turn").alias("last_turn"),
+                F.sum("wanted").alias("wanted"),
+            )
         )
-        pools = materialize(sums.join(runs, list(_RUN)))
-        grants = materialize(_walk(pools))
-        undecided = materialize(_spanning_an_end(pools, grants))
+        ends = materialize(_lot_ends(pools))
+        undecided = materialize(_spanning_an_end(pools, ends))
         if undecided.isEmpty():
             break
         piece = "IF(width IS NULL, pool, greatest(first_turn, turn - pmod(turn, width))) AS pool"
-        members = attach(members, undecided, _POOL).selectExpr(*_RUN, piece, "turn", "wanted")
+        members = materialize(attach(members, undecided, _POOL).selectExpr(*claims.columns, piece))
+
+    queued = sum_before(_takes(claims, pools, ends), "ahead", F.col("taken"), ["start"], ["turn"])
+    first_unit = F.expr("start + ahead AS first_unit")
+    return queued.select("queue", "turn", first_unit, "taken", "taken_before")
+
 
-    shares = pools.select(*_POOL, "queue", "turn").join(grants, ["queue", "turn"]).drop("turn")
-    takes = attach(members, shares, _POOL, "inner").selectExpr(
-        "queue", "turn", "start", "least(taken, wanted) AS taken", "taken_before"
+def _lot_ends(pools: DataFrame) -> DataFrame:
+    """Each lot that runs out: its ``start``, the turn it ``ran_out``, and that turn's ``rest``."""
+    nothing = F.lit(None).cast("bigint")
+
+    def state(left: Column, ran_out: Column = nothing, rest: Column = nothing) -> Column:
+        return F.struct(left.alias("left"), ran_out.alias("ran_out"), rest.alias("rest"))
+
+    def serve(states: Column, pool: Column) -> Column:
+        first = F.array_position(F.col("starts"), pool["start"]).cast("int")
+        own = F.slice(states, first, pool["count"])
+
+        def after(lot: Column, place: Column) -> Column:
+            reaching = F.greatest(pool["wanted"] - _total(F.slice(own["left"], 1, place)), F.lit(0))
+            ends = F.when(reaching >= lot["left"], state(F.lit(0), pool["turn"], lot["left"]))
+            drawn_on = ends.otherwise(state(lot["left"] - reaching))
+            return F.when(lot["left"] == 0, lot).otherwise(drawn_on)
+
+        later = F.slice(states, first + pool["count"], F.size(states))
+        return F.concat(F.slice(states, 1, first - 1), F.transform(own, after), later)
+
+    pool = F.expr("struct(turn, wanted, lots[0].start AS start, size(lots) AS count)")
+    full = F.transform("lots.size", lambda size: state(size.cast("bigint")))
+    return (
+        pools.groupBy("queue")
+        .agg(
+            F.sort_array(F.collect_list(pool)).alias("pools"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("lots")))).alias("lots"),
+        )
+        .withColumn("starts", F.col("lots.start"))
+        .select(F.inline(F.arrays_zip("starts", F.aggregate("pools", full, serve).alias("state"))))
+        .where("state.left = 0")
+        .selectExpr("starts AS start", "state.ran_out", "state.rest")
     )
-    queued = sum_before(takes, "ahead", F.col("taken"), ["start"], ["turn"])
-    return queued.withColumn("first_unit", F.col("start") + F.col("ahead"))
 
 
-def _spanning_an_end(pools: DataFrame, grants: DataFrame) -> DataFrame:
+def _spanning_an_end(pools: DataFrame, ends: DataFrame) -> DataFrame:
     """The pools during whose turns one of their lots ran out, and the ``width`` to split to."""
-    ends = grants.where("first_unit + taken = start + size").selectExpr("start", "turn AS ran_out")
     lots = pools.where("turn < last_turn").withColumn("start", F.explode("lots.start"))
     width = f"last_turn DIV {_PIECES_PER_SPLIT} - turn DIV {_PIECES_PER_SPLIT}"
     return (
@@ -91,38 +101,29 @@ def _spanning_an_end(pools: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def _walk(claims: DataFrame) -> DataFrame:
-    """Serve the claims one by one, remembering only what is used of the current queue's lots."""
-
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_queue = current_turn = None
-        used: dict[int, int] = {}
-        received = 0
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            grants = []
-            for row, (queue, turn, wanted, start, size) in enumerate(zip(*columns)):
-                if queue != current_queue:
-                    current_queue, current_turn, used = queue, None, {}
-                if turn != current_turn:
-                    current_turn, received = turn, 0
-                gone = used.get(start, 0)
-                if received < wanted and gone < size:
-                    taken = min(wanted - received, size - gone)
-                    grants.append((row, start + gone, taken, received))
-                    used[start] = gone + taken
-                    received += taken
-            if grants:
-                rows, *results = (pa.array(values, pa.int64()) for values in zip(*grants))
-                yield pa.record_batch([*batch.take(rows).columns, *results], list(types))
-
-    offers = (
-        claims.repartition("queue")
-        .withColumn("lot", F.explode("lots"))
-        .select("queue", "turn", "wanted", "lot.start", "lot.size")
-        .sortWithinPartitions("queue", "turn", "start")
+def _takes(claims: DataFrame, pools: DataFrame, ends: DataFrame) -> DataFrame:
+    """A claim has the rest of the lots that end on its turn, then draws on the first that lasts."""
+    runs = (
+        pools.select("lots")
+        .distinct()
+        .withColumn("start", F.explode("lots.start"))
+        .join(ends, "start", "left")
+        .groupBy("lots")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "ran_out", "rest"))).alias("ends"))
+    )
+    offered = F.filter("ends", lambda lot: ~(lot["ran_out"] < F.col("turn")).eqNullSafe(True))
+    earlier = F.slice("offered", 1, F.col("place"))
+    return (
+        attach(claims, runs, ["lots"], "inner")
+        .withColumn("offered", offered)
+        .select("*", F.posexplode("offered").alias("place", "lot"))
+        .where(F.forall(earlier, lambda lot: lot["ran_out"].eqNullSafe(F.col("turn"))))
+        .withColumn("taken_before", _total(earlier["rest"]))
+        .withColumn("taken", F.expr("IF(lot.ran_out <=> turn, lot.rest, wanted - taken_before)"))
+        .where("taken > 0")
+        .select("queue", "turn", "lot.start", "taken", "taken_before")
     )
-    types = dict(offers.dtypes, first_unit="bigint", taken="bigint", taken_before="bigint")
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return offers.mapInArrow(serve, schema).drop("wanted")
+
+
+def _total(amounts: Column) -> Column:
+    return F.aggregate(amounts, F.lit(0).cast("bigint"), lambda total, amount: total + amount)

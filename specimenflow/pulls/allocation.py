@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.allocation import LONG_QUEUE, serve_in_turn
+from specimenflow.operators.allocation import serve_in_turn
 from specimenflow.operators.joins import attach, expand_range
 from specimenflow.operators.ordering import sum_before
 from specimenflow.operators.tables import union_all
@@ -17,7 +17,7 @@ from specimenflow.pulls.matching import RequestPull, match_days
 from specimenflow.rules import PLASMA, PullMode, RequestRules
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination, Release
-from specimenflow.storage.scratch import discarding_intermediates
+from specimenflow.storage.scratch import discarding_intermediates, materialize
 
 RESERVATIONS = "reservations"
 SUMMARY = "allocation_summary"
@@ -25,15 +25,14 @@ SUMMARY = "allocation_summary"
 _POOL = ("pnumber", "request_date")
 
 
-def first_come_allocation(pull: RequestPull, long_queue: int = LONG_QUEUE) -> DataFrame:
+def first_come_allocation(pull: RequestPull) -> DataFrame:
     """Serve requests by ascending id; each takes its first free matches, up to its count.
 
     One row per allocated specimen: ``inventory_id``, ``request_id`` and ``pick_no``.
     """
     requests = pull.accepted.where("cap > 0")
     claims = _claims(pull, requests.withColumnsRenamed({"cap": "wanted", "request_id": "turn"}))
-    grants = serve_in_turn(claims, long_queue)
-    return _reservations(pull, grants.withColumnRenamed("turn", "request_id"))
+    return _reservations(pull, serve_in_turn(claims).withColumnRenamed("turn", "request_id"))
 
 
 def best_allocation(pull: RequestPull) -> DataFrame:
@@ -127,7 +126,7 @@ def _claims(pull: RequestPull, claimants: DataFrame) -> DataFrame:
 
 
 def _reservations(pull: RequestPull, grants: DataFrame) -> DataFrame:
-    ranges = grants.select("request_id", "first_unit", "taken", "taken_before")
+    ranges = materialize(grants.select("request_id", "first_unit", "taken", "taken_before"))
     return (
         expand_range(ranges, "slot", F.col("first_unit"), F.expr("first_unit + taken - 1"))
         .join(pull.stock.select("slot", "inventory_id"), "slot")

@@ -1,15 +1,14 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from specimenflow.operators.allocation import serve_in_turn
+from specimenflow.operators import allocation as turns
 from specimenflow.pulls import allocation, sql
-from specimenflow.pulls.matching import RequestPull
 from specimenflow.pulls.queries import plasma_exclusive_allocation
-from specimenflow.rules import PLASMA
 from tests import by_hand
-from tests.compare import bag, records, run_sql, table_of
+from tests.compare import bag, plan_of, records, run_sql, table_of
 
 
 @pytest.fixture(scope="module")
@@ -37,21 +36,32 @@ def test_first_come_equals_serving_one_request_at_a_time(spark, messy_folder, se
     assert bag(plasma_exclusive_allocation(spark, messy_folder)) == served_in_turn
 
 
-def test_a_long_queue_served_in_pools_gives_the_same(messy, served_in_turn):
-    pull = RequestPull.of(messy, [PLASMA])
-    assert bag(allocation.first_come_allocation(pull, long_queue=7)) == served_in_turn
+def test_a_queue_with_half_the_claims_is_served_from_sums(spark, many_partitions, monkeypatch):
+    draw = random.Random(1)
+    claims, used, expected = [], Counter(), Counter()
+    sizes = defaultdict(lambda: draw.randint(1, 3000))
+    for turn in sorted(draw.sample(range(-40_000, 40_000), 20_000)):
+        queue, day = draw.choice([0, draw.randint(1, 300)]), draw.randrange(8)
+        starts = [100_000 * queue + 5000 * each for each in range(8)[day : day + 3]]
+        lots = [{"start": n, "size": sizes[n] % 9 + 1 if queue else sizes[n]} for n in starts]
+        wanted = 2000 if draw.random() < 0.001 else draw.randint(1, 3)
+        claims.append((queue, turn, wanted, lots))
+        received = 0
+        for start, size in map(dict.values, lots):
+            if taken := min(wanted - received, size - used[start]):
+                expected[queue, turn, start + used[start], taken, received] += 1
+                used[start], received = used[start] + taken, received + taken
 
+    folded, lot_ends = [], turns._lot_ends
 
-def test_pools_are_split_until_they_agree_with_the_walk(spark, many_partitions):
-    draw = random.Random(1)
-    lots = [{"start": 1000 * day, "size": draw.randint(1, 900)} for day in range(8)]
-    claims = []
-    for turn in draw.sample(range(-4000, 4000), 2500):
-        day = draw.randrange(8)
-        wanted = 700 if draw.random() < 0.001 else draw.randint(1, 3)
-        claims.append(("hot", turn, wanted, lots[day : day + 3]))
-    table = table_of(spark, claims, "queue turn wanted lots")
-    assert bag(serve_in_turn(table, long_queue=100)) == bag(serve_in_turn(table))
+    def counting(pools):
+        folded.append(pools.where("queue = 0").count())
+        assert not re.search("Python|Arrow", plan_of(lot_ends(pools)))
+        return lot_ends(pools)
+
+    monkeypatch.setattr(turns, "_lot_ends", counting)
+    assert bag(turns.serve_in_turn(table_of(spark, claims, "queue turn wanted lots"))) == expected
+    assert 1 < len(folded) < 12 and max(folded) < 10_000 / 4
 
 
 def test_the_best_allocation_is_lawful_and_as_large_as_any(messy, destination, matches):
