@@ -50,17 +50,22 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
 
     ``seeds`` has a ``node`` column; they are at distance 0. ``pointers`` has ``node``, ``kind``
     and ``target``, with at most one row per node and kind. Distances spread outwards until none
-    improves. Each pass also adds shortcuts twice as long as the last along every kind of pointer,
-    so a long chain takes a logarithmic number of passes. Nodes that nothing points at cannot pass
-    a distance on, and are only looked at once, at the end.
+    improves. Each pass also adds shortcuts twice as long as the last, along two *lanes*: one takes
+    each node's first kind of pointer and the other its last. A node with one usable pointer leads
+    on in both, so a long chain takes a logarithmic number of passes however its kinds alternate.
+    Nodes that nothing points at cannot pass a distance on, and are only looked at once, at the end.
     """
     pointers = pointers.where("node != target").withColumn("steps", F.lit(1).cast("bigint"))
     seeds = seeds.selectExpr("node", "0L AS distance")
-    routes = longest = materialize(keep_matching(pointers, "node", pointers.select("target")))
+    inner = materialize(keep_matching(pointers, "node", pointers.select("target")))
+    # A pointer is usable if its target is a seed or points on.
+    leading_on = inner.select("node").union(seeds.select("node"))
+    routes = materialize(keep_matching(inner, "target", leading_on))
+    routes, longest = routes.drop("kind"), _lanes(routes)
     reached = improved = materialize(keep_matching(seeds, "node", routes.select("target")))
     while not improved.isEmpty():
         longest = materialize(_twice_as_long(longest))
-        routes = routes.unionByName(longest)
+        routes = routes.unionByName(longest.drop("lane"))
         offers = _offers(routes, improved).withColumnRenamed("distance", "offer")
         compared = materialize(
             union_all([reached, offers])
@@ -75,6 +80,31 @@ def distances_to(seeds: DataFrame, pointers: DataFrame) -> DataFrame:
     return everything.groupBy("node").agg(F.min("distance").alias("distance"))
 
 
+def reachable_from(starts: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Every ``node`` that can be reached from each ``origin``, the origin's ``starts`` included.
+
+    ``pointers`` and the shortcuts that bound the passes are as for ``distances_to``.
+    """
+    pointers = pointers.where("node != target").withColumn("steps", F.lit(1).cast("bigint"))
+    reached = new = materialize(starts.select("origin", "node").distinct())
+    passable = pointers.select("target").union(new.select("node"))
+    routes = materialize(keep_matching(pointers, "node", passable))
+    routes, longest = routes.drop("kind"), _lanes(routes)
+    while not new.isEmpty():
+        longest = materialize(_twice_as_long(longest))
+        routes = routes.unionByName(longest.drop("lane"))
+        onward = new.join(routes, "node").selectExpr("origin", "target AS node").distinct()
+        new = materialize(onward.join(reached, ["origin", "node"], "left_anti"))
+        reached = reached.union(new)
+    return reached
+
+
+def _lanes(routes: DataFrame) -> DataFrame:
+    targets = F.array(F.min_by("target", "kind"), F.max_by("target", "kind"))
+    both = routes.groupBy("node", "steps").agg(targets.alias("targets"))
+    return both.select("node", "steps", F.posexplode("targets").alias("lane", "target"))
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Where each node ends up after a few steps to the first neighbour in a hashed order.
 
@@ -94,11 +124,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _twice_as_long(routes: DataFrame) -> DataFrame:
-    """Each route followed by the next of its kind. Only in a cycle can the length overflow."""
-    onward = routes.selectExpr("node AS target", "kind", "target AS beyond")
+    """Each route followed by the next in its lane. Only in a cycle can the length overflow."""
+    onward = routes.selectExpr("node AS target", "lane", "target AS beyond")
     return (
-        routes.join(onward, ["target", "kind"])
-        .selectExpr("node", "kind", "beyond AS target", "try_add(steps, steps) AS steps")
+        routes.join(onward, ["target", "lane"])
+        .selectExpr("node", "lane", "beyond AS target", "try_add(steps, steps) AS steps")
         .where("node != target AND steps IS NOT NULL")
     )
 

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from specimenflow.operators import ordering
+from specimenflow.operators import graphs, ordering
 from specimenflow.operators.graphs import connected_components, distances_to
 from specimenflow.operators.hierarchy import descendant_totals, trace_roots
 from specimenflow.operators.joins import attach, band_join, expand_range
@@ -158,6 +158,24 @@ def test_distances_are_least_although_shortcuts_skip_ahead(spark, parents):
     assert bag(found) == Counter(expected.items())
 
 
+def test_a_chain_of_alternating_kinds_takes_few_passes_either_way(spark, monkeypatch):
+    passes, doubled = [], graphs._twice_as_long
+    monkeypatch.setattr(
+        graphs, "_twice_as_long", lambda routes: passes.append(1) or doubled(routes)
+    )
+    kinds = ["parent", "top"]
+    chain = [(n, kinds[n % 2], n - 1) for n in range(1, 1001)]
+    dead_ends = [(n, kinds[1 - n % 2], -n) for n in range(1, 1001, 3)]
+    pointers = table_of(spark, chain + dead_ends, "node kind target")
+    found = distances_to(table_of(spark, [(0,)], "node"), pointers)
+    assert bag(found) == Counter((n, n) for n in range(1001)) and len(passes) <= 11
+
+    passes.clear()
+    starts = table_of(spark, [("far", 60), ("near", 2)], "origin node")
+    reached = graphs.reachable_from(starts, table_of(spark, chain, "node kind target"))
+    assert bag(reached.select("origin")) == {("far",): 61, ("near",): 3} and len(passes) <= 7
+
+
 def test_cover_is_complete_and_has_nothing_to_spare(spark):
     draw = random.Random(5)
     holders = {item: {item, item + 1} for item in range(100)}
