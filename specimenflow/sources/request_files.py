@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from specimenflow.functions.parsing import parse_count, parse_date
 from specimenflow.operators.ordering import number_rows
-from specimenflow.operators.tables import union_all
-from specimenflow.sources.schemas import SchemaError
+from specimenflow.sources.csv_records import field, read_headed_records
 from specimenflow.storage.releases import Destination, Release
 
 # The heading of each request column. ``StudyNum`` is a patient number, despite its name.
@@ -24,8 +19,6 @@ REQUEST_HEADER = {
     "count_text": "Count",
 }
 
-_GLOB_ESCAPES = str.maketrans({sign: "\\" + sign for sign in "\\*?[]{}"})
-
 
 def read_requests(
     spark: SparkSession, paths: str | Sequence[str], require_count: bool = False
@@ -33,15 +26,14 @@ def read_requests(
     """Read files or folders of request CSV as a ``pull_requests`` table.
 
     ``request_id`` numbers the records from 1, by file name and then by place in the file. Text is
-    kept as typed, except that an empty field is null. A file that cannot be read, or that lacks a
-    heading, raises. Fields may hold line breaks, so each file is one task: split a large list.
+    kept as typed, except that an empty field is null. A file that cannot be read, that is not
+    well-formed CSV in UTF-8, or that lacks a heading, raises. Large files are read in parts.
     """
-    required = [name for name in REQUEST_HEADER if require_count or name != "count_text"]
-    records = union_all(
-        _read_alike(spark, files, header, required)
-        for header, files in _files_by_header(spark, paths).items()
+    required = [each for each in REQUEST_HEADER.values() if require_count or each != "Count"]
+    records = read_headed_records(spark, paths, required).select(
+        "file", "place", *(field(heading).alias(name) for name, heading in REQUEST_HEADER.items())
     )
-    return number_rows(records, "request_id", ["_file", "_record"]).drop("_file", "_record")
+    return number_rows(records, "request_id", ["file", "place"]).drop("file", "place")
 
 
 def flag_problems(requests: DataFrame) -> DataFrame:
@@ -66,45 +58,3 @@ def run_request_intake(paths: str | Sequence[str], destination: Destination) ->
     requests = read_requests(destination.spark, paths, require_count=True)
     draft.write("pull_requests", flag_problems(requests))
     return draft.publish()
-
-
-def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
-    """Group the files by their first line. One Spark read applies one header to all its files."""
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    # One row per file, like the listing that Spark itself holds.
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0 AND value != ''")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line"))
-        .collect()
-    )
-    if not first_lines or len(first_lines) < len(lines.inputFiles()):
-        raise SchemaError(f"every request file needs a header: {paths}")
-    groups = defaultdict(list)
-    for file, header in first_lines:
-        groups[header].append(unquote(file).translate(_GLOB_ESCAPES))
-    return groups
-
-
-def _read_alike(
-    spark: SparkSession, files: list[str], header: str, required: Sequence[str]
-) -> DataFrame:
-    (headings,) = csv.reader([header])
-    missing = [REQUEST_HEADER[name] for name in required if REQUEST_HEADER[name] not in headings]
-    if missing:
-        raise SchemaError(f"the first line of {files[0]} lacks the heading {', '.join(missing)}")
-    # Other columns may have empty or repeated headings.
-    folded = [heading.lower() for heading in headings]
-    schema = StructType()
-    for place, heading in enumerate(headings):
-        usable = heading and folded.count(folded[place]) == 1
-        schema.add(heading if usable else f"_c{place}", "string")
-    records = spark.read.csv(files, schema, header=True, multiLine=True, escape='"')
-    found = dict(zip(headings, records.columns))
-    fields = {name: found.get(heading, "NULL") for name, heading in REQUEST_HEADER.items()}
-    return records.selectExpr(
-        "_metadata.file_path AS _file",
-        "monotonically_increasing_id() AS _record",
-        *(f"string({field}) AS {name}" for name, field in fields.items()),
-    )

@@ -1,11 +1,14 @@
 """Loading tables and request files. The requests are made up."""
 
+import csv
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from specimenflow.sources.csv_records import MalformedCsv, read_records
 from specimenflow.sources.request_files import read_requests, run_request_intake
 from specimenflow.sources.schemas import SchemaError, checked
 from tests.compare import bag
@@ -58,3 +61,37 @@ def test_unreadable_request_files_raise(spark, tmp_path):
         read_requests(spark, str(tmp_path / "blank.csv"))
     with pytest.raises(AnalysisException):
         read_requests(spark, str(tmp_path / "absent.csv"))
+
+
+# These files are broken on purpose.
+@pytest.mark.parametrize(
+    ("records", "problem"),
+    [
+        (b'P1,d,1\n"P2,d,1\nP3,d,1\nP4,d,1\n', "never closed"),
+        (b'P1,d,1\n"P2,d,1\n"P3,d,1\nP4,d,1\n', "stray quote"),
+        (b"P1,d,1\rP2,d,1\r\n", "carriage return"),
+        ("Pé,d,1\n".encode("latin-1"), "not UTF-8"),
+    ],
+)
+def test_a_malformed_file_raises_before_any_write(tmp_path, destination, records, problem):
+    file = tmp_path / "requests.csv"
+    file.write_bytes(b"StudyNum,lbCollectionDate,Count\n" + records)
+    with pytest.raises(MalformedCsv, match=problem):
+        run_request_intake(str(file), destination)
+    assert not destination.folder.exists()
+
+
+def test_one_file_with_mixed_line_ends_is_read_in_parts(
+    spark, tmp_path, configure, many_partitions
+):
+    draw, file = random.Random(2), tmp_path / "large.csv"
+    signs = ["a", "é", ",", '"', "\r\n", "\n", "\n\n", "\r", " ", "\\"]
+    rows = [(f"P{n}", "".join(draw.choices(signs, k=n % 7)) or None, "2") for n in range(3000)]
+    with file.open("w", encoding="utf-8", newline="") as stream:
+        stream.write("StudyNum,lbCollectionDate,Count\n")
+        csv.writer(stream, lineterminator="\r\n").writerows(rows)
+    configure({"spark.sql.files.maxPartitionBytes": "4001"})
+    assert read_records(spark, str(file)).select("place.file_block_start").distinct().count() > 8
+    assert sorted(bag(read_requests(spark, str(file)))) == [
+        (n, *row) for n, row in enumerate(rows, 1)
+    ]
