@@ -38,7 +38,9 @@ class Inventory:
     @classmethod
     def from_release(cls, release: Release) -> Inventory:
         tables = [name for name in release.outputs if name in REQUIRED_COLUMNS]
-        return cls(release.spark, {name: release.path(name) for name in tables})
+        paths = {name: release.path(name) for name in tables if release.outputs[name].is_plain}
+        frames = {name: release.read(name) for name in tables if name not in paths}
+        return cls(release.spark, paths, frames)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:

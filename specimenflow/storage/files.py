@@ -58,11 +58,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that a reader sees all of it or none. It must not exist yet."""
         pending = Location(self._spark, f"{self}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(pending._path, self._path):

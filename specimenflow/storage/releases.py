@@ -7,6 +7,7 @@ changes nothing. No file is ever overwritten::
     destination/
         _releases/0000000002.json            the newest manifest
         _progress/<run key>/<output>/        outputs that a resumable run has finished
+        _borrowers/<name>.json               another destination that has named a folder here
         20240131T020000-1f3a9c2e/<output>/   what one attempt wrote
 
 A destination takes one writer at a time.
@@ -23,18 +24,21 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from specimenflow.concurrency import map_concurrently
 from specimenflow.storage.files import Location
 from specimenflow.storage.scratch import scratch_path
+from specimenflow.storage.versions import current_rows
 
 log = logging.getLogger(__name__)
 
 Writer = Callable[[DataFrame, str], None]
 
-_ATTEMPT = re.compile(r"\d{8}T\d{6}-[0-9a-f]{8}$")
+_ATTEMPT = re.compile(r"\d{8}T\d{6}-[0-9a-f]{8}")
+_IN_ATTEMPT = re.compile(rf"(.*)/{_ATTEMPT.pattern}/")
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
@@ -48,12 +52,34 @@ def run_key(*arguments: object) -> str:
 
 @dataclass(frozen=True)
 class Output:
-    """The folders that hold one output, and its schema in JSON form if a job wrote it."""
+    """The folders that hold one output, and its schema in JSON form if a job wrote it.
+
+    Streams change a table without rewriting it. With a ``key``, the folders hold versions of the
+    rows. ``without`` names a log (``paths``) whose ids under one ``table_name`` no longer count.
+    """
 
     paths: list[str]
     schema: dict[str, Any] | None = None
+    key: list[str] | None = None
+    without: dict[str, Any] | None = None
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether the files hold exactly the output's rows, so that any reader can use them."""
+        return not (self.key or self.without)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The output's current rows."""
+        rows = self.stored_rows(spark)
+        if self.key:
+            return current_rows(rows, self.key)
+        if self.without:
+            log = spark.read.parquet(*self.without["paths"])
+            removed = log.where(log["table_name"] == self.without["table_name"])
+            return rows.join(removed, "id", "left_anti").select(*rows.columns)
+        return rows
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
         if self.schema is None:
             return spark.read.parquet(*self.paths)
         reader = spark.read.schema(StructType.fromJson(self.schema))
@@ -76,6 +102,8 @@ class Release:
 
     def path(self, name: str) -> str:
         """The folder of an output that was written in one piece."""
+        if not self.outputs[name].is_plain:
+            raise ValueError(f"no folder holds just the rows of {name}; use read")
         (path,) = self.outputs[name].paths
         return path
 
@@ -115,18 +143,28 @@ class Destination:
         return Release(self.spark, content["number"], outputs, content["facts"], content["run_key"])
 
     def superseded(self) -> list[str]:
-        """The attempt folders that the latest release does not use.
+        """The attempt folders that neither the latest release uses, nor that of a borrower.
 
-        Jobs never remove them: a reader or a later destination may still depend on one, and a
-        stopped run resumes from one. When to let them go is a matter of retention policy.
+        Jobs never remove them: a reader may still be in one, and a stopped run resumes from one.
+        When to let them go is a matter of retention policy.
         """
-        release = self.latest()
-        if release is None:
+        if self.latest() is None:
             return []
-        used = [path for output in release.outputs.values() for path in output.paths]
-        attempts = [f"{self.folder}/{name}" for name in self.folder.names() if _ATTEMPT.match(name)]
+        releases = filter(None, (each.latest() for each in [self, *self._borrowers()]))
+        outputs = [output for release in releases for output in release.outputs.values()]
+        used = [path for output in outputs for path in output.paths]
+        attempts = [f"{self.folder}/{n}" for n in self.folder.names() if _ATTEMPT.fullmatch(n)]
         return [each for each in attempts if not any(path.startswith(each) for path in used)]
 
+    def lend_to(self, borrower: Destination) -> None:
+        """Note that another destination's releases name folders of this one."""
+        note = self.folder / f"_borrowers/{run_key(str(borrower.folder))}.json"
+        try:
+            if not note.exists():
+                note.create_json({"destination": str(borrower.folder)})
+        except Py4JJavaError:
+            log.warning("could not note in %s that %s uses it", self.folder, borrower.folder)
+
     def begin(self, *, inputs: Iterable[str] = (), run_key: str | None = None) -> Draft:
         """Start the next release. Refuses a destination that overlaps one of ``inputs``.
 
@@ -137,6 +175,12 @@ class Destination:
                 raise ValueError(f"the destination {self.folder} overlaps the input {path}")
         return Draft(self, run_key)
 
+    def _borrowers(self) -> list[Destination]:
+        notes = self.folder / "_borrowers"
+        names = [name for name in notes.names() if name.endswith(".json")] if notes.exists() else []
+        folders = [(notes / name).read_json()["destination"] for name in names]
+        return [Destination(self.spark, folder) for folder in folders]
+
 
 class Draft:
     """A release in the making. Readers see nothing of it before ``publish``."""
@@ -169,9 +213,13 @@ class Draft:
                 self.outputs[name] = finished
         return name in self.outputs
 
+    def path_for(self, name: str) -> str:
+        """Where this attempt writes the output of that name."""
+        return f"{self._destination.folder}/{self._attempt}/{name}"
+
     def store(self, folder_name: str, rows: DataFrame, writer: Writer = write_parquet) -> Output:
         """Write rows into this attempt's folder, without making them an output."""
-        path = f"{self._destination.folder}/{self._attempt}/{folder_name}"
+        path = self.path_for(folder_name)
         writer(rows, path)
         return Output([path], rows.schema.jsonValue())
 
@@ -187,6 +235,11 @@ class Draft:
         if self._destination.on_written:
             self._destination.on_written(name)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write an output that is one small text file."""
+        Location(self.spark, self.path_for(name)).create(text.encode())
+        self.outputs[name] = Output([self.path_for(name)])
+
     def write_all(self, outputs: Mapping[str, DataFrame], writer: Writer = write_parquet) -> None:
         """Write independent outputs side by side."""
         self.for_each(outputs, lambda name: self.write(name, outputs[name], writer))
@@ -201,6 +254,11 @@ class Draft:
 
     def publish(self, **facts: Any) -> Release:
         """Make all outputs visible in one step."""
+        paths = [path for output in self.outputs.values() for path in output.paths]
+        for folder in {found[1] for found in map(_IN_ATTEMPT.match, paths) if found}:
+            owner = Destination(self.spark, folder)
+            if not owner.folder.overlaps(self._destination.folder):
+                owner.lend_to(self._destination)
         (self._destination.folder / f"_releases/{self.number:010d}.json").create_json(
             {
                 "number": self.number,

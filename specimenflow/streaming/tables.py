@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.releases import Draft, Output, Release
+from specimenflow.storage.versions import DELETED, VERSION, current_rows, last_versions
 
 
 @dataclass(frozen=True)
@@ -16,23 +18,25 @@ class GrowingTable:
     """A table that is only appended to, once in every batch.
 
     Every ``fan_in`` folders are merged into one, and those again in turn, so the number of folders
-    and of rewrites per row both grow with the logarithm of the number of batches.
+    and of rewrites per row both grow with the logarithm of the number of batches. Each folder is
+    written in order of ``sorted_by``, so that ``look_up`` can skip most of its files.
     """
 
     name: str
     fan_in: int = 16
+    sorted_by: str | None = None
 
     def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add the batch's rows, and return them as written."""
-        added = draft.store(self.name, rows)
+        added = draft.store(self.name, self._laid_out(rows))
         earlier = draft.outputs[self.name].paths if self.name in draft.outputs else []
         paths = [*earlier, *added.paths]
         batches, due = draft.number, 1
         while batches % self.fan_in == 0:
             batches, due = batches // self.fan_in, due + self.fan_in - 1
         if due > 1:
-            recent = Output(paths[-due:], added.schema).read(draft.spark)
-            paths[-due:] = draft.store(f"{self.name}-merged", self._condense(recent)).paths
+            recent = self._condense(Output(paths[-due:], added.schema).read(draft.spark))
+            paths[-due:] = draft.store(f"{self.name}-merged", self._laid_out(recent)).paths
         draft.outputs[self.name] = Output(paths, added.schema)
         return added.read(draft.spark)
 
@@ -42,25 +46,32 @@ class GrowingTable:
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sorted_by) if self.sorted_by else rows
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(GrowingTable):
-    """A table with one row per ``key``. Batches append new versions; readers take the latest."""
+    """A table with one row per ``key``. Batches append new versions; readers get the latest."""
 
     key: tuple[str, ...]
 
-    def upsert(self, draft: Draft, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and remove the other rows that ``deleted_keys`` names."""
-        versions = [rows.withColumn("_deleted", F.lit(False))]
-        if deleted_keys is not None:
-            versions.append(deleted_keys.withColumn("_deleted", F.lit(True)))
-        self.append(draft, union_all(versions).withColumn("_release", F.lit(draft.number)))
+    def upsert(self, draft: Draft, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and remove the other rows whose keys ``deleted`` has."""
+        versions = [rows.withColumn(DELETED, F.lit(False))]
+        if deleted is not None:
+            versions.append(deleted.withColumn(DELETED, F.lit(True)))
+        self.append(draft, union_all(versions).withColumn(VERSION, F.lit(draft.number)))
+        draft.outputs[self.name] = replace(draft.outputs[self.name], key=list(self.key))
 
-    def read(self, state: Draft | Release) -> DataFrame:
-        latest = self._condense(super().read(state))
-        return latest.where("NOT _deleted").drop("_deleted", "_release")
+    def read_part(
+        self, state: Draft | Release, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The current rows that ``narrow`` keeps, without resolving the versions of any others.
+
+        If it keeps a version, it must keep the key's later ones, the mark of a deletion included.
+        """
+        return current_rows(narrow(state.outputs[self.name].stored_rows(state.spark)), self.key)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
-        """Keep each key's last version. A key has at most one version per folder."""
-        successor = F.lead("_release").over(Window.partitionBy(*self.key).orderBy("_release"))
-        return rows.withColumn("_next", successor).where("_next IS NULL").drop("_next")
+        return last_versions(rows, self.key)

@@ -29,6 +29,21 @@ def test_outputs_appear_together_and_only_when_published(spark, destination):
     assert destination.superseded() == [first.path("a").removesuffix("/a")]
 
 
+def test_a_borrowed_folder_is_superseded_only_when_no_release_names_it(
+    spark, destination, tmp_path
+):
+    first, borrower = publish(destination, a=spark.range(1)), Destination(
+        spark, str(tmp_path / "next")
+    )
+    draft = borrower.begin()
+    draft.outputs.update(first.outputs)
+    draft.publish()
+    publish(destination, a=spark.range(2))
+    assert destination.superseded() == []
+    publish(borrower, a=spark.range(3))
+    assert destination.superseded() == [first.path("a").removesuffix("/a")]
+
+
 def test_the_slower_of_two_writers_fails(destination):
     one, other = destination.begin(), destination.begin()
     one.publish(winner=True)
