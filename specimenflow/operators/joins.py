@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RANGE_PIECE = 4096
+_ROWS_PER_TASK = 250_000
+_LOOKUP_RANGES = 32
 
 
 def attach(
@@ -41,6 +46,21 @@ def keep_matching(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(keys.toDF("_key").dropna().distinct(), same_key, "left_semi")
 
 
+def look_up(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``keep_matching`` for integer keys, which also tells the scan the ranges they lie in.
+
+    A table stored in order of ``column`` is then read only there. ``keys`` is read three times.
+    """
+    keys = keys.toDF("key").dropna()
+    low, high = keys.agg(F.min("key"), F.max("key")).first()
+    if low is None:
+        return rows.limit(0)
+    width = (high - low) // _LOOKUP_RANGES + 1
+    ranges = keys.groupBy(F.expr(f"key DIV {width}")).agg(F.min("key"), F.max("key")).collect()
+    near = reduce(operator.or_, (F.col(column).between(first, last) for _, first, last in ranges))
+    return keep_matching(rows.where(near), column, keys)
+
+
 def band_join(
     probes: DataFrame,
     days: DataFrame,
@@ -75,22 +95,23 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> Dat
     """Repeat each row for every integer from ``first`` to ``last``; an empty range drops it.
 
     Ranges are cut into pieces, and the pieces are spread over the cluster before they are
-    expanded, so that a range of any length fills neither one array nor one task.
+    expanded, so that a range of any length fills neither one array nor one task. ``rows`` is read
+    once more, to count the result.
     """
-    pieces = (
-        rows.where(first <= last)
-        .withColumn("_from", F.explode(F.sequence(first, last, F.lit(_RANGE_PIECE).cast("bigint"))))
-        .withColumn("_to", F.least(last, F.col("_from") + (_RANGE_PIECE - 1)))
-    )
-    expanded = spread(pieces).withColumn(name, F.explode(F.sequence("_from", "_to")))
-    return expanded.drop("_from", "_to")
+    rows = rows.where(first <= last)
+    starts = F.sequence(first, last, F.lit(_RANGE_PIECE).cast("bigint"))
+    pieces = rows.withColumn("_from", F.explode(starts))
+    pieces = pieces.withColumn("_to", F.least(last, F.col("_from") + (_RANGE_PIECE - 1)))
+    spread_out = spread(pieces, F.expr("_to - _from + 1"))
+    return spread_out.withColumn(name, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Prepare distinct rows for being multiplied many times over and then joined.
+def spread(rows: DataFrame, copies: Column) -> DataFrame:
+    """Prepare distinct rows for becoming that many ``copies`` each, and then being joined.
 
     Spark's size estimates ignore ``explode``. It would judge the result by the few bytes that these
     rows take, and so make it in few tasks and broadcast it, however large it gets.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (total,) = rows.agg(F.sum(copies)).first()
+    partitions = math.ceil((total or 1) / _ROWS_PER_TASK)
     return rows.repartition(partitions, F.xxhash64(*rows.columns)).hint("merge")

@@ -47,7 +47,7 @@ def within_one_edit(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 def _positions(texts: DataFrame, text: Column) -> DataFrame:
     positions = F.sequence(F.lit(0), F.length(text))
-    return spread(texts.distinct()).withColumn("_at", F.explode(positions))
+    return spread(texts.distinct(), F.size(positions)).withColumn("_at", F.explode(positions))
 
 
 def _whole(text: Column) -> Column:

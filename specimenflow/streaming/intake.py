@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.functions.times import period_number
 from specimenflow.operators.intervals import chain_start
-from specimenflow.operators.joins import attach, keep_matching, spread
+from specimenflow.operators.joins import attach, look_up, spread
 from specimenflow.operators.tables import union_all
 from specimenflow.storage.releases import Destination, Draft
 from specimenflow.storage.scratch import materialize
@@ -53,11 +54,12 @@ class ProcessingSessionStream(StreamJob):
 
     Time is cut into periods as long as the gap. All aliquots of one period share a session, so
     sessions are chained from one span per period, however busy the centre is. A late row can
-    bridge sessions; those it touches are replaced by the merged one and counted anew.
+    bridge sessions; those it touches are replaced by the merged one and counted anew. Only the
+    sessions near a batch's rows are read back and chained.
     """
 
     SESSIONS = KeyedTable("sessions", key=("center_id", "started_at"))
-    _ACTIVITY = GrowingTable("activity")
+    _ACTIVITY = GrowingTable("activity", sorted_by="period")
 
     def __init__(self, destination: Destination, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(destination)
@@ -83,7 +85,8 @@ class ProcessingSessionStream(StreamJob):
             .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
         )
         if draft.previous:
-            spans = union_all([spans, self.SESSIONS.read(draft.previous)])
+            nearby = self.SESSIONS.read_part(draft.previous, partial(self._near, spans))
+            spans = union_all([spans, nearby])
         reach = F.col("ended_at") + F.lit(self._gap)
         chained = materialize(chain_start(spans, "session", ["center_id"], "started_at", reach))
 
@@ -95,13 +98,24 @@ class ProcessingSessionStream(StreamJob):
             .where("new_spans > 0")
         )
         sessions = self._counted(touched, self._ACTIVITY.read(draft))
-        self.SESSIONS.upsert(draft, sessions, swallowed.select(*self.SESSIONS.key))
+        self.SESSIONS.upsert(draft, sessions, swallowed.select(*self.SESSIONS.key, "ended_at"))
+
+    def _near(self, spans: DataFrame, sessions: DataFrame) -> DataFrame:
+        """The sessions that share a day with the time within one gap of a span."""
+
+        def days(rows: DataFrame, margin: timedelta) -> DataFrame:
+            first, last = F.col("started_at") - F.lit(margin), F.col("ended_at") + F.lit(margin)
+            return rows.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+
+        touched = days(spans, self._gap).select("center_id", "day").distinct()
+        found = days(sessions, timedelta(0)).join(touched, touched.columns, "left_semi")
+        return found.drop("day").distinct()
 
     def _counted(self, sessions: DataFrame, activity: DataFrame) -> DataFrame:
-        periods = F.explode(F.sequence(self._period("started_at"), self._period("ended_at")))
-        by_period = spread(sessions).withColumn("period", periods)
+        periods = F.sequence(self._period("started_at"), self._period("ended_at"))
+        by_period = spread(sessions, F.size(periods)).withColumn("period", F.explode(periods))
         # The calendar bounds the distinct periods, so past activity is dropped at its scan.
-        counts = keep_matching(activity, "period", sessions.select(periods))
+        counts = look_up(activity, "period", sessions.select(F.explode(periods)))
         counts = counts.drop("started_at", "ended_at")
         return (
             attach(counts, by_period, ["center_id", "period"], "inner")

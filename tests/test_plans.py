@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 
 from specimenflow.audits import queries as audits
 from specimenflow.exports.rows import export_rows
-from specimenflow.operators.joins import attach, keep_matching
+from specimenflow.operators.joins import attach, expand_range, keep_matching, look_up
 from specimenflow.operators.ordering import rank_within
 from specimenflow.pulls import queries as pulls
 from specimenflow.pulls.matching import RequestPull
 from specimenflow.reports import queries as reports
 from specimenflow.rules import BOTH_MODES
-from tests.compare import bag
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.compare import bag, plan_of
 
 
 def largest_task_share(rows):
@@ -79,6 +75,20 @@ def test_expanded_ranges_are_not_broadcast_by_the_size_they_had_before(clinic):
         assert "Broadcast" not in plan_of(rows)
 
 
+def test_ranges_are_spread_by_their_length_and_not_by_a_setting(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    for length, tasks in [(10, 1), (1_000_000, 12)]:
+        expanded = expand_range(spark.range(3), "n", F.lit(1).cast("bigint"), F.lit(length))
+        assert expanded.rdd.getNumPartitions() == tasks
+
+
+def test_a_lookup_tells_the_scan_where_its_keys_lie(spark, clinic, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    found = look_up(clinic["specimens"], "id", spark.range(101, 302, 200))
+    assert "And(GreaterThanOrEqual(id,301),LessThanOrEqual(id,301))" in plan_of(found)
+    assert sorted(bag(found.select("id"))) == [(101,), (301,)]
+
+
 def test_a_hot_key_that_a_plain_join_leaves_in_one_task_is_split(hot):
     sizes = hot.groupBy("key").count()
     assert largest_task_share(hot.join(sizes, "key", "left")) > 0.5
