@@ -5,17 +5,49 @@ Spark's casts forgive outer spaces, partial dates and trailing text, so a patter
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\A((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?: |\z)"
+ISO_DATE = "yyyy-M-d"
+
+# What each part of a date style stands for.
+_DATE_PARTS = {
+    "yyyy": "((?!0000)[0-9]{4})",
+    "MM": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "dd": "([0-9]{2})",
+    "d": "([0-9]{1,2})",
+}
 _COUNT = r"\A([+-]?[0-9]+)\z"
 _WEIGHT = r"\A([0-9]{1,3}(?:\.[0-9]{1,2})?)\z"
 
 
-def parse_date(text: Column | str) -> Column:
-    """The date written as yyyy-M-d before the first space, if it is a real date."""
-    return F.regexp_extract(text, _DATE, 1).try_cast("date")
+def parse_date(text: Column | str, styles: Sequence[str] = ()) -> Column:
+    """The real date written before the first space, in the first of ``styles`` that fits.
+
+    Leading spaces are then ignored. Without styles the text must start with the date as yyyy-M-d.
+    """
+    if not styles:
+        return _date_in_style(text, ISO_DATE)
+    return F.coalesce(*(_date_in_style(F.ltrim(text), style) for style in styles))
+
+
+def date_pattern(style: str) -> tuple[str, str]:
+    """The expression that a style such as d/M/yyyy stands for, and its groups as yyyy-M-d.
+
+    A style has a year, a month and a day, with ``-``, ``/`` or ``.`` between those of open width.
+    """
+    parts = re.findall("y+|M+|d+|.", style, re.DOTALL)
+    fields = [part[0] for part in parts if part in _DATE_PARTS]
+    unknown = set(parts) - {*_DATE_PARTS, "-", "/", "."}
+    if unknown or sorted(fields) != ["M", "d", "y"] or {"M", "d"} in map(set, pairwise(parts)):
+        raise ValueError(f"not a date style: {style!r}")
+    expression = "".join(_DATE_PARTS.get(part) or re.escape(part) for part in parts)
+    return expression, "-".join(f"${fields.index(field) + 1}" for field in "yMd")
 
 
 def parse_count(text: Column | str) -> Column:
@@ -26,3 +58,9 @@ def parse_count(text: Column | str) -> Column:
 def parse_weight(text: Column | str) -> Column:
     """Up to three ASCII digits with up to two decimals, as ``decimal(5,2)``."""
     return F.nullif(F.regexp_extract(text, _WEIGHT, 1), F.lit("")).cast("decimal(5,2)")
+
+
+def _date_in_style(text: Column | str, style: str) -> Column:
+    expression, as_iso = date_pattern(style)
+    written = F.regexp_extract(text, rf"\A{expression}(?= |\z)", 0)
+    return F.regexp_replace(written, expression, as_iso).try_cast("date")

@@ -9,7 +9,8 @@ limits come from a sample and must be the same for every reader and every retrie
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,7 +28,7 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, name: str, order_by: SortKeys = (), start: int = 1) -> DataFrame:
     """Number all rows consecutively, as a new first column.
 
-    Without ``order_by`` the order is arbitrary and nothing is shuffled. The result is a written
+    Without ``order_by`` the rows keep their order and nothing is shuffled. The result is a written
     table, so it can be read any number of times and always gives the same numbers.
     """
     laid_out = rows.orderBy(*order_by) if order_by else rows
@@ -42,6 +43,18 @@ def number_rows(rows: DataFrame, name: str, order_by: SortKeys = (), start: int
     return stored.select((offset + within_slice).alias(name), *rows.columns)
 
 
+@contextmanager
+def sorted_once(ordered: DataFrame) -> Iterator[DataFrame]:
+    """Keep sorted rows for several writes inside the block, each of which then gets them in order.
+
+    The order must tell all rows apart, so that a part that an executor loses comes out the same.
+    """
+    try:
+        yield ordered.persist()
+    finally:
+        ordered.unpersist()
+
+
 def rank_within(
     rows: DataFrame, name: str, group_by: Sequence[str], order_by: SortKeys
 ) -> DataFrame:

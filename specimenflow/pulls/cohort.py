@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.operators.joins import attach, keep_matching
-from specimenflow.operators.ordering import first_per_group, number_rows
+from specimenflow.operators.ordering import first_per_group, number_rows, sorted_once
 from specimenflow.operators.set_cover import minimal_cover
 from specimenflow.operators.tables import union_all
 from specimenflow.plans import filters, joins
 from specimenflow.plans.stock import as_pull_list, stored_specimens
-from specimenflow.pulls.extract import extract_if_few
 from specimenflow.rules import COHORT_TYPES, StockRules
 from specimenflow.sinks import csv_files
 from specimenflow.sources.inventory import Inventory
@@ -48,13 +47,13 @@ def one_per_visit(candidates: DataFrame) -> DataFrame:
 
 
 def cohort_pull_list(candidates: DataFrame) -> DataFrame:
-    """The pull list of one candidate per visit; ``line_no`` counts by patient and visit."""
-    return number_rows(as_pull_list(one_per_visit(candidates)), "line_no", VISIT)
+    """The pull list of one candidate per visit, sorted by patient and visit."""
+    return as_pull_list(one_per_visit(candidates)).orderBy(*VISIT)
 
 
 def cohort_file(pull_list: DataFrame) -> DataFrame:
     """A cohort's pull list as the rows of its CSV file."""
-    return csv_files.under_header(pull_list, csv_files.PULL_LIST_HEADER, ["line_no"])
+    return pull_list.withColumnsRenamed(csv_files.PULL_LIST_HEADER)
 
 
 def run_cohort_pull(
@@ -64,14 +63,15 @@ def run_cohort_pull(
     types: Sequence[str] = COHORT_TYPES,
     rules: StockRules = StockRules(),
 ) -> DataFrame:
-    """Publish the sorted pull list of the listed patients as CSV, and return its rows."""
+    """Publish the sorted pull list of the listed patients as CSV; return it with ``line_no``."""
     cohort = cohort_table(inventory.spark, patients)
     draft = destination.begin(inputs=inventory.paths.values())
-    inventory = extract_if_few(inventory, cohort)
-    pull_list = cohort_pull_list(cohort_candidates(inventory, cohort, types, rules))
-    draft.write(csv_files.PULL_LIST_FILE, cohort_file(pull_list), csv_files.write_csv)
+    candidates = cohort_candidates(inventory, cohort, types, rules)
+    with sorted_once(cohort_pull_list(candidates)) as pull_list:
+        draft.write(csv_files.PULL_LIST_FILE, cohort_file(pull_list), csv_files.write_csv)
+        numbered = number_rows(pull_list, "line_no")
     draft.publish()
-    return pull_list
+    return numbered
 
 
 def coverage(inventory: Inventory, cohort: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def unmatched_reasons(
     explained by the best score in its window.
     """
     inventory.load(REQUEST_TABLES)
-    requests = parse_requests(inventory["pull_requests"], [mode]).where("NOT rejected")
+    requests = parse_requests(inventory["pull_requests"], [mode], rules).where("NOT rejected")
     inventory = filters.narrow_to_patients(inventory, requests)
     conditions = {
         f"no_{mode.name}": F.col("specimen_type").isin(*mode.types),

@@ -1,7 +1,7 @@
 """The request pull's two files as staff receive them: grouped by request, with blank separators.
 
-A report is a table of records: ``record_no``, ``kind``, ``request_id`` and an array of ``fields``.
-The functions here take a pull in one mode.
+A report is a sorted table of records: ``kind``, ``request_id`` and an array of ``fields``.
+It covers one of a pull's modes.
 """
 
 from __future__ import annotations
@@ -12,37 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenflow.functions.text import text_fields
-from specimenflow.operators.ordering import number_rows
 from specimenflow.operators.tables import union_all
 from specimenflow.pulls.matching import RequestMatches, RequestPull
+from specimenflow.rules import PullMode
 from specimenflow.sinks.csv_files import PULL_LIST_HEADER, TYPE_COUNT_HEADER
 
 _HEADER, _BODY, _BREAK, _MESSAGES = range(4)
 
 
-def pull_list_records(pull: RequestPull) -> DataFrame:
+def pull_list_records(pull: RequestPull, mode: PullMode) -> DataFrame:
     """The header, each matched request's specimens and a blank, then the unmatched requests.
 
     A request whose count leaves it no rows still gets its blank. One more blank comes before the
     messages, if there are any.
     """
-    unmatched = pull.unmatched()
+    in_mode = F.col("mode") == mode.name
+    listed, unmatched = pull.written_list.where(in_mode), pull.unmatched().where(in_mode)
     return _in_order(
         _header(unmatched.sparkSession, PULL_LIST_HEADER),
-        _records(pull.pull_list(), _BODY, "row", list(PULL_LIST_HEADER), place="pick_no"),
-        _records(pull.availability.where("available > 0"), _BODY, "blank"),
+        _records(listed, _BODY, "row", list(PULL_LIST_HEADER), place="pick_no"),
+        _records(pull.availability.where(in_mode).where("available > 0"), _BODY, "blank"),
         _records(unmatched.select("mode").distinct(), _BREAK, "blank"),
         _records(unmatched, _MESSAGES, "message", ["message"]),
     )
 
 
-def type_count_records(matches: RequestMatches) -> DataFrame:
+def type_count_records(matches: RequestMatches, mode: PullMode) -> DataFrame:
     """The header, then every accepted request's counts by type and a blank, matched or not."""
-    counts = matches.type_counts()
+    in_mode = F.col("mode") == mode.name
+    counts = matches.written_counts.where(in_mode)
     return _in_order(
         _header(counts.sparkSession, TYPE_COUNT_HEADER),
         _records(counts, _BODY, "row", list(TYPE_COUNT_HEADER), place="specimen_type"),
-        _records(matches.accepted, _BODY, "blank"),
+        _records(matches.accepted.where(in_mode), _BODY, "blank"),
     )
 
 
@@ -70,5 +72,4 @@ def _records(
 def _in_order(*parts: DataFrame) -> DataFrame:
     """A request's blank has no place, and so follows its rows."""
     order = ["section", "request_id", F.asc_nulls_last("place")]
-    numbered = number_rows(union_all(parts), "record_no", order)
-    return numbered.select("record_no", "kind", "request_id", "fields")
+    return union_all(parts).orderBy(order).select("kind", "request_id", "fields")

@@ -36,7 +36,9 @@ PULL_ORDER = ("date_drawn", "specimen_id")
 _PATIENT = ("mode", "pnumber")
 
 
-def parse_requests(requests: DataFrame, modes: Sequence[PullMode]) -> DataFrame:
+def parse_requests(
+    requests: DataFrame, modes: Sequence[PullMode], rules: RequestRules = RequestRules()
+) -> DataFrame:
     """One row per request and mode, with ``pnumber``, ``request_date``, ``cap`` and ``rejected``.
 
     ``cap`` is the readable count in a capped mode, at least 0, and otherwise null. A request is
@@ -55,7 +57,7 @@ def parse_requests(requests: DataFrame, modes: Sequence[PullMode]) -> DataFrame:
             F.col("study_num").alias("pnumber"),
             "collection_date",
             "count_text",
-            parse_date("collection_date").alias("request_date"),
+            parse_date("collection_date", rules.date_styles).alias("request_date"),
         )
         .withColumn("cap", F.when(capped, parse_count("count_text")).cast("bigint"))
         .withColumn("cap", F.expr("IF(cap < 0, 0, cap)"))
@@ -141,7 +143,7 @@ class RequestMatches:
     ) -> RequestMatches:
         """Match the inventory's ``pull_requests``."""
         stock = requested_stock(inventory, modes, rules)
-        return cls(parse_requests(inventory["pull_requests"], modes), stock, rules)
+        return cls(parse_requests(inventory["pull_requests"], modes, rules), stock, rules)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -187,6 +189,11 @@ class RequestMatches:
             )
         )
 
+    @cached_property
+    def written_counts(self) -> DataFrame:
+        """The ``type_counts`` as a table, for those who read them more than once."""
+        return materialize(self.type_counts())
+
     def _per_request(self, days: DataFrame, *aggregates: Column) -> DataFrame:
         return (
             match_days(self.accepted, days, self.rules.tolerance_days, "left")
@@ -223,6 +230,11 @@ class RequestPull(RequestMatches):
         numbered = picks.withColumn("pick_no", F.expr("slot - first_slot + 1"))
         return as_pull_list(numbered.join(self.stock, "slot"), "mode", "request_id", "pick_no")
 
+    @cached_property
+    def written_list(self) -> DataFrame:
+        """The ``pull_list`` as a table, for those who sort it or read it more than once."""
+        return materialize(self.pull_list())
+
     def listed_specimens(self) -> DataFrame:
         """One row of the stock per listed specimen, with a summary of the requests that list it.
 
@@ -233,7 +245,7 @@ class RequestPull(RequestMatches):
         """
         # The window sees one row per distinct length of range, not one per request.
         longest_first = Window.partitionBy("first_slot", "request_date").orderBy(F.desc("listed"))
-        stretches = (
+        stretches = materialize(
             self.availability.where("listed > 0")
             .groupBy("first_slot", "request_date", "listed")
             .agg(

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimenflow.concurrency import map_concurrently
+from specimenflow.operators.ordering import number_rows, sorted_once
 from specimenflow.operators.tables import union_all
 from specimenflow.plans.stock import DETAIL_COLUMNS, stored_specimens
-from specimenflow.pulls import allocation, cohort, diagnosis, layout, picking
+from specimenflow.pulls import allocation, cohort, date_recovery, diagnosis, layout, picking
 from specimenflow.pulls.matching import REQUEST_TABLES, RequestMatches, RequestPull
 from specimenflow.pulls.request_pull import run_request_pull, type_count_file
 from specimenflow.rules import BOTH_MODES, PLASMA, SERUM, PullMode
 from specimenflow.sinks import csv_files
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination
-from specimenflow.storage.scratch import materialize
 
 
 def specimen_details(spark: SparkSession, source: str) -> DataFrame:
@@ -37,7 +35,7 @@ def plasma_request_pull(spark: SparkSession, source: str) -> DataFrame:
 
 def request_type_counts(spark: SparkSession, source: str) -> DataFrame:
     """How many specimens of each type every request matches, in both modes."""
-    counts = materialize(RequestMatches.of(Inventory.open(spark, source), BOTH_MODES).type_counts())
+    counts = RequestMatches.of(Inventory.open(spark, source), BOTH_MODES).written_counts
     files = {
         f"{mode.name}/{csv_files.TYPE_COUNT_FILE}": counts.where(F.col("mode") == mode.name)
         for mode in BOTH_MODES
@@ -55,20 +53,16 @@ def unmatched_requests(spark: SparkSession, source: str) -> DataFrame:
 
 def pull_list_report(spark: SparkSession, source: str) -> DataFrame:
     """The records of the pull list as staff receive it, in both modes."""
-
-    def records(inventory: Inventory, mode: PullMode) -> DataFrame:
-        return layout.pull_list_records(RequestPull.of(inventory, [mode]))
-
-    return _reports(spark, source, csv_files.PULL_LIST_FILE, records)
+    pull = RequestPull.of(Inventory.open(spark, source), BOTH_MODES)
+    reports = {mode.name: layout.pull_list_records(pull, mode) for mode in BOTH_MODES}
+    return _write_reports(spark, csv_files.PULL_LIST_FILE, reports)
 
 
 def type_count_report(spark: SparkSession, source: str) -> DataFrame:
     """The records of the counts file as staff receive it, in both modes."""
-
-    def records(inventory: Inventory, mode: PullMode) -> DataFrame:
-        return layout.type_count_records(RequestMatches.of(inventory, [mode]))
-
-    return _reports(spark, source, csv_files.TYPE_COUNT_FILE, records)
+    matches = RequestMatches.of(Inventory.open(spark, source), BOTH_MODES)
+    reports = {mode.name: layout.type_count_records(matches, mode) for mode in BOTH_MODES}
+    return _write_reports(spark, csv_files.TYPE_COUNT_FILE, reports)
 
 
 def unmatched_request_reasons(spark: SparkSession, source: str) -> DataFrame:
@@ -86,6 +80,13 @@ def request_tolerance_sweep(spark: SparkSession, source: str) -> DataFrame:
     return diagnosis.tolerance_sweep(RequestMatches.of(Inventory.open(spark, source), [SERUM]))
 
 
+def request_date_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Each request's date in the first common style that fits, and the serum it then matches."""
+    inventory = Inventory.open(spark, source)
+    release = date_recovery.run_date_recovery(inventory, Destination.temporary(spark))
+    return release.read(date_recovery.REQUEST_DATES)
+
+
 def plasma_shortfall(spark: SparkSession, source: str) -> DataFrame:
     """What each plasma request asked for, against what the pull can deliver."""
     return diagnosis.shortfall(RequestMatches.of(Inventory.open(spark, source), [PLASMA]))
@@ -154,30 +155,20 @@ def _request_pull(spark: SparkSession, source: str, mode: PullMode) -> DataFrame
     inventory = Inventory.open(spark, source).load(REQUEST_TABLES)
     destination = Destination.temporary(spark)
     pull = run_request_pull(inventory, inventory["pull_requests"], destination, mode)
-    return pull.pull_list().drop("mode", "pick_no")
+    return pull.written_list.drop("mode", "pick_no")
 
 
-def _reports(
-    spark: SparkSession,
-    source: str,
-    file_name: str,
-    records_of: Callable[[Inventory, PullMode], DataFrame],
-) -> DataFrame:
-    """Write one report per mode, and return their records with the fields joined by ``|``."""
-    inventory = Inventory.open(spark, source).load(REQUEST_TABLES)
+def _write_reports(spark: SparkSession, file_name: str, reports: dict[str, DataFrame]) -> DataFrame:
+    """Write each mode's report, and return their records with the fields joined by ``|``."""
     draft = Destination.temporary(spark).begin()
 
-    def write(mode: PullMode) -> DataFrame:
-        records = records_of(inventory, mode)
-        draft.write(f"{mode.name}/{file_name}", records, csv_files.write_report)
-        return records.select(
-            F.lit(mode.name).alias("mode"),
-            "record_no",
-            "kind",
-            "request_id",
-            F.array_join("fields", "|").alias("content"),
-        )
-
-    reports = map_concurrently(spark, write, BOTH_MODES)
+    def write(mode: str) -> DataFrame:
+        with sorted_once(reports[mode]) as records:
+            draft.write(f"{mode}/{file_name}", records, csv_files.write_report)
+            content = F.array_join("fields", "|").alias("content")
+            numbered = number_rows(records.select("kind", "request_id", content), "record_no")
+        return numbered.select(F.lit(mode).alias("mode"), "*")
+
+    written = map_concurrently(spark, write, reports)
     draft.publish()
-    return union_all(reports)
+    return union_all(written)

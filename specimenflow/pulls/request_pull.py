@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.pulls.extract import extract_if_few
 from specimenflow.pulls.layout import pull_list_records, type_count_records
 from specimenflow.pulls.matching import RequestPull, parse_requests
 from specimenflow.rules import SERUM, PullMode, RequestRules, pull_mode
 from specimenflow.sinks import csv_files
 from specimenflow.sources.inventory import Inventory
 from specimenflow.sources.request_files import read_requests
-from specimenflow.storage.releases import Destination, Writer
+from specimenflow.storage.releases import Destination
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +34,7 @@ def run_request_pull(
     *,
     strict: bool = False,
     grouped: bool = False,
+    one_header: bool = False,
     rules: RequestRules = RequestRules(),
 ) -> RequestPull:
     """Answer requests, given as a table or as paths of CSV files, and publish four CSV outputs.
@@ -42,6 +42,7 @@ def run_request_pull(
     They are the pull list, the counts per type, the unmatched requests and the requests rejected
     for their count. ``strict`` fails on a rejected request before anything is written. ``grouped``
     lays the first two out for reading, as ``pulls.layout`` describes, instead of as plain tables.
+    With ``one_header`` a plain table's parts can be put end to end; otherwise each has the header.
     """
     mode = pull_mode(mode)
     draft = destination.begin(inputs=inventory.paths.values())
@@ -51,19 +52,31 @@ def run_request_pull(
     if strict:
         _require_readable_counts(requests, mode)
 
-    pull = RequestPull.of(extract_if_few(inventory, requests.select("study_num")), [mode], rules)
-    files = {
-        **(_grouped_files(pull) if grouped else _plain_files(pull)),
-        UNMATCHED_FILE: (pull.unmatched().drop("mode"), csv_files.write_csv),
-        REJECTED_FILE: (pull.rejected().drop("mode"), csv_files.write_csv),
-    }
-    draft.for_each(files, lambda name: draft.write(name, *files[name]))
+    pull = RequestPull.of(inventory, [mode], rules)
     totals = pull.availability.agg(
         F.count("*").alias("accepted_requests"),
         F.count_if(F.col("available") == 0).alias("unmatched_requests"),
         F.coalesce(F.sum("listed"), F.lit(0)).alias("listed_specimens"),
     )
-    release = draft.publish(mode=mode.name, **totals.first().asDict())
+    plain = csv_files.write_joinable_csv if one_header else csv_files.write_csv
+    main = csv_files.write_report if grouped else plain
+    facts = {}
+
+    def write_list() -> None:
+        rows = pull_list_records(pull, mode) if grouped else pull_list_file(pull.written_list)
+        draft.write(csv_files.PULL_LIST_FILE, rows, main)
+
+    def write_counts() -> None:
+        rows = type_count_records(pull, mode) if grouped else type_count_file(pull.type_counts())
+        draft.write(csv_files.TYPE_COUNT_FILE, rows, main)
+
+    def write_others() -> None:
+        draft.write(UNMATCHED_FILE, pull.unmatched().drop("mode"), plain)
+        draft.write(REJECTED_FILE, pull.rejected().drop("mode"), plain)
+        facts.update(totals.first().asDict())
+
+    draft.for_each([write_list, write_counts, write_others], lambda write: write())
+    release = draft.publish(mode=mode.name, **facts)
     log.info("request pull: %s", release.facts)
     return pull
 
@@ -79,20 +92,6 @@ def type_count_file(counts: DataFrame) -> DataFrame:
     return csv_files.under_header(counts, csv_files.TYPE_COUNT_HEADER, order)
 
 
-def _plain_files(pull: RequestPull) -> dict[str, tuple[DataFrame, Writer]]:
-    return {
-        csv_files.PULL_LIST_FILE: (pull_list_file(pull.pull_list()), csv_files.write_csv),
-        csv_files.TYPE_COUNT_FILE: (type_count_file(pull.type_counts()), csv_files.write_csv),
-    }
-
-
-def _grouped_files(pull: RequestPull) -> dict[str, tuple[DataFrame, Writer]]:
-    return {
-        csv_files.PULL_LIST_FILE: (pull_list_records(pull), csv_files.write_report),
-        csv_files.TYPE_COUNT_FILE: (type_count_records(pull), csv_files.write_report),
-    }
-
-
 def _require_readable_counts(requests: DataFrame, mode: PullMode) -> None:
     rejected = parse_requests(requests, [mode]).where("rejected")
     count, first = rejected.agg(F.count("*"), F.min("request_id")).first()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from specimenflow.functions.parsing import date_pattern
+
 # Values of ``specimens.activity_status_id``.
 ACTIVE = 1
 CLOSED = 2
@@ -46,13 +48,19 @@ class StockRules:
 
 @dataclass(frozen=True)
 class RequestRules(StockRules):
-    """What makes a specimen available to a request for a patient and an approximate date."""
+    """What makes a specimen available to a request for a patient and an approximate date.
+
+    ``date_styles`` are the ways a date may be written, best first, if not only as yyyy-M-d.
+    """
 
     study: str = REQUEST_STUDY
     tolerance_days: int = 5
     allowed_labels: tuple[str, ...] = REUSABLE_LABELS
+    date_styles: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        for style in self.date_styles:
+            date_pattern(style)
         if self.tolerance_days < 0:
             raise ValueError(f"tolerance_days must not be negative: {self.tolerance_days}")
 

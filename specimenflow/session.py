@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort wherever the measured partitions of one side are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that are kept for several writes get as many partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One job compiles more than the default hundred classes, and the jobs share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression is most of the cost of building a plan.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from specimenflow.functions.text import csv_line
+from specimenflow.storage.files import Location
 
 # The files that staff receive: their names, and the heading of each column.
 PULL_LIST_FILE = "specimens.csv"
@@ -29,17 +32,32 @@ TYPE_COUNT_HEADER = {
     "specimen_count": "specimenCount",
 }
 
+# Quotes are doubled and outer spaces are kept.
+_DIALECT = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Sorts before every part that Spark writes.
+HEADER_PART = "part-0-header.csv"
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV with a header in every part. Quotes are doubled and outer spaces are kept."""
-    rows.write.partitionBy(*partition_by).csv(
-        path,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write CSV with a header in every part, so that each can be read alone."""
+    rows.write.partitionBy(*partition_by).csv(path, header=True, **_DIALECT)
+
+
+def write_joinable_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV whose parts, put end to end, are one file: the first holds just the header."""
+    rows.write.csv(path, **_DIALECT)
+    write_header_part(rows.sparkSession, path, rows.columns)
+
+
+def write_header_part(spark: SparkSession, path: str, headings: Sequence[str]) -> None:
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(headings)
+    (Location(spark, path) / HEADER_PART).create(header.getvalue().encode())
 
 
 def read_csv(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
@@ -54,8 +72,8 @@ def under_header(rows: DataFrame, header: Mapping[str, str], order_by: Sequence[
 
 
 def write_report(records: DataFrame, path: str) -> None:
-    """Write records of any width by ``record_no``; one without ``fields`` is an empty line.
+    """Write sorted records of any width; one without ``fields`` is an empty line.
 
     The header is a record like the others, so the parts put end to end are the report.
     """
-    records.orderBy("record_no").select(csv_line("fields")).write.text(path)
+    records.select(csv_line("fields")).write.text(path)

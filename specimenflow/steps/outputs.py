@@ -47,7 +47,7 @@ def grouped_report_sink(spark: SparkSession, source: str) -> DataFrame:
     """The numbered text lines of the plasma pull list that staff receive."""
     path = scratch_path(spark, "report")
     pull = RequestPull.of(Inventory.open(spark, source), [PLASMA])
-    csv_files.write_report(pull_list_records(pull), path)
+    csv_files.write_report(pull_list_records(pull, PLASMA), path)
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",

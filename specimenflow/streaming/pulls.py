@@ -39,7 +39,7 @@ class RequestPullStream(StreamJob):
         self._stock = matching.shelve(matching.request_stock(inventory, [mode], rules))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return matching.parse_requests(stream, [self._mode])
+        return matching.parse_requests(stream, [self._mode], self._rules)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         stock = filters.keep_listed_patients(self._stock, batch)
@@ -106,7 +106,8 @@ class BackorderStream(StreamJob):
         return union_all([requests, positions])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        asked = matching.parse_requests(batch.where("request_id IS NOT NULL"), [self._mode])
+        asked = batch.where("request_id IS NOT NULL")
+        asked = matching.parse_requests(asked, [self._mode], self._rules)
         request = ["request_id", "mode", "pnumber", "request_date"]
         new_requests = self._REQUESTS.append(draft, asked.select(request))
         stored = batch.join(self._specimens, "specimen_id").join(self._containers, "container_id")

@@ -4,11 +4,8 @@ from itertools import chain
 import pytest
 
 from specimenflow import Inventory, PullMode, RequestRules, run_cohort_pull, run_request_pull
-from specimenflow.plans.filters import keep_listed_patients
-from specimenflow.plans.stock import stored_specimens
 from specimenflow.pulls import queries, sql
 from specimenflow.pulls.cohort import picks_in_few_containers
-from specimenflow.pulls.extract import extract_patients
 from specimenflow.pulls.matching import RequestPull
 from specimenflow.pulls.picking import PICK_SHEETS, run_pick_sheets
 from specimenflow.pulls.request_pull import RejectedRequests
@@ -81,14 +78,6 @@ def test_study_tolerance_and_types_are_parameters(clinic):
     assert list(bag(pull.pull_list().select("request_id", "inventory_id"))) == [(6, "A301")]
 
 
-def test_extracting_a_few_patients_changes_nothing_about_their_stock(spark, messy):
-    few = table_of(spark, [("PA002",), ("PA003",), ("PA003",), ("nobody",), (None,)], "pnumber")
-    extract = extract_patients(messy, few)
-    expected = bag(keep_listed_patients(stored_specimens(messy), few))
-    assert expected and bag(stored_specimens(extract)) == expected
-    assert extract["specimens"].count() < messy["specimens"].count() / 4
-
-
 def test_a_pull_for_few_of_many_patients_is_complete(spark, sample_folder, destination):
     whole = f"SELECT * EXCLUDE (line_no) FROM ({sql.COHORT_PULL})"
     few = sorted({row.pnumber for row in records(run_sql(sample_folder, whole))})[:3]
@@ -123,6 +112,23 @@ def test_report_parts_read_in_order_as_one_file(many_partitions, messy, messy_fo
         assert ["|".join(row) for row in chain(*parts)] == expected["content"].to_pylist()
 
 
+def test_plain_parts_can_be_joined_under_one_header(
+    many_partitions, messy, messy_folder, destination
+):
+    run_request_pull(messy, messy["pull_requests"], destination, one_header=True)
+    parts = csv_parts(destination.latest().path("specimens.csv"))
+    wanted = "WHERE mode = 'serum' AND kind IN ('header', 'row') ORDER BY record_no"
+    expected = run_sql(messy_folder, f"FROM ({sql.PULL_LIST_REPORT}) {wanted}")
+    assert len(parts) > 2
+    assert ["|".join(row) for row in chain(*parts)] == expected["content"].to_pylist()
+
+
+@pytest.mark.parametrize("style", ["", "yy-M-d", "yyyy-M", "yyyyMd", "d M yyyy", "yyyy-M-d-d"])
+def test_an_invalid_date_style_is_refused(style):
+    with pytest.raises(ValueError, match="date style"):
+        RequestRules(date_styles=("yyyy-M-d", style))
+
+
 def test_the_cohort_pull_takes_a_list_of_patients_and_types(clinic, destination):
     run_cohort_pull(clinic, ["P3", "P1", "P2", "P1", "P9"], destination, types=["Plasma"])
     assert data_lines(destination.latest().path("specimens.csv"), PULL_HEADER) == [
