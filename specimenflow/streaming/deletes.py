@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from specimenflow.deletes.cascade import CHANGED_TABLES, kept_rows, removals_for
+from specimenflow.deletes.cascade import CHANGED_TABLES
+from specimenflow.operators.joins import keep_matching, look_up
+from specimenflow.operators.tables import union_all
 from specimenflow.sources.inventory import Inventory
-from specimenflow.storage.releases import Destination, Draft, Release
+from specimenflow.storage.releases import Destination, Draft
+from specimenflow.storage.scratch import materialize
 from specimenflow.streaming.job import StreamJob
 from specimenflow.streaming.tables import GrowingTable
 
@@ -15,25 +21,64 @@ class CascadeDeleteStream(StreamJob):
     """Apply each batch of ``delete_keys`` to what the batches before it left.
 
     Keys arrive in any order, so every dispatch of a removed specimen is tested. A batch does not
-    rewrite five large tables. It appends to one log of removed ids, and the current tables are the
-    original ones without those rows, which makes all five change in the same instant.
+    rewrite five large tables. It appends to one log of removed ids, and publishes each table as
+    "the original without those rows", so all five change in the same instant. ``Inventory.open``
+    reads them from the destination.
+
+    Tables and logs are narrowed to the batch's keys and parents at their scans, so a batch shuffles
+    only what it touches.
     """
 
-    REMOVALS = GrowingTable("removals")
+    REMOVALS = GrowingTable("removals", sorted_by="id")
 
     def __init__(self, inventory: Inventory, destination: Destination) -> None:
         super().__init__(destination)
         self._original = inventory.load(CHANGED_TABLES)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        removals = removals_for(self._as_of(draft.previous), batch, all_dispatches=True)
-        self.REMOVALS.append(draft, removals.drop("seq"))
+        original = self._original
+        specimens = self._newly_listed(batch, draft)
+        links = keep_matching(original["dispatch_specimens"], "specimen_id", specimens.select("id"))
+        links = materialize(links.select("id", "dispatch_id"))
+        dispatches = self._emptied(draft, "dispatch_specimens", links, "dispatch_id", "dispatches")
+        visits = self._emptied(
+            draft, "specimens", specimens, "collection_event_id", "collection_events"
+        )
+        removed = {
+            "specimens": specimens,
+            "dispatch_specimens": links,
+            "dispatches": dispatches,
+            "event_attrs": keep_matching(original["event_attrs"], "collection_event_id", visits),
+            "collection_events": visits,
+        }
+        ids = (removed[name].select(F.lit(name).alias("table_name"), "id") for name in removed)
+        self.REMOVALS.append(draft, union_all(ids))
+
+        original.carry_over(draft)
+        log = draft.outputs[self.REMOVALS.name].paths
+        for table in CHANGED_TABLES:
+            without = {"paths": log, "table_name": table}
+            draft.outputs[table] = replace(draft.outputs[table], without=without)
 
-    def inventory(self) -> Inventory:
-        """The inventory as the last finished batch left it."""
-        return self._as_of(self.destination.latest())
+    def _newly_listed(self, batch: DataFrame, draft: Draft) -> DataFrame:
+        barcodes = batch.select("inventory_id")
+        listed = keep_matching(self._original["specimens"], "inventory_id", barcodes)
+        listed = materialize(listed.select("id", "collection_event_id"))
+        if not draft.previous:
+            return listed
+        gone = self.REMOVALS.read(draft).where("table_name = 'specimens'")
+        return materialize(listed.join(look_up(gone, "id", listed.select("id")), "id", "left_anti"))
 
-    def _as_of(self, release: Release | None) -> Inventory:
-        if release is None:
-            return self._original
-        return self._original.replace(**kept_rows(self._original, self.REMOVALS.read(release)))
+    def _emptied(
+        self, draft: Draft, children: str, removed: DataFrame, pointer: str, parents: str
+    ) -> DataFrame:
+        """The ``id`` of the parents that have now lost as many children as they had."""
+        tally = GrowingTable(f"{parents}_losses", sorted_by=pointer)
+        touched = tally.append(draft, removed.groupBy(pointer).agg(F.count("*").alias("lost")))
+        touched = touched.select(pointer)
+        had = keep_matching(self._original[children], pointer, touched)
+        had = had.selectExpr(pointer, "1L AS n")
+        lost = look_up(tally.read(draft), pointer, touched).selectExpr(pointer, "-lost AS n")
+        empty = had.union(lost).groupBy(F.col(pointer).alias("id")).agg(F.sum("n").alias("left"))
+        existing = keep_matching(self._original[parents].select("id"), "id", touched)
+        return materialize(existing.join(empty.where("left = 0"), "id", "left_semi"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from specimenflow.exports.rows import describe_for_export, locate_unpulled
 from specimenflow.exports.table import EXPORT_TABLE
-from specimenflow.operators.joins import keep_matching
+from specimenflow.operators.joins import look_up
 from specimenflow.plans import filters, joins
 from specimenflow.rules import StockRules
 from specimenflow.sources.inventory import Inventory
@@ -16,6 +17,8 @@ from specimenflow.storage.scratch import materialize
 from specimenflow.streaming.job import StreamJob
 from specimenflow.streaming.tables import GrowingTable, KeyedTable
 
+_TOP = "top_specimen_id"
+
 
 class ExportStream(StreamJob):
     """Export each specimen of a stream once both it and its top have arrived, in either order.
@@ -23,11 +26,14 @@ class ExportStream(StreamJob):
     Any specimen may later be named as a top, so the few columns that a top supplies are kept for
     all of them. They are kept in a table, not in the state of a stream-stream join, where all
     aliquots of one top would sit in one partition and no specimen could ever be let go.
+
+    Tops and waiting aliquots are stored by top id. A batch reads the ranges of ids that it touches
+    and appends its changes, so an aliquot whose top never comes costs later batches nothing.
     """
 
     EXPORT = KeyedTable(EXPORT_TABLE, key=("inventory_id",))
-    WAITING = "waiting_specimens"
-    _TOPS = GrowingTable("tops")
+    WAITING = KeyedTable("waiting_specimens", sorted_by=_TOP, key=("specimen_id",))
+    _TOPS = GrowingTable("tops", sorted_by=_TOP)
 
     def __init__(
         self, inventory: Inventory, destination: Destination, rules: StockRules = StockRules()
@@ -41,23 +47,24 @@ class ExportStream(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         self._TOPS.append(draft, joins.top_rows(batch))
-        candidates = filters.keep_active(joins.specimen_rows(batch), self._rules.active_status)
-        candidates = candidates.where("top_specimen_id IS NOT NULL")
-        if draft.has(self.WAITING):
-            candidates = candidates.unionByName(draft.read(self.WAITING))
+        new = filters.keep_active(joins.specimen_rows(batch), self._rules.active_status)
+        candidates = new.dropna(subset=[_TOP]).withColumn("waited", F.lit(False))
+        if draft.previous:
+            arrived = batch.select("id")
+            woken = self.WAITING.read_part(draft, lambda rows: look_up(rows, _TOP, arrived))
+            candidates = materialize(candidates.union(woken.withColumn("waited", F.lit(True))))
 
-        tops = _only_for(self._TOPS.read(draft), candidates, "top_specimen_id")
-        topped = materialize(candidates.join(tops, "top_specimen_id", "left"))
-        still_waiting = topped.where("has_top IS NULL").select(*candidates.columns)
-        draft.outputs[self.WAITING] = draft.store(self.WAITING, still_waiting)
+        tops = look_up(self._TOPS.read(draft), _TOP, candidates.select(_TOP))
+        topped = materialize(candidates.join(tops, _TOP, "left"))
+        self.WAITING.upsert(
+            draft,
+            topped.where("has_top IS NULL").select(*new.columns),
+            deleted=topped.where("waited").select("specimen_id", _TOP),
+        )
 
         ready = filters.keep_with_top(topped)
-        positions = _only_for(self._inventory["specimen_positions"], ready, "specimen_id")
+        positions = self._inventory["specimen_positions"]
+        positions = look_up(positions, "specimen_id", ready.select("specimen_id"))
         inventory = self._inventory.replace(specimen_positions=positions)
         unpulled = locate_unpulled(ready, inventory, self._rules)
         self.EXPORT.upsert(draft, describe_for_export(unpulled, inventory))
-
-
-def _only_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table that a batch asks for. A small batch then shuffles only those."""
-    return keep_matching(table, key, batch.select(key))

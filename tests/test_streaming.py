@@ -3,12 +3,17 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from specimenflow import Inventory
 from specimenflow.deletes.cascade import CHANGED_TABLES, removals_for
+from specimenflow.exports.rows import export_rows
 from specimenflow.exports.sql import EXPORT_ROWS
 from specimenflow.pulls import sql
 from specimenflow.storage.releases import Draft
@@ -37,8 +42,11 @@ class Inbox:
 
 
 @pytest.fixture
-def feed(spark, tmp_path, messy_folder, monkeypatch):
-    """Feed shuffled tables in two batches. The first crashes before, then after, publishing."""
+def feed(spark, tmp_path, messy_folder, destination, monkeypatch):
+    """Feed shuffled tables in two batches. The first crashes before, then after, publishing.
+
+    Every start is by a new job, and what is returned is the last release.
+    """
     publish = Draft.publish
 
     def crash_before(draft, **facts):
@@ -48,7 +56,7 @@ def feed(spark, tmp_path, messy_folder, monkeypatch):
         publish(draft, **facts)
         raise Stopped
 
-    def run(job, *tables, combine=lambda stream: stream):
+    def run(new_job, *tables, combine=lambda stream: stream, after_batch=lambda: None):
         inboxes = [Inbox(spark, tmp_path, table) for table in tables]
         stream = combine(*(inbox.stream for inbox in inboxes))
         for half, crashes in enumerate([[crash_before, crash_after], []]):
@@ -60,33 +68,33 @@ def feed(spark, tmp_path, messy_folder, monkeypatch):
                 with monkeypatch.context() as patch:
                     patch.setattr(Draft, "publish", crash)
                     with pytest.raises(StreamingQueryException, match="Stopped"):
-                        job.catch_up(stream)
-            job.catch_up(stream)
-        assert job.destination.latest().number == 2
-        return job
+                        new_job(destination).catch_up(stream)
+            new_job(destination).catch_up(stream)
+            after_batch()
+        assert destination.latest().number == 2
+        return destination.latest()
 
     return run
 
 
-def test_requests_are_answered_once(feed, messy, messy_folder, destination):
-    job = feed(RequestPullStream(messy, destination), "pull_requests")
-    pull_list = job.read(job.PULL_LIST).drop("pick_no")
+def test_requests_are_answered_once(feed, messy, messy_folder):
+    release = feed(partial(RequestPullStream, messy), "pull_requests")
+    pull_list = release.read("pull_list").drop("pick_no")
     assert_equals_sql(pull_list, messy_folder, sql.PLASMA_REQUEST_PULL)
-    statuses = f"SELECT request_id FROM ({sql.PLASMA_SHORTFALL}) WHERE status = '%s'"
-    for table in (job.UNMATCHED, job.REJECTED):
-        expected = statuses.replace("%s", table.name)
-        assert_equals_sql(job.read(table).select("request_id"), messy_folder, expected)
+    for status in ("unmatched", "rejected"):
+        expected = f"SELECT request_id FROM ({sql.PLASMA_SHORTFALL}) WHERE status = '{status}'"
+        assert_equals_sql(release.read(status).select("request_id"), messy_folder, expected)
 
 
-def test_each_cohort_patient_is_served_once(feed, messy, messy_folder, destination):
-    job = feed(CohortPullStream(messy, destination), "pull_patients")
+def test_each_cohort_patient_is_served_once(feed, messy, messy_folder):
+    release = feed(partial(CohortPullStream, messy), "pull_patients")
     expected = f"SELECT * EXCLUDE (line_no) FROM ({sql.COHORT_PULL})"
-    assert_equals_sql(job.read(job.PULL_LIST), messy_folder, expected)
+    assert_equals_sql(release.read("pull_list"), messy_folder, expected)
 
 
-def test_backorders_fill_whichever_side_comes_first(feed, messy, messy_folder, destination):
-    job = BackorderStream(messy, destination)
-    feed(job, "pull_requests", "specimen_positions", combine=job.combine)
+def test_backorders_fill_whichever_side_comes_first(feed, messy, messy_folder):
+    tables = ("pull_requests", "specimen_positions")
+    release = feed(partial(BackorderStream, messy), *tables, combine=BackorderStream.combine)
     found = defaultdict(list)
     serum = f"{sql.WITH_PULLS} FROM matches WHERE mode = 'serum' ORDER BY pick_no"
     for match in records(run_sql(messy_folder, serum)):
@@ -96,30 +104,34 @@ def test_backorders_fill_whichever_side_comes_first(feed, messy, messy_folder, d
         barcodes = found[request.request_id]
         status = "matched" if barcodes else "open" if request.request_date else "bad_date"
         expected[request.request_id, status, len(barcodes), next(iter(barcodes), None)] += 1
-    assert bag(job.read(job.FILL)) == expected
+    assert bag(release.read("request_fill")) == expected
+
 
+def test_every_batch_publishes_five_consistent_tables(spark, feed, messy, destination, tmp_path):
+    def compare_with_one_delete():
+        keys = spark.read.parquet(str(tmp_path / "inbox-delete_keys"))
+        at_once = bag(removals_for(messy, keys, all_dispatches=True).drop("seq"))
+        assert bag(destination.latest().read("removals")) == at_once
+        current = Inventory.open(spark, destination.folder)
+        for table in CHANGED_TABLES:
+            kept = Counter(row for row in bag(messy[table]) if (table, row[0]) not in at_once)
+            assert bag(current[table]) == kept
+        assert export_rows(current).join(keys, "inventory_id").isEmpty()
 
-def test_parents_are_removed_when_a_later_batch_empties_them(feed, messy, destination):
-    job = feed(CascadeDeleteStream(messy, destination), "delete_keys")
-    at_once = bag(removals_for(messy, messy["delete_keys"], all_dispatches=True).drop("seq"))
-    assert bag(job.read(job.REMOVALS)) == at_once
-    current = job.inventory()
-    for table in CHANGED_TABLES:
-        kept = Counter(row for row in bag(messy[table]) if (table, row[0]) not in at_once)
-        assert bag(current[table]) == kept
+    feed(partial(CascadeDeleteStream, messy), "delete_keys", after_batch=compare_with_one_delete)
 
 
-def test_aliquots_wait_for_their_top(feed, messy, messy_folder, destination):
-    job = feed(ExportStream(messy, destination), "specimens")
-    assert_equals_sql(job.read(job.EXPORT), messy_folder, EXPORT_ROWS)
+def test_aliquots_wait_for_their_top(feed, messy, messy_folder):
+    release = feed(partial(ExportStream, messy), "specimens")
+    assert_equals_sql(release.read("specimen_webtable"), messy_folder, EXPORT_ROWS)
     orphans = """SELECT id AS specimen_id FROM specimens WHERE activity_status_id = 1
                  AND top_specimen_id NOT IN (SELECT id FROM specimens)"""
-    waiting = destination.latest().read(job.WAITING)
+    waiting = release.read("waiting_specimens")
     assert_equals_sql(waiting.select("specimen_id"), messy_folder, orphans)
 
 
-def test_late_rows_correct_their_day(feed, messy, messy_folder, destination):
-    job = feed(DailyIntakeStream(destination), "specimens")
+def test_late_rows_correct_their_day(feed, messy, messy_folder):
+    release = feed(DailyIntakeStream, "specimens")
     days = defaultdict(list)
     for row in table_records(messy_folder, "specimens"):
         if row.created_at:
@@ -129,12 +141,13 @@ def test_late_rows_correct_their_day(feed, messy, messy_folder, destination):
         amounts = [row.quantity for row in rows if row.quantity is not None]
         tops = sum(row.top_specimen_id == row.id for row in rows)
         expected[(*day, len(rows), tops, sum(amounts) if amounts else None)] += 1
-    assert bag(job.read(job.TOTALS)) == expected
-    assert bag(job.read(job.UNDATED)) == bag(messy["specimens"].where("created_at IS NULL"))
+    assert bag(release.read("daily_intake")) == expected
+    undated = messy["specimens"].where("created_at IS NULL")
+    assert bag(release.read("undated_specimens")) == bag(undated)
 
 
-def test_sessions_equal_one_sorted_walk(feed, messy_folder, destination):
-    job = feed(ProcessingSessionStream(destination), "specimens")
+def test_sessions_equal_one_sorted_walk(feed, messy_folder):
+    release = feed(ProcessingSessionStream, "specimens")
     aliquots = [
         (row.current_center_id, row.created_at, row.parent_specimen_id)
         for row in table_records(messy_folder, "specimens")
@@ -146,7 +159,7 @@ def test_sessions_equal_one_sorted_walk(feed, messy_folder, destination):
             sessions.append((centre, [], set()))
         sessions[-1][1].append(time)
         sessions[-1][2].add(parent)
-    assert bag(job.read(job.SESSIONS)) == Counter(
+    assert bag(release.read("sessions")) == Counter(
         (centre, times[0], times[-1], len(times), len(parents))
         for centre, times, parents in sessions
     )
@@ -167,6 +180,56 @@ def test_a_late_row_bridges_two_sessions(spark, tmp_path, destination):
     assert list(bag(job.read(job.SESSIONS))) == [merged]
 
 
+def rows_shuffled(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def rows_shuffled_or_written(action):
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        rows = writer._df
+        counts.append(len(rows.collect()))
+        counts.append(rows_shuffled(rows._jdf.queryExecution().executedPlan()))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", counting):
+        action()
+    return sum(counts)
+
+
+@pytest.mark.parametrize("kind", ["export", "sessions", "delete"])
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_history(
+    spark, tmp_path, destination, kind
+):
+    def specimen(n):
+        top, made = n if n % 2 else -n, datetime(2020, 1, 1) + timedelta(hours=5 * n)
+        return (n, f"S{n}", top, inventories.SERUM, 10, 1, 1, made, None, top)
+
+    tables = inventories.CLINIC | {
+        "specimens": [specimen(n) for n in range(1, 5000)],
+        "specimen_positions": [(n, 2, "A1") for n in range(1, 5000)],
+        "dispatch_specimens": [(n, 1, n) for n in range(1, 5000)],
+    }
+    inventory = Inventory.open(spark, inventories.write(tmp_path / "source", tables))
+    job = {
+        "export": ExportStream(inventory, destination),
+        "sessions": ProcessingSessionStream(destination),
+        "delete": CascadeDeleteStream(inventory, destination),
+    }[kind]
+    large, small = (
+        job.prepare(inventory["specimens"].where(f"id {op} 4995")) for op in ("<", ">=")
+    )
+    job.process(large, 0)
+    assert 0 < rows_shuffled_or_written(lambda: job.process(small, 1)) < 500
+
+
 def test_merging_folders_keeps_rows_and_latest_versions(spark, destination):
     log, keyed = GrowingTable("log", fan_in=2), KeyedTable("keyed", fan_in=2, key=("k",))
     folders = []
