@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specimenflow.exports.by_study import MANIFEST, run_export_by_study
 from specimenflow.exports.fit import fit_violations
+from specimenflow.exports.load_package import CONTROL_TOTALS, run_load_package
 from specimenflow.exports.rows import export_rows
 from specimenflow.exports.table import EXPORT_TABLE, run_export
 from specimenflow.exports.visit_attributes import VISIT_ATTRIBUTES, run_visit_attributes
@@ -33,6 +34,12 @@ def export_fit_violations(spark: SparkSession, source: str) -> DataFrame:
     return fit_violations(export_rows(Inventory.open(spark, source)))
 
 
+def export_load_package(spark: SparkSession, source: str) -> DataFrame:
+    """The declaration and control totals of each column in the export's MySQL load file."""
+    release = run_load_package(Inventory.open(spark, source), Destination.temporary(spark))
+    return release.read(CONTROL_TOTALS)
+
+
 def visit_attribute_table(spark: SparkSession, source: str) -> DataFrame:
     """Each visit's latest form answers in one row."""
     release = run_visit_attributes(Inventory.open(spark, source), Destination.temporary(spark))
