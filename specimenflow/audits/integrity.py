@@ -7,27 +7,18 @@ from pyspark.sql import functions as F
 
 from specimenflow.operators.tables import constant_rows, union_all
 from specimenflow.sources.inventory import Inventory
-from specimenflow.sources.schemas import INVENTORY_TABLES, key_column
+from specimenflow.sources.schemas import INVENTORY_TABLES, REFERENCES, REQUIRED_COLUMNS, key_column
 from specimenflow.storage.releases import Destination, Release
 from specimenflow.storage.scratch import materialize
 
 SUMMARY = "integrity_summary"
 BROKEN_ROWS = "broken_rows"
 
-# For each table, its referring columns and the table or code list that each refers to.
+# The references that exports, pulls and deletes follow.
 FOREIGN_KEYS = {
-    "specimens": {
-        "top_specimen_id": "specimens",
-        "specimen_type_id": "specimen_type",
-        "collection_event_id": "collection_events",
-        "current_center_id": "center",
-    },
-    "collection_events": {"patient_id": "patients"},
-    "patients": {"study_id": "study"},
-    "specimen_positions": {"specimen_id": "specimens", "container_id": "containers"},
-    "containers": {"top_container_id": "containers", "container_type_id": "container_type"},
-    "dispatch_specimens": {"dispatch_id": "dispatches", "specimen_id": "specimens"},
-    "event_attrs": {"collection_event_id": "collection_events"},
+    table: {column: targets[column] for column in targets if column in REQUIRED_COLUMNS[table]}
+    for table, targets in REFERENCES.items()
+    if targets.keys() & REQUIRED_COLUMNS[table].keys()
 }
 
 _COLUMNS = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]

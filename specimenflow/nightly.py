@@ -16,7 +16,7 @@ from specimenflow.pulls.request_pull import pull_list_file
 from specimenflow.rules import PLASMA, SERUM
 from specimenflow.sinks.csv_files import PULL_LIST_HEADER, read_csv, write_csv
 from specimenflow.sources.inventory import Inventory
-from specimenflow.sources.schemas import REQUIRED_COLUMNS
+from specimenflow.sources.schemas import INVENTORY_TABLES, NIGHTLY_INPUTS
 from specimenflow.storage.releases import Destination, Draft, Release, run_key
 from specimenflow.storage.scratch import discarding_intermediates
 
@@ -33,8 +33,8 @@ def run_nightly(
     is named, is pointed at the export. Started again on the same input after a stop, the run keeps
     every output that it had finished; publishing comes last.
     """
-    inventory.load(REQUIRED_COLUMNS)
-    key = run_key("nightly", inventory.fingerprint(REQUIRED_COLUMNS), table)
+    inputs = (*INVENTORY_TABLES, *NIGHTLY_INPUTS)
+    key = run_key("nightly", inventory.load(inputs).fingerprint(inputs), table)
     draft = destination.begin(inputs=inventory.paths.values(), run_key=key)
     if draft.already_published:
         return draft.previous
@@ -75,7 +75,7 @@ def _write_export(draft: Draft, inventory: Inventory, table: str | None) -> None
 def _write_request_pulls(draft: Draft, inventory: Inventory) -> None:
     missing = {name: mode for name, mode in REQUEST_PULLS.items() if not draft.has(name)}
     if missing:
-        rows = RequestPull.of(inventory, list(missing.values())).pull_list()
+        rows = RequestPull.of(inventory, list(missing.values())).written_list
         files = {
             name: pull_list_file(rows.where(F.col("mode") == mode.name))
             for name, mode in missing.items()

@@ -38,6 +38,13 @@ REQUIRED_COLUMNS = {
     "pull_requests": {"request_id": "bigint", "study_num": "string", "collection_date": "string"},
     "pull_patients": {"pnumber": "string"},
     "delete_keys": {"seq": "bigint", "inventory_id": "string"},
+    "site_patients": {"id": "bigint", "pnumber": "string"},
+    "patient_reviews": {
+        "id": "bigint",
+        "patient_a_id": "bigint",
+        "patient_b_id": "bigint",
+        "same_person": "boolean",
+    },
 }
 
 # Columns that only some jobs read. Their type is checked when they are present.
@@ -60,7 +67,31 @@ OPTIONAL_COLUMNS = {
     "pull_requests": {"count_text": "string"},
 }
 
-JOB_INPUTS = ("pull_requests", "pull_patients", "delete_keys")
+# For each table, its referring columns and the table or kind of code that each refers to.
+REFERENCES = {
+    "specimens": {
+        "top_specimen_id": "specimens",
+        "specimen_type_id": "specimen_type",
+        "collection_event_id": "collection_events",
+        "current_center_id": "center",
+        "parent_specimen_id": "specimens",
+        "original_collection_event_id": "collection_events",
+    },
+    "collection_events": {"patient_id": "patients"},
+    "patients": {"study_id": "study"},
+    "specimen_positions": {"specimen_id": "specimens", "container_id": "containers"},
+    "containers": {
+        "top_container_id": "containers",
+        "container_type_id": "container_type",
+        "parent_container_id": "containers",
+    },
+    "dispatches": {"sender_center_id": "center", "receiver_center_id": "center"},
+    "dispatch_specimens": {"dispatch_id": "dispatches", "specimen_id": "specimens"},
+    "event_attrs": {"collection_event_id": "collection_events"},
+}
+
+NIGHTLY_INPUTS = ("pull_requests", "pull_patients", "delete_keys")
+JOB_INPUTS = (*NIGHTLY_INPUTS, "site_patients", "patient_reviews")
 INVENTORY_TABLES = tuple(name for name in REQUIRED_COLUMNS if name not in JOB_INPUTS)
 
 # Narrower integers are accepted and widened: databases often keep their keys in 32 bits.

@@ -14,6 +14,7 @@ from specimenflow.sources.schemas import REQUIRED_COLUMNS, known_columns
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -30,7 +31,7 @@ def as_arrow(table: str, rows: list[tuple | dict]) -> pa.Table:
 
 
 def write(folder: Path, tables: dict[str, list]) -> str:
-    """Write all twelve tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for table in REQUIRED_COLUMNS:
         pq.write_table(as_arrow(table, tables.get(table, [])), folder / f"{table}.parquet")
@@ -257,4 +258,9 @@ def messy(seed: int) -> dict[str, list]:
         "pull_requests": [request(n) for n in range(400)],
         "pull_patients": [(n,) for n in [numbers[0], *draw.choices(numbers, k=25), None, "nobody"]],
         "delete_keys": [(2 * n - 9, barcode) for n, barcode in enumerate(barcodes)],
+        "site_patients": [(n, flawed(f"S{n % 9}")) for n in range(15, 60)],
+        "patient_reviews": [
+            (n, flawed(n % 60), n % 60 // 3 * 3 + draw.randrange(3), flawed(draw.random() < 0.8))
+            for n in range(100)
+        ],
     }

@@ -15,6 +15,7 @@ QUERY_MODULES = [
     "audits.queries",
     "reports.queries",
     "lineage.queries",
+    "maintenance.queries",
     "steps.stock",
     "steps.pulls",
     "steps.deletes",
