@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from specimenflow.llm.words import Ragged, ranges
+from specimenflow.llm.words import Ragged
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,8 @@ class SparseRows:
     values: np.ndarray
 
     def take(self, rows: np.ndarray) -> SparseRows:
-        sizes = self.features.offsets[rows + 1] - self.features.offsets[rows]
-        places = ranges(self.features.offsets[rows], sizes)
-        return SparseRows(Ragged.of_sizes(self.features.values[places], sizes), self.values[places])
+        values = Ragged(self.values, self.features.offsets)
+        return SparseRows(self.features.take(rows), values.take(rows).values)
 
     def row_sums(self, terms: np.ndarray) -> np.ndarray:
         return np.add.reduceat(terms, self.features.offsets[:-1], axis=-1)

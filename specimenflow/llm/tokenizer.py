@@ -6,7 +6,6 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +18,6 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The split pattern that these vocabularies were built with.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -46,30 +43,33 @@ def batch_encoder(encoding: tiktoken.Encoding) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids, the same that ``encode_ordinary`` gives; null has none.
 
     No token reaches from a visible character into a space after it. Texts are cut there, and each
-    distinct word is encoded once, which is several times faster than encoding every occurrence.
+    distinct word of a batch is encoded once. For the same reason the words can be encoded in one
+    call, and be told apart again by the lengths of their tokens.
     """
+    token_bytes = np.int64([len(each) for each in encoding.decode_tokens_bytes(range(encoding.n_vocab))])
 
-    def encode_word(word: str) -> bytes:
-        return encoding.encode_to_numpy(word, disallowed_special=()).tobytes()
-
-    cached = lru_cache(_CACHED_WORDS)(encode_word)
+    def encode_words(words: Ragged) -> Ragged:
+        joinable = _cut_marks(words.values)[words.offsets]
+        runs = texts_of(Ragged(words.values, words.offsets[~joinable])).to_pylist()
+        encoded = [encoding.encode_to_numpy(run, disallowed_special=()) for run in runs]
+        ids = np.concatenate([np.empty(0, np.uint32), *encoded])
+        return Ragged(ids, Ragged.of_sizes(ids, token_bytes[ids]).offsets.searchsorted(words.offsets))
 
     def encode(texts: pa.Array) -> Ragged:
-        encoded = text_bytes(texts)
-        before, after = encoded.values[:-1], encoded.values[1:]
-        is_cut = np.zeros(len(encoded.values) + 1, bool)
-        is_cut[1:-1] = (after == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
-        is_cut[encoded.offsets] = True
+        content = text_bytes(texts)
+        is_cut = _cut_marks(content.values)
+        is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = texts_of(Ragged(encoded.values, cuts)).dictionary_encode()
-        packed = [
-            cached(word) if len(word) <= _LONGEST_CACHED_WORD else encode_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        known = Ragged.of_sizes(np.frombuffer(b"".join(packed), np.uint32), lengths)
-        uses = words.indices.to_numpy()
-        ids = known.values.take(ranges(known.offsets[uses], lengths[uses]))
-        return Ragged(ids, Ragged.of_sizes(ids, lengths[uses]).offsets[cuts.searchsorted(encoded.offsets)])
+        words = texts_of(Ragged(content.values, cuts)).dictionary_encode()
+        by_word = encode_words(text_bytes(words.dictionary)).take(words.indices.to_numpy())
+        return Ragged(by_word.values, by_word.offsets[cuts.searchsorted(content.offsets)])
 
     return encode
+
+
+def _cut_marks(content: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether a space follows a visible ASCII character there."""
+    before, after = content[:-1], content[1:]
+    marks = np.zeros(len(content) + 1, bool)
+    marks[1:-1] = (after == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
+    return marks

@@ -40,6 +40,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes())
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        sizes = self.sizes()[rows]
+        return Ragged.of_sizes(self.values.take(ranges(self.offsets[rows], sizes)), sizes)
+
     def counted(self) -> tuple[Ragged, np.ndarray]:
         """Each row's distinct values in order, and how often the row holds each."""
         ordered = self.values.copy()
