@@ -149,17 +149,20 @@ def join_within_radius(
         for number, (first, width) in enumerate(blocks)
     ]
     slot = F.explode(F.array(*slots))
+    # A slot's fingerprints lie side by side, so a probe checks them all after one lookup.
     index = (
         indexed.withColumn("slot", slot)
         .withColumn("flip", F.explode(F.lit([0, *(1 << bit for bit in range(widest))])))
-        .withColumns({"slot": F.expr("slot ^ flip"), "indexed": F.col("fingerprint")})
-        .drop("size", "flip", "fingerprint")
+        .groupBy(F.expr("slot ^ flip").alias("slot"))
+        .agg(F.collect_set("fingerprint").alias("held"))
     )
     return (
         probes.withColumn("slot", slot)
         .join(F.broadcast(index), "slot")
-        .where(F.expr("bit_count(fingerprint ^ indexed)") <= settings.radius)
-        .drop("slot", "indexed")
+        .withColumn("near", F.explode("held"))
+        .where(F.expr("bit_count(fingerprint ^ near)") <= settings.radius)
+        .join(F.broadcast(indexed.withColumnRenamed("fingerprint", "near")), ["size", "near"])
+        .drop("slot", "held", "near")
     )
 
 
