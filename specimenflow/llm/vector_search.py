@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from specimenflow.storage.scratch import materialize
 _MAX_SQUARED_LENGTH = 9.2e18
 # Bounds are computed in floating point, and widened by this share to cover its rounding.
 _ROUNDING = 1e-12
+_QUERIES_AT_ONCE = 256
 
 
 def to_fixed_point(vector: Column | str, scale: int) -> Column:
@@ -44,8 +46,8 @@ class VectorIndex:
     pages: DataFrame
     page_count: int
 
-    def search(self, queries: DataFrame, k: int = 10, block_rows: int = 512) -> DataFrame:
-        """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    def search(self, queries: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+        """Each query's best rows, up to ``k``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``queries`` has the columns of the indexed table and follows the same rules. A row is no
         answer to the query with its own id, and ties go to the smaller id. Blocks of about
@@ -56,7 +58,9 @@ class VectorIndex:
         blocks, block_count = _grouped(queries, block_rows)
         blocks = blocks.toDF("block", "queries").withColumn("page", _every(self.page_count))
         pages = self.pages.withColumn("block", _every(block_count))
-        tile, tasks = ["page", "block"], shuffle_partitions(queries)
+        tasks = min(self.page_count * block_count, shuffle_partitions(queries))
+        # The sorted join brings a task's pages of one block together.
+        tile = ["block", "page"]
         tiles = pages.repartition(tasks, *tile).join(blocks.hint("merge"), tile)
         found = tiles.mapInArrow(partial(_search, k), "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -127,54 +131,69 @@ def _approximate(cell_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator
             )
 
 
+@dataclass(frozen=True)
+class _Page:
+    ids: np.ndarray
+    marks: np.ndarray
+    cells: np.ndarray
+    exact: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> _Page:
+        def matrix(name: str, kind: type = np.int64) -> np.ndarray:
+            return np.frombuffer(row[name].as_buffer(), kind).reshape(-1, row["dimensions"].as_py())
+
+        ids = np.frombuffer(row["ids"].as_buffer(), np.int64)
+        return cls(ids, matrix("marks"), matrix("cells", np.uint8), matrix("exact"))
+
+    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the least and greatest distance to anything in each row's cells."""
+        marks, dimension = self.marks.astype(float), np.arange(self.cells.shape[1])
+        low, high = marks[:-1][self.cells, dimension], marks[1:][self.cells, dimension]
+        centre, reach = (low + high) / 2, (high - low) / 2
+        reach += _ROUNDING * (np.abs(centre) + reach)
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries[start : start + _QUERIES_AT_ONCE].astype(float)
+            distance, doubt = -some @ centre.T, np.abs(some) @ reach.T
+            yield from zip(distance - doubt, distance + doubt)
+
+
+class _Best:
+    """One query's best ``k`` rows so far, best first."""
+
+    def __init__(self, query_id: int, k: int) -> None:
+        self.query_id, self.k = query_id, k
+        self.ids = self.scores = np.empty(0, np.int64)
+
+    def read(self, page: _Page, query: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> int:
+        """Read exact vectors until none of the page's others can be better; return how many."""
+        unread = np.flatnonzero((lower <= self._kth_distance()) & (page.ids != self.query_id))
+        if len(unread) > self.k:
+            unread = unread[lower[unread] <= np.partition(upper[unread], self.k - 1)[self.k - 1]]
+        unread, done = unread[np.argsort(lower[unread])], 0
+        while done < len(unread) and lower[unread[done]] <= self._kth_distance():
+            rows = unread[done : 2 * done + self.k]
+            ids = np.append(self.ids, page.ids[rows])
+            scores = np.append(self.scores, page.exact[rows] @ query)
+            best = np.lexsort((ids, -scores))[: self.k]
+            self.ids, self.scores, done = ids[best], scores[best], done + len(rows)
+        return done
+
+    def _kth_distance(self) -> float:
+        return -self.scores[-1] if len(self.scores) == self.k else math.inf
+
+
 def _search(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tile in batch.to_struct_array():
-            width = tile["dimensions"].as_py()
-            ids = np.frombuffer(tile["ids"].as_buffer(), np.int64)
-            marks, cells, exact = (
-                np.frombuffer(tile[name].as_buffer(), kind).reshape(-1, width)
-                for name, kind in [("marks", np.int64), ("cells", np.uint8), ("exact", np.int64)]
-            )
+    """What a block's queries found in one page lets them skip more of the next."""
+    tiles = (tile for batch in batches for tile in batch.to_struct_array())
+    for _, of_block in groupby(tiles, lambda tile: tile["block"].as_py()):
+        results: list[_Best] = []
+        for tile in of_block:
+            page, width = _Page.of(tile), tile["dimensions"].as_py()
             query_ids, queries = _matrix(tile["queries"], width)
             queries = queries[:, :width]
-            found = []
-            for query_id, query, *bounds in zip(query_ids, queries, *_bounds(queries, marks, cells)):
-                rows, scores = _read_until_certain(query, exact, *bounds, ids != query_id, k)
-                found.append(np.stack([np.full(len(rows), query_id), ids[rows], scores]))
-            yield pa.record_batch(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-
-def _bounds(
-    queries: np.ndarray, marks: np.ndarray, cells: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The least and greatest distance that each query can have to anything in each row's cells."""
-    marks, queries, dimension = marks.astype(float), queries.astype(float), np.arange(cells.shape[1])
-    low, high = marks[:-1][cells, dimension], marks[1:][cells, dimension]
-    centre, reach = (low + high) / 2, (high - low) / 2
-    distance = -queries @ centre.T
-    doubt = np.abs(queries) @ (reach + _ROUNDING * (np.abs(centre) + reach)).T
-    return distance - doubt, distance + doubt
-
-
-def _read_until_certain(
-    query: np.ndarray,
-    exact: np.ndarray,
-    lower: np.ndarray,
-    upper: np.ndarray,
-    allowed: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The page's best ``k`` rows and their scores. Rows are in order of id, which settles ties."""
-    if allowed.sum() > k:
-        allowed = allowed & (lower <= np.partition(upper[allowed], k - 1)[k - 1])
-    unread = np.flatnonzero(allowed)
-    unread = unread[np.argsort(lower[unread])]
-    rows = scores = np.empty(0, np.int64)
-    step = k
-    while len(unread) and (len(rows) < k or lower[unread[0]] <= -scores[-1]):
-        read, unread, step = unread[:step], unread[step:], 2 * step
-        rows, scores = np.append(rows, read), np.append(scores, exact[read] @ query)
-        best = np.lexsort((rows, -scores))[:k]
-        rows, scores = rows[best], scores[best]
-    return rows, scores
+            results = results or [_Best(query_id, k) for query_id in query_ids]
+            for best, query, bounds in zip(results, queries, page.bounds(queries)):
+                best.read(page, query, *bounds)
+        found = [[np.full_like(best.ids, best.query_id), best.ids, best.scores] for best in results]
+        yield pa.record_batch(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
