@@ -20,6 +20,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_per_row(files: DataFrame) -> DataFrame:
+    """Spread rows that each stand for a file, whose size Spark cannot see."""
+    return files.repartition(max(files.count(), 1))
+
+
 def row_key(id_column: str, *content: str) -> Column:
     """A short, non-null ``key`` that tells rows apart even if their id is null or repeated."""
     # The hash skips nulls, so their places are hashed as well.

@@ -1,6 +1,6 @@
 """HyperMinHash sketches (Yu and Weber, 2020) of sets of 64-bit hashes.
 
-A hash's first bits choose one of ``REGISTERS`` buckets. Each bucket's least hash is kept in 16 bits,
+A hash's first bits choose one of ``REGISTERS`` buckets. A bucket's least hash is kept in 16 bits,
 like a floating-point number::
 
     1 bit: borrowed | 5 bits: leading zeros | 10 bits: mantissa

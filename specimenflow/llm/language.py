@@ -84,7 +84,7 @@ class LanguageIdentifier:
         def predict_language(texts: pa.Array) -> pa.Array:
             return self._predict(texts)
 
-        return predict_language(text)
+        return predict_language(F.make_valid_utf8(text))
 
     def cross_entropies(self, texts: pa.Array) -> np.ndarray:
         """Bits per character, with a row for each text and a column for each language."""
@@ -128,7 +128,7 @@ def fit_language_identifier(
     """
     set_aside = F.pmod(F.xxhash64("text"), F.lit(settings.calibration_folds)) == 0
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("set_aside", set_aside)
+    labelled = labelled.withColumns({"set_aside": set_aside, "text": F.make_valid_utf8("text")})
     with discarding_intermediates(docs.sparkSession):
         counts = _frequent_grams(labelled, settings)
     trial = LanguageIdentifier(settings.order, _models(counts, "trial_uses", settings.order))

@@ -48,7 +48,7 @@ _ROWS_PER_BAND = 2
 _SCREEN_BITS = 18
 _SCAN_BYTES = 1 << 20
 _NON_ASCII_SIGNS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FEFF}]"
-_SIGNS_TO_SPACES = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
+_SIGNS_TO_SPACES = np.uint8([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)])
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,8 @@ def scan_licenses(
     @F.arrow_udf(from_arrow_type(pa.list_(_MATCH)))
     def matches(texts: pa.Array) -> pa.Array:
         parts = small_slices(texts, _SCAN_BYTES)
-        return pa.array([row for part in parts for row in index.scan(texts[part])], pa.list_(_MATCH))
+        rows = [row for part in parts for row in index.scan(texts[part])]
+        return pa.array(rows, pa.list_(_MATCH))
 
     found = docs.select("doc_id", matches("text").alias("matches"))
     return found.select("doc_id", F.get("matches", 0)["license"].alias("license"), "matches")
@@ -118,7 +119,7 @@ class _TemplateIndex:
             raise ValueError(f"give templates of at least {settings.shingle_words} words each")
         shingles = shingle_hashes(words, settings.shingle_words)
         if len(shingles.values) > MAX_TEMPLATE_SHINGLES:
-            raise ValueError(f"scan for at most {MAX_TEMPLATE_SHINGLES} template shingles at a time")
+            raise ValueError(f"one scan takes at most {MAX_TEMPLATE_SHINGLES} template shingles")
         self._sets = shingles.distinct()
         seeds = scramble(np.arange(1, settings.bands * _ROWS_PER_BAND + 1, dtype=np.uint64))
         self._multipliers = (seeds.astype(np.uint32) | 1).reshape(settings.bands, _ROWS_PER_BAND)

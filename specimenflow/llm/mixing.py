@@ -5,7 +5,7 @@ how many of its slots each source fills. A source's n-th slot takes the block th
 permutation of its block numbers puts n-th, with a new permutation for each epoch, so no block is
 repeated before all were used. Slots and blocks are then joined by number.
 
-All this is arithmetic on sizes. Texts move once, when the mix is read, and no step gathers a source.
+All this is arithmetic on sizes. Texts move only when the mix is read, and no step gathers a source.
 """
 
 from __future__ import annotations

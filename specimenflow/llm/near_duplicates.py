@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, found with HyperMinHash and confirmed on full shingle sets.
 
-Equal texts become one *node*, with one sketch. Two nodes are *candidates* if they have an equal band
+Equal texts become one *node*, with one sketch. Two nodes are *candidates* if they share a band
 of registers and their estimated similarity leaves room for a link. Chains of candidates make a
 *neighbourhood*, and only nodes of one neighbourhood have their full sets compared.
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +104,8 @@ def _judged_rows(docs: DataFrame, settings: DedupSettings) -> DataFrame:
         )
         # However few the neighbours are, a sorted join takes the same way at every size.
         neighbours = _neighbourhoods(nodes, settings).hint("merge").join(rows, "key")
-        groups = _verified_groups(materialize(neighbours.select("bucket", "node", "text")), settings)
+        texts = materialize(neighbours.select("bucket", "node", "text"))
+        groups = _verified_groups(texts, settings)
         grouped = materialize(
             nodes.join(groups, "node", "left").selectExpr(
                 "digest", "key", "n_shingles", "coalesce(group, node) AS group"
@@ -141,13 +142,14 @@ def _neighbourhoods(nodes: DataFrame, settings: DedupSettings) -> DataFrame:
         .where(promising("sketch", "pivot_sketch"))
         .select("pivot", "node")
     )
-    others = members.where("members > 2").selectExpr("bucket", "node", "node AS group", "1 AS weight")
+    others = members.where("members > 2").select("bucket", "node")
+    others = others.withColumns({"group": F.col("node"), "weight": F.lit(1)})
     unsettled = _in_tiles(_regrouped(others, around_pivots), settings).join(sketches, "node")
     further = _merges(_compared(unsettled, "sketch", partial(_by_estimate, settings)))
 
     alone = nodes.selectExpr("node", "key", "node AS group")
     joined = around_pivots.select("group").union(further.select("group"))
-    candidates = _regrouped(_regrouped(alone.join(joined, "group", "left_semi"), around_pivots), further)
+    candidates = reduce(_regrouped, [around_pivots, further], alone.join(joined, "group", "semi"))
     return candidates.withColumnRenamed("group", "bucket")
 
 
@@ -209,11 +211,14 @@ def _in_tiles(members: DataFrame, settings: DedupSettings) -> DataFrame:
         )
         .where("minors > 0")
     )
-    part = "if(group = largest, minors + pmod(xxhash64(node), majors), pmod(xxhash64(node), minors))"
+    is_major = F.col("group") == F.col("largest")
+    major_part = F.expr("minors + pmod(xxhash64(node), majors)")
+    part = F.when(is_major, major_part).otherwise(F.expr("pmod(xxhash64(node), minors)"))
+    parts_met = F.col("minors") + F.when(is_major, 0).otherwise(F.col("majors"))
     return (
         attach(members, mixed, ["bucket"], "inner")
-        .withColumn("part", F.expr(part))
-        .withColumn("met", F.expr("explode(sequence(0, minors + if(group = largest, 0, majors) - 1))"))
+        .withColumn("part", part)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), parts_met - 1)))
         .selectExpr(
             *members.columns,
             "least(part, met) * (minors + majors) + greatest(part, met) AS tile",
@@ -298,7 +303,8 @@ def _by_full_sets(settings: DedupSettings, rows: pa.StructArray, asked: np.ndarr
     sets = _shingle_sets(rows.field("text"), settings)
     order = np.argsort(sets.values)
     _, holders = np.unique(sets.values[order], return_counts=True)
-    shared = Ragged.of_sizes(sets.owners()[order[np.repeat(holders > 1, holders)]], holders[holders > 1])
+    is_shared = holders > 1
+    shared = Ragged.of_sizes(sets.owners()[order[is_shared.repeat(holders)]], holders[is_shared])
     shingles, common = shared.owners(), np.zeros(asked.shape, np.int64)
     for start in range(0, len(shared), _SHINGLES_AT_ONCE):
         end = min(start + _SHINGLES_AT_ONCE, len(shared))

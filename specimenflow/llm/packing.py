@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from specimenflow.llm.blobs import open_blob, write_blob
-from specimenflow.llm.corpus import shuffle_partitions
+from specimenflow.llm.corpus import task_per_row
 from specimenflow.llm.tokenizer import Tokenizer, batch_encoder
 from specimenflow.llm.words import ranges, small_batches
 from specimenflow.storage.files import Location
@@ -74,30 +74,31 @@ class PackedTokens:
         ``doc_ids`` and ``pieces`` say what each of its segments is, and ``cu_seqlens`` where they
         start and end. ``input_ids`` and ``position_ids`` are the row's bytes in the two matrices.
         """
-        return self._spread().mapInArrow(partial(_read_rows, self._shards), from_arrow_schema(_ROWS))
+        read = partial(_read_rows, self._shards)
+        return task_per_row(self.index).mapInArrow(read, from_arrow_schema(_ROWS))
 
     def texts(self, tokenizer: Tokenizer) -> DataFrame:
         """``doc_id`` and ``text`` of every document, put together again from its pieces."""
         unpack = partial(_read_texts, self._shards, tokenizer)
-        return self._spread().mapInArrow(unpack, from_arrow_schema(_TEXTS))
-
-    def _spread(self) -> DataFrame:
-        return self.index.repartition(shuffle_partitions(self.index))
+        return task_per_row(self.index).mapInArrow(unpack, from_arrow_schema(_TEXTS))
 
 
 def write_packed_tokens(
-    docs: DataFrame, folder: str, tokenizer: Tokenizer, settings: PackingSettings = PackingSettings()
+    docs: DataFrame,
+    folder: str,
+    tokenizer: Tokenizer,
+    settings: PackingSettings = PackingSettings(),
 ) -> PackedTokens:
     """Tokenise and pack every row's ``text`` into a new folder.
 
     Each document ends with the first id after the vocabulary, which also pads the rows. A null or
     empty text is that one token. Repeated rows are each packed, a null ``doc_id`` stays null, other
-    columns are ignored, and no rows give no shards. Which documents share a shard follows the
-    partitions of ``docs``.
+    columns are ignored, and no rows give no shards. Bytes that are not UTF-8 become U+FFFD. Which
+    documents share a shard follows the partitions of ``docs``.
     """
     root = Location(docs.sparkSession, folder)
     write = partial(_write_shards, f"{root}/shards", tokenizer, settings)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     texts.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{root}/index")
     return PackedTokens(docs.sparkSession, folder)
 
@@ -195,7 +196,8 @@ def _shard_arrays(tokens: list[np.ndarray], width: int, end_id: int) -> dict[str
     def matrix(greatest: int, fill: int) -> np.ndarray:
         return np.full((rows.max() + 1, width), fill, "<u2" if greatest < 1 << 16 else "<u4")
 
-    input_ids, position_ids, positions = matrix(end_id, end_id), matrix(width - 1, 0), np.arange(width)
+    input_ids, position_ids = matrix(end_id, fill=end_id), matrix(width - 1, fill=0)
+    positions = np.arange(width)
     segments = np.column_stack([documents, pieces * width, rows, starts, lengths])
     for document, first, row, start, length in segments.tolist():
         ids = tokens[document][first : first + length]

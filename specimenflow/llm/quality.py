@@ -115,10 +115,12 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     sizes = pc.list_value_length(examples["features"]).to_numpy()
-    features, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
-    penalties = np.full(_FIRST_METADATA + len(settings.metadata) * _METADATA_SLOTS, settings.penalty)
+    features = Ragged.of_sizes(pc.list_flatten(examples["features"]).to_numpy(), sizes)
+    rows = SparseRows(features, pc.list_flatten(examples["values"]).to_numpy())
+    feature_count = _FIRST_METADATA + len(settings.metadata) * _METADATA_SLOTS
+    penalties = np.full(feature_count, settings.penalty)
     penalties[0], penalties[_FIRST_WORD:_FIRST_METADATA] = 0, settings.word_penalty
-    rows, targets = SparseRows(Ragged.of_sizes(features, sizes), values), examples["label"].to_numpy()
+    targets = examples["label"].to_numpy()
     machine = fit_machine(rows, targets, penalties, settings.rank, settings.steps)
     return QualityModel(machine, settings.metadata)
 
@@ -184,5 +186,6 @@ def _statistics(texts: pa.Array, words: Ragged) -> np.ndarray:
 
 def _to_arrow(rows: SparseRows) -> pa.Array:
     offsets = pa.array(rows.features.offsets, pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (rows.features.values, rows.values)]
+    columns = (rows.features.values, rows.values)
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
     return pa.StructArray.from_arrays(lists, names=["features", "values"])

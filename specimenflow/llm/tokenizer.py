@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from specimenflow.llm.words import Ragged, ranges, text_bytes, texts_of
+from specimenflow.llm.words import Ragged, text_bytes, texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -46,14 +46,15 @@ def batch_encoder(encoding: tiktoken.Encoding) -> Callable[[pa.Array], Ragged]:
     distinct word of a batch is encoded once. For the same reason the words can be encoded in one
     call, and be told apart again by the lengths of their tokens.
     """
-    token_bytes = np.int64([len(each) for each in encoding.decode_tokens_bytes(range(encoding.n_vocab))])
+    token_bytes = np.int64(list(map(len, encoding.decode_tokens_bytes(range(encoding.n_vocab)))))
 
     def encode_words(words: Ragged) -> Ragged:
         joinable = _cut_marks(words.values)[words.offsets]
         runs = texts_of(Ragged(words.values, words.offsets[~joinable])).to_pylist()
         encoded = [encoding.encode_to_numpy(run, disallowed_special=()) for run in runs]
         ids = np.concatenate([np.empty(0, np.uint32), *encoded])
-        return Ragged(ids, Ragged.of_sizes(ids, token_bytes[ids]).offsets.searchsorted(words.offsets))
+        token_starts = np.append(0, token_bytes[ids].cumsum())
+        return Ragged(ids, token_starts.searchsorted(words.offsets))
 
     def encode(texts: pa.Array) -> Ragged:
         content = text_bytes(texts)

@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ignored. The longest ``rule``, host and path together, wins. Ties go to the longer host, then to
     ``block``. Where no rule fits, ``rule`` is null and the verdict is ``default``.
     """
-    host, path = (F.regexp_extract(F.nvl("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
+    url = F.make_valid_utf8(F.nvl("url", F.lit("")))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     # The salt follows a sign that no host has, and lets a slice end in the middle of a host.
     salt = F.concat(F.lit("/"), F.hex(F.xxhash64("page_id", "url")))
     urls = pages.select(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from specimenflow.llm.blobs import open_blob, write_blob
-from specimenflow.llm.corpus import shuffle_partitions
+from specimenflow.llm.corpus import task_per_row
 from specimenflow.llm.seekable import SeekableReader, SeekableWriter
 from specimenflow.operators.joins import attach
 from specimenflow.storage.files import Location
@@ -84,7 +84,7 @@ class WebArchive:
 
     def records(self) -> DataFrame:
         """Every record, parsed from the bundles. A revisit has no ``payload`` of its own."""
-        names = self.index.select("bundle").distinct().repartition(shuffle_partitions(self.index))
+        names = task_per_row(self.index.select("bundle").distinct())
         return names.mapInArrow(partial(_scan, self._bundles), from_arrow_schema(_RECORDS))
 
     def fetch(self, record_ids: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def write_archive(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = (
-        pages.select("page_id", "url", payload)
+        pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload)
         .withColumn("digest", F.sha2("payload", 256))
         .withColumn("record_id", _record_id())
     )
@@ -148,7 +148,8 @@ def write_archive(
 def _record_id() -> Column:
     """A name-based UUID of version 8."""
     digest = F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)
-    return F.regexp_replace(digest, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-a$4-$5")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digest, groups, "urn:uuid:$1-$2-8$3-a$4-$5")
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -248,12 +249,12 @@ def _parse_record(frame: bytes, offset: int) -> tuple[dict[str, Any], int]:
     block_start = header_end + len(_BLANK_LINE)
     block_end = block_start + int(fields["Content-Length"])
     payload_start = frame.index(_BLANK_LINE, block_start) + len(_BLANK_LINE)
-    original = fields.get("WARC-Refers-To")
+    original, odd_url = fields.get("WARC-Refers-To"), fields.get("Page-URL")
     record = {
         "record_id": fields["WARC-Record-ID"].strip("<>"),
         "record_type": fields["WARC-Type"],
         "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "url": json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields["WARC-Target-URI"],
+        "url": json.loads(odd_url) if odd_url else fields["WARC-Target-URI"],
         "date": fields["WARC-Date"],
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
         "refers_to_record": original and original.strip("<>"),
