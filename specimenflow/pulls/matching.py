@@ -81,7 +81,14 @@ def request_stock(
     inventory: Inventory, modes: Sequence[PullMode], rules: RequestRules = RequestRules()
 ) -> DataFrame:
     """The specimens that a request for the right patient and date would match."""
-    stock = in_modes(stored_specimens(inventory, rules.active_status), modes, rules)
+    return offered_to_requests(stored_specimens(inventory, rules.active_status), modes, rules)
+
+
+def offered_to_requests(
+    stored: DataFrame, modes: Sequence[PullMode], rules: RequestRules
+) -> DataFrame:
+    """The ``request_stock`` among these ``stored_specimens``."""
+    stock = in_modes(stored, modes, rules)
     return filters.exclude_label_prefix(stock, rules.excluded_prefix, rules.allowed_labels).select(
         "mode",
         "pnumber",

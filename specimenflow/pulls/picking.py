@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specimenflow.operators.ordering import rank_within
-from specimenflow.pulls.cohort import cohort_candidates, one_per_visit
-from specimenflow.pulls.matching import REQUEST_TABLES, RequestPull
-from specimenflow.rules import BOTH_MODES
+from specimenflow.plans import filters
+from specimenflow.plans.stock import stored_specimens
+from specimenflow.pulls.cohort import one_per_visit
+from specimenflow.pulls.matching import (
+    REQUEST_TABLES,
+    RequestPull,
+    offered_to_requests,
+    parse_requests,
+    shelve,
+)
+from specimenflow.rules import BOTH_MODES, COHORT_TYPES, RequestRules
 from specimenflow.sinks.csv_files import write_csv
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.releases import Destination
+from specimenflow.storage.scratch import materialize
 
 PICK_SHEETS = "pick_sheets"
 
@@ -24,8 +33,16 @@ def specimens_in_pulls(inventory: Inventory) -> DataFrame:
     inventory.load([*REQUEST_TABLES, "pull_patients"])
     origin = ["pnumber", "collection_event_id", "top_specimen_id"]
     columns = ["specimen_id", "inventory_id", *origin, "center_id", *_PLACE]
-    requested = RequestPull.of(inventory, BOTH_MODES).listed_specimens()
-    for_cohort = one_per_visit(cohort_candidates(inventory, inventory["pull_patients"]))
+    rules, cohort = RequestRules(), inventory["pull_patients"].select("pnumber")
+    requests = parse_requests(inventory["pull_requests"], BOTH_MODES)
+    named = filters.narrow_to_patients(inventory, requests.select("pnumber").union(cohort))
+    types = [*COHORT_TYPES, *(name for mode in BOTH_MODES for name in mode.types)]
+    stored = materialize(filters.keep_types(stored_specimens(named), types))
+
+    shelved = shelve(offered_to_requests(stored, BOTH_MODES, rules))
+    requested = RequestPull(requests, shelved, rules).listed_specimens()
+    candidates = filters.keep_listed_patients(filters.keep_types(stored, COHORT_TYPES), cohort)
+    for_cohort = one_per_visit(filters.exclude_label_prefix(candidates, rules.excluded_prefix))
     return requested.selectExpr(*columns, "mode AS pull", "request_count AS times_listed").union(
         for_cohort.selectExpr(*columns, "'cohort' AS pull", "1L AS times_listed")
     )
