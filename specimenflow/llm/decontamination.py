@@ -81,7 +81,7 @@ def flag_contaminated(
     benchmark: DataFrame,
     settings: DecontaminationSettings = DecontaminationSettings(),
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, the best ``similarity``.
+    """For every row: ``doc_id``, ``contaminated``, sorted ``item_ids`` and best ``similarity``.
 
     A clean row has no items and similarity 0. The rules are those of ``find_leaks``.
     """
@@ -114,23 +114,23 @@ def simhash(hashes: str, most: int) -> Column:
     Many bits are counted by one addition: up to 15 hashes in the 4-bit fields of a long, and those
     sums in its bytes. An offset then makes exactly the counts above one half reach 64.
     """
-    nibble_ones, byte_ones = int("1" * 15, 16), int("01" * 8, 16)
-    terms = [f"coalesce(get({hashes}, {place}), 0L)" for place in range(most)]
+    nibble_ones, byte_ones = F.lit(int("1" * 15, 16)), F.lit(int("01" * 8, 16))
+    zero = F.lit(0).cast("long")
+    terms = [F.coalesce(F.get(hashes, place), zero) for place in range(most)]
     groups = [terms[first : first + 15] for first in range(0, most, 15)]
+    nibble_counts = [
+        [_sum([F.shiftright(t, bit).bitwiseAND(nibble_ones) for t in group]) for group in groups]
+        for bit in range(4)
+    ]
+    # Were the result nullable, Spark would copy all of it into the null checks that it infers.
+    offset = (63 - F.coalesce(F.shiftright(F.size(hashes), 1), zero)) * byte_ones
 
-    def nibble_counts(group: list[str], bit: int) -> str:
-        return _folded("+", [f"(shiftright({term}, {bit}) & {nibble_ones}L)" for term in group])
-
-    def majorities(bit: int) -> str:
-        counts = [
-            f"(shiftright({nibble_counts(group, bit % 4)}, {bit // 4 * 4}) & {15 * byte_ones}L)"
-            for group in groups
-        ]
-        # Were the result nullable, Spark would copy all of it into the null checks that it infers.
-        offset = f"(63 - coalesce(size({hashes}) DIV 2, 0)) * {byte_ones}L"
-        return f"shiftleft(shiftright({_folded('+', [*counts, offset])}, 6) & {byte_ones}L, {bit})"
+    def majorities(bit: int) -> Column:
+        halves = (F.shiftright(counts, bit // 4 * 4) for counts in nibble_counts[bit % 4])
+        counts = _sum([offset, *(half.bitwiseAND(15 * byte_ones) for half in halves)])
+        return F.shiftleft(F.shiftright(counts, 6).bitwiseAND(byte_ones), bit)
 
-    return F.expr(_folded("|", [majorities(bit) for bit in range(8)]))
+    return _sum([majorities(bit) for bit in range(8)])
 
 
 def join_within_radius(
@@ -174,16 +174,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSetti
     distinct = benchmark.select(row_key("item_id", "text"), "text").dropDuplicates(["key"])
     items = materialize(_shingled(distinct, settings.shingle_words).toDF("item", "shingles"))
     items = items.withColumn("length", F.size("shingles")).where("length > 0")
-    item_windows = number_rows(
-        _fingerprinted(items.withColumns({"size": _window_size("length"), "stride": F.lit(1)}))
-        .withColumnRenamed("start", "offset")
-        .drop("shingles", "stride"),
-        "number",
-        start=0,
-    )
+    items = items.withColumns({"size": _window_size("length"), "stride": F.lit(1)})
     # At most one row per size on the ladder.
-    sizes = dict(item_windows.groupBy("size").count().collect())
-    windows = _corpus_windows(docs, sorted(sizes) or _LADDER[-1:], settings.shingle_words)
+    counts = dict(items.groupBy("size").agg(F.sum(F.expr("length - size + 1"))).collect())
+    sizes = sorted(counts) or _LADDER[:1]
+    fingerprint = simhash("hashes", max(sizes))
+    item_windows = _fingerprinted(items, fingerprint).withColumnRenamed("start", "offset")
+    item_windows = number_rows(item_windows.drop("shingles", "stride"), "number", start=0)
+    windows = _fingerprinted(_by_size(docs, sizes, settings.shingle_words), fingerprint)
     weights = materialize(_shingle_weights(items))
 
     def scan(number: int) -> DataFrame:
@@ -191,7 +189,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSetti
         hits = join_within_radius(windows, batch.drop("number"), settings)
         return materialize(_verified(hits, weights, settings.min_similarity))
 
-    passes = max(math.ceil(sum(sizes.values()) / settings.windows_per_pass), 1)
+    passes = max(math.ceil(sum(counts.values()) / settings.windows_per_pass), 1)
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     return (
         union_all(map(scan, range(passes)))
@@ -218,25 +216,25 @@ def _window_size(length: str) -> Column:
     return reduce(larger_if_it_fits, _LADDER[1:], F.lit(_LADDER[0]))
 
 
-def _corpus_windows(docs: DataFrame, sizes: Sequence[int], shingle_words: int) -> DataFrame:
+def _by_size(docs: DataFrame, sizes: Sequence[int], shingle_words: int) -> DataFrame:
     rungs = [F.struct(F.lit(n).alias("size"), F.lit(_STRIDES[n]).alias("stride")) for n in sizes]
     shingled = _shingled(docs.select(_key(), "text"), shingle_words)
-    return _fingerprinted(shingled.select("*", F.inline(F.array(*rungs))), max(sizes))
+    return shingled.select("*", F.inline(F.array(*rungs)))
 
 
-def _fingerprinted(rows: DataFrame, most: int = _LADDER[-1]) -> DataFrame:
+def _fingerprinted(rows: DataFrame, fingerprint: Column) -> DataFrame:
     """A row for each window of ``size`` in ``shingles``, ``stride`` apart, with its fingerprint."""
     starts = F.expr("if(size(shingles) >= size, sequence(0, size(shingles) - size, stride), NULL)")
     return (
         rows.withColumn("start", F.explode(starts))
         .withColumn("hashes", F.expr("slice(shingles, start + 1, size)"))
-        .withColumn("fingerprint", simhash("hashes", most))
+        .withColumn("fingerprint", fingerprint)
         .drop("hashes")
     )
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
-    """Each item's ``weights`` by shingle and their ``total``, as integers so that sums are exact."""
+    """Each item's ``weights`` by shingle and their ``total``: integers, so that sums are exact."""
     held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
     weighted = attach(held, held.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
@@ -248,10 +246,12 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
 
 def _verified(hits: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
     shared = F.array_intersect(F.map_keys("weights"), "passage")
-    found = F.aggregate(shared, F.lit(0).cast("long"), lambda sum_, one: sum_ + F.col("weights")[one])
+    nothing, weight = F.lit(0).cast("long"), F.col("weights")
+    found = F.aggregate(shared, nothing, lambda total, shingle: total + weight[shingle])
     return (
         hits.withColumn("first_word", F.expr("greatest(start - offset, 0)"))
-        .selectExpr("key", "item", "first_word", "slice(shingles, first_word + 1, length) AS passage")
+        .withColumn("passage", F.expr("slice(shingles, first_word + 1, length)"))
+        .select("key", "item", "first_word", "passage")
         .distinct()
         .join(weights, "item")
         .select("key", "item", "first_word", (found / F.col("total")).alias("similarity"))
@@ -259,9 +259,7 @@ def _verified(hits: DataFrame, weights: DataFrame, min_similarity: float) -> Dat
     )
 
 
-def _folded(operator: str, terms: list[str]) -> str:
-    """The terms joined as a balanced tree, which keeps the expression shallow."""
-    if len(terms) == 1:
-        return terms[0]
+def _sum(terms: list[Column]) -> Column:
+    """The terms added as a balanced tree, which keeps the expression shallow."""
     middle = len(terms) // 2
-    return f"({_folded(operator, terms[:middle])} {operator} {_folded(operator, terms[middle:])})"
+    return _sum(terms[:middle]) + _sum(terms[middle:]) if middle else terms[0]
