@@ -18,18 +18,26 @@ from pyspark.sql import functions as F
 
 from specimenflow.concurrency import map_concurrently
 from specimenflow.exports.visit_attributes import latest_answers
-from specimenflow.functions.text import normal_form
+from specimenflow.functions.parsing import parse_weight
+from specimenflow.functions.text import normal_form, trimmed_upper
 from specimenflow.operators.graphs import connected_components
 from specimenflow.operators.joins import attach
 from specimenflow.operators.ordering import sum_before
 from specimenflow.operators.similarity import within_one_edit
 from specimenflow.operators.tables import union_all
-from specimenflow.plans import filters, joins
+from specimenflow.plans import joins
 from specimenflow.reports.visits import first_draws
 from specimenflow.sources.inventory import Inventory
 from specimenflow.storage.scratch import materialize
 
-CLUES = ("same_number", "similar_number", "shared_lineage", "twin_visit", "shared_day", "day_run")
+CLUES = (
+    "same_number",
+    "similar_number",
+    "shared_lineage",
+    "shared_day",
+    "day_and_lot",
+    "day_and_weight",
+)
 
 _PAIR = ["patient_id", "other_id"]
 # Decimals add up to the same in any order.
@@ -44,11 +52,11 @@ class LinkagePoints:
     """
 
     same_number: float = 12  # equal but for case, spaces and hyphens
-    similar_number: float = 2.5  # one typing error apart
-    shared_lineage: float = 2  # an aliquot under one patient whose top is under the other
-    twin_visit: float = 4  # the same time, centre, kit lot and weight
+    similar_number: float = 2.5  # one typing error, or one swap of neighbours, apart
+    shared_lineage: float = 2.5  # a tube under one patient that was drawn from the other
     shared_day: float = 2.5  # less for a patient who came on a large share of all days
-    day_run: float = 1  # the same two successive days
+    day_and_lot: float = 3
+    day_and_weight: float = 3  # in whole kilograms
     agreement: float = 1  # on study, usual centre or weight; disagreement costs as much
     close_weight_kg: int = 3
     distant_weight_kg: int = 25
@@ -64,24 +72,25 @@ class LinkagePoints:
         return self.worth_checking - 3 * self.agreement
 
 
-def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints()) -> DataFrame:
+def linked_patients(
+    inventory: Inventory, points: LinkagePoints = LinkagePoints(), with_registers: bool = False
+) -> DataFrame:
     """One row per likely pair of registrations: the points by clue, ``score`` and ``verdict``.
 
     The verdict is ``same_person`` or ``possible``. Registrations joined by a chain of the former
-    share a ``person_id``, which is the least of their ids.
+    share a ``person_id``, which is the least of their ids. ``with_registers`` includes the people
+    in the centres' own registers.
     """
     inventory.load(["patients", "collection_events", "specimens", "event_attrs"])
-    patients = joins.patient_rows(inventory).withColumn("form", normal_form("pnumber"))
-    owners = joins.owned_visits(inventory)
-    visits = materialize(
-        owners.join(first_draws(inventory["specimens"]), "collection_event_id", "left")
-        .join(latest_answers(inventory["event_attrs"]), "collection_event_id", "left")
-        .select("patient_id", "drawn_at", "center_id", "kit_lot", "weight_kg")
-    )
+    records = [
+        _inventory_records(inventory), *([_site_records(inventory)] if with_registers else [])
+    ]
+    patients, visits, tubes = map(union_all, zip(*records))
+    patients, visits = patients.withColumn("form", normal_form("pnumber")), materialize(visits)
     found = [
         _equal_values(patients, visits),
         _similar_numbers(patients),
-        _shared_lineages(inventory, owners),
+        _shared_lineages(inventory, tubes),
     ]
     full_worth = F.create_map(*(F.lit(x) for kind in CLUES for x in (kind, getattr(points, kind))))
     clues = union_all(map_concurrently(inventory.spark, materialize, found)).withColumn(
@@ -100,6 +109,30 @@ def linked_patients(inventory: Inventory, points: LinkagePoints = LinkagePoints(
     )
 
 
+def _inventory_records(inventory: Inventory) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The patients, their visits, and the lineages of the tubes that are filed under them."""
+    owners = joins.owned_visits(inventory)
+    visits = (
+        owners.join(first_draws(inventory["specimens"]), "collection_event_id", "left")
+        .join(latest_answers(inventory["event_attrs"]), "collection_event_id", "left")
+        .selectExpr("patient_id", "to_date(drawn_at) AS day", "center_id", "kit_lot", "weight_kg")
+    )
+    tubes = inventory["specimens"].join(owners, "collection_event_id")
+    return joins.patient_rows(inventory), visits, tubes.select("patient_id", "top_specimen_id")
+
+
+def _site_records(inventory: Inventory) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same for the people whom only a centre's register has."""
+    people = inventory["site_patients"].join(inventory["patients"], "id", "left_anti")
+    people = people.selectExpr("id AS patient_id", "pnumber", "study_id", "center_id")
+    noted = inventory["site_visits"].withColumnRenamed("site_patient_id", "patient_id")
+    noted = noted.join(people, "patient_id")
+    kilos = parse_weight(F.regexp_extract("weight_kg", "[0-9]+", 0)).alias("weight_kg")
+    visits = noted.select("patient_id", F.expr("drawn_on AS day"), "center_id", "kit_lot", kilos)
+    tubes = noted.join(inventory["specimens"], "inventory_id")
+    return people.drop("center_id"), visits, tubes.select("patient_id", "top_specimen_id")
+
+
 def _clues(rows: DataFrame, kind: str, alike: list[str], strength: str = "1") -> DataFrame:
     """Rows that are equal in ``alike`` hold the same ``clue``."""
     return rows.dropna(subset=alike).select(
@@ -112,19 +145,17 @@ def _clues(rows: DataFrame, kind: str, alike: list[str], strength: str = "1") ->
 
 
 def _equal_values(patients: DataFrame, visits: DataFrame) -> DataFrame:
-    days = visits.select("patient_id", F.to_date("drawn_at").alias("day")).dropna().distinct()
+    days = visits.select("patient_id", "day").dropna().distinct()
     all_days = max(days.select("day").distinct().count(), 1)
     # The calendar bounds a patient's days.
-    own = Window.partitionBy("patient_id")
-    days = days.withColumns(
-        {"day_before": F.lag("day").over(own.orderBy("day")), "days": F.count("*").over(own)}
-    )
+    days = days.withColumn("days", F.count("*").over(Window.partitionBy("patient_id")))
+    answers = visits.withColumns({"lot": trimmed_upper("kit_lot"), "kilos": F.floor("weight_kg")})
     held = union_all(
         [
             _clues(patients.where("form != ''"), "same_number", ["form"]),
-            _clues(visits, "twin_visit", ["drawn_at", "center_id", "kit_lot", "weight_kg"]),
+            _clues(answers, "day_and_lot", ["day", "lot"]),
+            _clues(answers, "day_and_weight", ["day", "kilos"]),
             _clues(days, "shared_day", ["day"], strength=f"1 - (days - 1) / {all_days}"),
-            _clues(days, "day_run", ["day_before", "day"]),
         ]
     ).distinct()
     shared = held.groupBy("clue").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -136,23 +167,24 @@ def _similar_numbers(patients: DataFrame) -> DataFrame:
     forms = patients.where("form != ''").groupBy("form").agg(F.count("*").alias("users"))
     others = forms.toDF("other_form", "users")
     close = within_one_edit(forms.select("form"), others.select("other_form")).where("distance = 1")
-    pairs = _with_holders(close.join(others, "other_form").select("form", "other_form", "users"))
+    swap = "overlay(form PLACING reverse(substr(form, place, 2)) FROM place) AS other_form"
+    swapped = forms.selectExpr("form", "explode(sequence(1, length(form))) AS place")
+    swapped = swapped.selectExpr("form", swap).where("form != other_form")
+    pairs = close.drop("distance").union(swapped).hint("merge").join(others, "other_form")
+    pairs = _with_holders(pairs.select("form", "other_form", "users"))
     held = attach(patients.selectExpr("patient_id", "form AS one"), pairs, ["one"], "inner")
     return _clues(held, "similar_number", ["low", "high"])
 
 
-def _shared_lineages(inventory: Inventory, owners: DataFrame) -> DataFrame:
+def _shared_lineages(inventory: Inventory, tubes: DataFrame) -> DataFrame:
     """A clue per pair of patients. A catch-all account shares lineages with very many."""
-    owners = owners.select("collection_event_id", "patient_id")
+    donors = joins.owned_visits(inventory).select("collection_event_id", "patient_id")
     both_ways = (
-        joins.specimen_rows(inventory["specimens"])
-        .transform(joins.join_top_specimen, inventory)
-        .transform(filters.keep_with_top)
-        .where("collection_event_id != top_event_id")
-        .join(owners.toDF("collection_event_id", "own"), "collection_event_id")
-        .join(owners.toDF("top_event_id", "top"), "top_event_id")
-        .where("own != top")
-        .selectExpr("top_specimen_id", "stack(2, own, top, top, own) AS (one, other)")
+        tubes.distinct()
+        .join(joins.top_rows(inventory["specimens"]), "top_specimen_id")
+        .join(donors.toDF("top_event_id", "donor"), "top_event_id")
+        .where("patient_id != donor")
+        .selectExpr("*", "stack(2, patient_id, donor, donor, patient_id) AS (one, other)")
         .groupBy("one", "other", F.lit(1).alias("users"))
         .agg(F.count_distinct("top_specimen_id").alias("lineages"))
     )

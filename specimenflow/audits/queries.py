@@ -59,3 +59,8 @@ def stock_audit_sample(spark: SparkSession, source: str) -> DataFrame:
 def patient_record_linkage(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of registrations that are probably the same person, with the evidence."""
     return linkage.linked_patients(Inventory.open(spark, source))
+
+
+def site_register_linkage(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs that are probably one person among the patients and the centres' own registers."""
+    return linkage.linked_patients(Inventory.open(spark, source), with_registers=True)

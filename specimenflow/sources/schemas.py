@@ -39,6 +39,14 @@ REQUIRED_COLUMNS = {
     "pull_patients": {"pnumber": "string"},
     "delete_keys": {"seq": "bigint", "inventory_id": "string"},
     "site_patients": {"id": "bigint", "pnumber": "string"},
+    "site_visits": {
+        "id": "bigint",
+        "site_patient_id": "bigint",
+        "drawn_on": "date",
+        "inventory_id": "string",
+        "weight_kg": "string",
+        "kit_lot": "string",
+    },
     "patient_reviews": {
         "id": "bigint",
         "patient_a_id": "bigint",
@@ -65,6 +73,7 @@ OPTIONAL_COLUMNS = {
     },
     "event_attrs": {"attr_name": "string", "attr_value": "string"},
     "pull_requests": {"count_text": "string"},
+    "site_patients": {"study_id": "bigint", "center_id": "bigint"},
 }
 
 # For each table, its referring columns and the table or kind of code that each refers to.
@@ -91,7 +100,7 @@ REFERENCES = {
 }
 
 NIGHTLY_INPUTS = ("pull_requests", "pull_patients", "delete_keys")
-JOB_INPUTS = (*NIGHTLY_INPUTS, "site_patients", "patient_reviews")
+JOB_INPUTS = (*NIGHTLY_INPUTS, "site_patients", "site_visits", "patient_reviews")
 INVENTORY_TABLES = tuple(name for name in REQUIRED_COLUMNS if name not in JOB_INPUTS)
 
 # Narrower integers are accepted and widened: databases often keep their keys in 32 bits.

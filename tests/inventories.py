@@ -15,6 +15,7 @@ from specimenflow.sources.schemas import REQUIRED_COLUMNS, known_columns
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),

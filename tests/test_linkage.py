@@ -1,12 +1,13 @@
 """Second registrations planted among other patients. All numbers and answers are made up."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 from specimenflow.audits import linkage
-from specimenflow.audits.queries import patient_record_linkage
+from specimenflow.audits.queries import patient_record_linkage, site_register_linkage
 from specimenflow.audits.sql import LOOKALIKE_IDENTIFIERS
 from tests import inventories
-from tests.compare import records, run_sql
+from tests.compare import bag, records, run_sql, table_records
 
 # Number, study, centre, weight, kit lot, and the days of the patient's visits.
 REGISTRATIONS = {
@@ -74,6 +75,7 @@ def test_a_pair_is_found_among_namesakes_and_a_crowd_is_never_paired(spark, tmp_
         (1, 2, "same_person"),
         (1, 3, "possible"),
         (5, 6, "same_person"),
+        *((twin, patient, "possible") for twin in others for patient in (5, 6)),
     }
     assert len(proposed) < len(crowd) and not any(other in crowd for _, other in proposed)
 
@@ -85,3 +87,12 @@ def test_second_registrations_in_the_sample_are_found_with_few_others(spark, sam
     pairs = records(patient_record_linkage(spark, sample_folder))
     linked = {(pair.patient_id, pair.other_id) for pair in pairs}
     assert known and known <= linked and len(linked) <= 1.5 * len(known)
+
+
+def test_pairs_with_the_registers_agree_with_the_clerks(spark, sample_folder):
+    reviews = sorted(table_records(sample_folder, "patient_reviews"), key=lambda row: row.id)
+    verdicts = {frozenset([row.patient_a_id, row.patient_b_id]): row.same_person for row in reviews}
+    pairs = records(site_register_linkage(spark, sample_folder))
+    judged = Counter(verdicts.get(frozenset([pair.patient_id, pair.other_id])) for pair in pairs)
+    assert judged[True] > 0.85 * (judged[True] + judged[False])
+    assert judged[True] > 0.6 * Counter(verdicts.values())[True]
