@@ -61,7 +61,7 @@ class LinkagePoints:
     close_weight_kg: int = 3
     distant_weight_kg: int = 25
     worth_checking: float = 6
-    same_person: float = 8
+    same_person: float = 10
 
     def __post_init__(self) -> None:
         if self.needed_from_clues <= 0:
@@ -224,6 +224,9 @@ def _shared_points(pairs: DataFrame, clues: DataFrame) -> DataFrame:
     for key in _PAIR:
         pairs = attach(pairs, counts.toDF(key, f"{key}_clues"), [key], "inner")
     first_has_fewer = "patient_id_clues <= other_id_clues"
+    # Relatives come on the same days, so days add up by their squares: each further one says less.
+    worth = F.least("worth", "theirs")
+    addend = F.when(F.col("kind") == "shared_day", (worth * worth).cast(_POINTS)).otherwise(worth)
     return (
         pairs.withColumn("few", F.expr(f"IF({first_has_fewer}, patient_id, other_id)"))
         .withColumn("many", F.expr(f"IF({first_has_fewer}, other_id, patient_id)"))
@@ -231,8 +234,9 @@ def _shared_points(pairs: DataFrame, clues: DataFrame) -> DataFrame:
         .join(clues.selectExpr("patient_id AS many", "clue", "worth AS theirs"), ["many", "clue"])
         .groupBy(_PAIR)
         .pivot("kind", list(CLUES))
-        .agg(F.sum(F.least("worth", "theirs")).cast("double"))
+        .agg(F.sum(addend).cast("double"))
         .fillna(0.0, list(CLUES))
+        .withColumn("shared_day", F.sqrt("shared_day"))
     )
 
 
@@ -262,7 +266,8 @@ def _scored(pairs: DataFrame, profiles: DataFrame, points: LinkagePoints) -> Dat
         pairs = attach(pairs, profiles.toDF(key, side), [key], "inner")
     # Equal numbers have the same neighbours, which says nothing more.
     pairs = pairs.withColumn("similar_number", F.expr("IF(a.form = b.form, 0D, similar_number)"))
-    gap = F.col("weight_gap_kg")
+    # An equal weight on a shared day has been counted already.
+    gap = F.when(F.col("day_and_weight") == 0, F.col("weight_gap_kg"))
     score = (
         sum(map(F.col, CLUES))
         + agreement(F.col("same_study"), ~F.col("same_study"))

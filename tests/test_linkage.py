@@ -75,7 +75,6 @@ def test_a_pair_is_found_among_namesakes_and_a_crowd_is_never_paired(spark, tmp_
         (1, 2, "same_person"),
         (1, 3, "possible"),
         (5, 6, "same_person"),
-        *((twin, patient, "possible") for twin in others for patient in (5, 6)),
     }
     assert len(proposed) < len(crowd) and not any(other in crowd for _, other in proposed)
 
