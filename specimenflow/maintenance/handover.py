@@ -80,7 +80,7 @@ def run_handover(inventory: Inventory, destination: Destination) -> Release:
     if missing := unresolved.join(existing, ["_kind", "_id"], "left_semi").first():
         raise BrokenPackage(f"a package lacks {missing}")
 
-    own = _members(_owned(written, ["_study"])).select(*_MEMBER, F.lit(True).alias("own"))
+    own = _members(_owned(written)).select(*_MEMBER, F.lit(True).alias("own"))
     judged = materialize(present.join(own, _MEMBER, "left"))
     judged = judged.toDF("study_id", "kind", "row_id", "table_name", "own")
     draft.write_all(
@@ -101,10 +101,13 @@ def _members(packed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _owned(tables: Mapping[str, DataFrame], also_on: list[str]) -> dict[str, DataFrame]:
-    """The rows that each ``_study`` owns."""
+def _owned(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that each ``_study`` owns. Rows that are in a package already count only there."""
     studies = tables["code_lists"].where("kind = 'study'")
-    studies = studies.where("_study = id") if also_on else studies.withColumn("_study", F.col("id"))
+    if "_study" in studies.columns:
+        studies, also_on = studies.where("_study = id"), ["_study"]
+    else:
+        studies, also_on = studies.withColumn("_study", F.col("id")), []
     owned = {"code_lists": studies}
     for table, pointer in _OWNED_THROUGH.items():
         owners = owned.get(REFERENCES[table][pointer], studies)
@@ -115,10 +118,10 @@ def _owned(tables: Mapping[str, DataFrame], also_on: list[str]) -> dict[str, Dat
 
 def _packages(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's rows, once for every ``_study`` whose package has them."""
-    packed = {table: materialize(rows) for table, rows in _owned(tables, []).items()}
+    packed = {table: materialize(rows) for table, rows in _owned(tables).items()}
     for table in _BORROWING_ORDER:
         rows = tables[table]
-        own = packed.get(table) or rows.withColumn("_study", F.col("_id")).limit(0)
+        own = packed.get(table, rows.withColumn("_study", F.col("_id")).limit(0))
         wanted = _references(packed, table).join(own, _MEMBER, "left_anti")
         if inward := _pointers(rows, table, table):
             pointers = rows.unpivot(F.col("_id").alias("node"), list(inward), "kind", "target")
