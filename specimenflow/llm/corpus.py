@@ -29,6 +29,8 @@ def row_key(id_column: str, *content: str) -> Column:
     """A short, non-null ``key`` that tells rows apart even if their id is null or repeated."""
     # The hash skips nulls, so their places are hashed as well.
     digest = F.xxhash64(*content, *map(F.isnull, content))
+    # Nullable like a key read from Parquet, or a join of the two would cast and shuffle again.
+    digest = F.nullifzero(digest)
     return F.struct(F.col(id_column).alias("id"), digest.alias("content")).alias("key")
 
 

@@ -81,7 +81,7 @@ def near_duplicate_groups(docs: DataFrame, settings: DedupSettings = DedupSettin
 def drop_near_duplicates(docs: DataFrame, settings: DedupSettings = DedupSettings()) -> DataFrame:
     """One row of each group, with all its columns. Rows equal in id and text count as one."""
     kept = _judged_rows(docs, settings).where("kept").select("key")
-    rows = keyed_rows(docs, _key()).repartition("key")
+    rows = keyed_rows(docs, _key())
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
