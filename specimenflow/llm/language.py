@@ -38,6 +38,8 @@ _PREDICTION = pa.struct(
 # All ASCII digits count as one character, and so does all ASCII white space.
 _FOLDED = bytes.maketrans(b"123456789\t\n\v\f\r", b"0" * 9 + b" " * 5)
 _USUAL_ODDS = 99
+# A character takes some 60 bytes while it is counted or scored.
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class LanguageIdentifier:
     def cross_entropies(self, texts: pa.Array) -> np.ndarray:
         """Bits per character, with a row for each text and a column for each language."""
         result = np.empty((len(texts), len(self.models)))
-        for part in small_slices(texts):
+        for part in small_slices(texts, _SLICE_BYTES):
             grams, uses = _character_grams(texts[part], self.order)
             for column, model in enumerate(self.models.values()):
                 bits = -np.log2(model.probabilities(grams))
@@ -132,8 +134,12 @@ def fit_language_identifier(
     with discarding_intermediates(docs.sparkSession):
         counts = _frequent_grams(labelled, settings)
     trial = LanguageIdentifier(settings.order, _models(counts, "trial_uses", settings.order))
+    models = _models(counts, "uses", settings.order)
+    # Arrow would keep this memory for the rest of the application.
+    del counts
+    pa.default_memory_pool().release_unused()
     calibrations = _calibrate(trial, labelled.where("set_aside"), settings.max_false_rejections)
-    return LanguageIdentifier(settings.order, _models(counts, "uses", settings.order), calibrations)
+    return LanguageIdentifier(settings.order, models, calibrations)
 
 
 def drop_rejected_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -158,7 +164,7 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         kinds = batch.select(["lang", "set_aside"]).to_pandas().groupby(["lang", "set_aside"])
         for (lang, set_aside), rows in kinds.indices.items():
-            for alike in small_batches([batch.take(rows)]):
+            for alike in small_batches([batch.take(rows)], _SLICE_BYTES):
                 grams, uses = _character_grams(alike["text"], order)
                 counts = np.bincount(uses.values)
                 buffers = [None, pa.py_buffer(grams.tobytes())]
@@ -174,12 +180,12 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _models(counts: pa.Table, uses: str, order: int) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(uses) > 0)
     models = {}
-    for lang in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == lang)
-        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-        models[lang] = CharacterModel(grams, own[uses].to_numpy())
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.and_(pc.equal(counts["lang"], lang), pc.greater(counts[uses], 0)))
+        if len(own):
+            grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
+            models[lang] = CharacterModel(grams, own[uses].to_numpy())
     return models
 
 
