@@ -6,10 +6,14 @@ Items are fingerprinted at every offset, so some window of a verbatim copy is at
 
 A fingerprint is cut into blocks. Two that differ in at most ``radius`` bits have a block that
 differs in at most one (multi-index hashing; Norouzi, Punjani and Fleet, 2012). The index holds each
-block with its one-bit variants, so an equi-join finds every fingerprint within the radius. Each hit
-fixes a passage exactly as long as the item, whose shingles are then compared with the item's.
+block with its one-bit variants, so an equi-join finds every fingerprint within the radius.
 
-Windows are made, probed and dropped within the scan of the corpus. Only hits are shuffled.
+Edits can move all windows of a copy out of the radius, so a second scan looks for each item's
+anchors: its rarest shingles, so many that the others weigh too little for a leak (prefix filtering;
+Chaudhuri, Ganti and Kaushik, 2006). Every leak holds an anchor, and every passage around a hit of
+either kind is compared with the item, so the result is that of comparing all passages.
+
+Windows are made, probed and dropped within the scans of the corpus. Only hits are shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimenflow.llm.corpus import keyed_rows, row_key
@@ -36,6 +40,8 @@ FINGERPRINT_BITS = 60
 _LADDER = (1, 2, 3, 5, 8, 11, 16, 22, 30, 42, 60)
 _STRIDES = {size: max(size // 4, 1) for size in _LADDER}
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# The share of the documents that tells which shingles are rare. It affects speed, never results.
+_RARITY_SAMPLE = 0.02
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,8 @@ class DecontaminationSettings:
 
     A shingle weighs less the more items have it, so shared instructions alone make no leak. Case
     and punctuation do not count. Passages are examined if one of their windows is within ``radius``
-    bits of one of the item's. At most ``windows_per_pass`` item windows are broadcast at a time; a
-    larger benchmark takes several scans of the corpus.
+    bits of one of the item's, or if they hold one of its anchors. At most ``windows_per_pass`` item
+    windows or anchors are broadcast at a time; a larger benchmark takes more scans of the corpus.
     """
 
     shingle_words: int = 2
@@ -182,17 +188,32 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSetti
     item_windows = _fingerprinted(items, fingerprint).withColumnRenamed("start", "offset")
     item_windows = number_rows(item_windows.drop("shingles", "stride"), "number", start=0)
     windows = _fingerprinted(_by_size(docs, sizes, settings.shingle_words), fingerprint)
+    shingled = _shingled(docs.select(_key(), "text"), settings.shingle_words)
+    # For an inner explode, Spark would infer a filter that makes the shingles again.
+    places = shingled.select("*", F.posexplode_outer("shingles").alias("start", "shingle"))
     weights = materialize(_shingle_weights(items))
+    profiles = materialize(_profiles(weights, settings))
+    anchors = materialize(_anchors(weights, docs, settings))
+
+    def batches(numbered: DataFrame, rows: int) -> list[DataFrame]:
+        passes = max(math.ceil(rows / settings.windows_per_pass), 1)
+        turn = F.expr(f"number DIV {settings.windows_per_pass}")
+        return [numbered.where(turn == number).drop("number") for number in range(passes)]
 
-    def scan(number: int) -> DataFrame:
-        batch = item_windows.where(F.expr(f"number DIV {settings.windows_per_pass}") == number)
-        hits = join_within_radius(windows, batch.drop("number"), settings)
-        return materialize(_verified(hits, weights, settings.min_similarity))
+    def scan(hits: DataFrame, batch: DataFrame) -> DataFrame:
+        return materialize(_surroundings(hits, profiles.join(batch, "item", "left_semi")))
 
-    passes = max(math.ceil(sum(counts.values()) / settings.windows_per_pass), 1)
+    by_window = [
+        scan(join_within_radius(windows, batch, settings), batch)
+        for batch in batches(item_windows, sum(counts.values()))
+    ]
+    by_anchor = [
+        scan(places.join(F.broadcast(batch), "shingle"), batch)
+        for batch in batches(number_rows(anchors, "number", start=0), anchors.count())
+    ]
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    return (
-        union_all(map(scan, range(passes)))
+    return materialize(
+        _verified(union_all(by_window + by_anchor).distinct(), profiles, settings.min_similarity)
         .groupBy("key", F.col("item.id").alias("item_id"))
         .agg(F.max("similarity").alias("similarity"), best.alias("first_word"))
     )
@@ -234,26 +255,88 @@ def _fingerprinted(rows: DataFrame, fingerprint: Column) -> DataFrame:
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
-    """Each item's ``weights`` by shingle and their ``total``: integers, so that sums are exact."""
-    held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    """Each item's shingles with their ``weight`` and its ``total``: integers, so sums are exact."""
+    held = items.select("item", "length", F.explode(F.array_distinct("shingles")).alias("shingle"))
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
     weighted = attach(held, held.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
-    return weighted.groupBy("item").agg(
-        F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
-        F.sum("weight").alias("total"),
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
+
+
+def _weight_before(order: Column) -> Column:
+    """The weight of the item's shingles that come earlier in ``order``."""
+    in_order = Window.partitionBy("item").orderBy(order, "shingle")
+    return F.sum("weight").over(in_order) - F.col("weight")
+
+
+def _profiles(weights: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """Each item's ``weights``, the ``fewest`` shingles of a leak, and a passage's ``span``."""
+    needed = _weight_before(F.desc("weight")) / F.col("total") < settings.min_similarity
+    return (
+        weights.withColumn("needed", needed)
+        .groupBy("item", "length", "total")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
+            F.count_if("needed").alias("fewest"),
+        )
+        .withColumn("span", F.col("length"))
     )
 
 
-def _verified(hits: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
-    shared = F.array_intersect(F.map_keys("weights"), "passage")
-    nothing, weight = F.lit(0).cast("long"), F.col("weights")
-    found = F.aggregate(shared, nothing, lambda total, shingle: total + weight[shingle])
+def _anchors(weights: DataFrame, docs: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """Rows of ``item`` and ``shingle``, such that a passage with none of an item's is no leak."""
+    texts = docs.sample(_RARITY_SAMPLE, seed=0).select(_key(), "text")
+    sample = _shingled(texts, settings.shingle_words)
+    seen = sample.select(F.explode_outer("shingles").alias("shingle"))
+    uses = seen.join(weights, "shingle", "left_semi").groupBy("shingle").count()
+    rest = F.col("total") - _weight_before((F.nvl("count", F.lit(0)) + 1) / F.col("weight"))
     return (
-        hits.withColumn("first_word", F.expr("greatest(start - offset, 0)"))
-        .withColumn("passage", F.expr("slice(shingles, first_word + 1, length)"))
-        .select("key", "item", "first_word", "passage")
+        attach(weights, uses, ["shingle"])
+        .withColumn("rest", rest / F.col("total"))
+        .where(F.col("rest") >= settings.min_similarity)
+        .select("item", "shingle")
+    )
+
+
+def _surroundings(hits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The shingles ``around`` each hit, from ``origin`` on, if enough of them are the item's.
+
+    They cover every passage that holds the hit. They are cut at multiples of the span, so that
+    neighbouring hits give the same row. ``profiles`` is broadcast and must be bounded.
+    """
+    wanted = profiles.select("item", "span", "fewest", F.map_keys("weights").alias("wanted"))
+    return (
+        hits.join(F.broadcast(wanted), "item")
+        .withColumn("origin", F.expr("greatest(start - start % span - span, 0)"))
+        .withColumn("around", F.expr("slice(shingles, origin + 1, 3 * span)"))
+        .where("size(array_intersect(around, wanted)) >= fewest")
+        .select("key", "item", "origin", "around")
         .distinct()
-        .join(weights, "item")
+    )
+
+
+def _verified(surroundings: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """The passages that start at one of the item's shingles and hold enough of its weight."""
+
+    def weighed(shingle: Column, place: Column) -> Column:
+        word, weight = F.col("origin") + place, F.try_element_at("weights", shingle)
+        return F.struct(word.alias("word"), shingle.alias("shingle"), weight.alias("weight"))
+
+    def with_previous(use: Column) -> Column:
+        earlier = F.filter("uses", lambda u: (u.shingle == use.shingle) & (u.word < use.word))
+        return use.withField("previous", F.nvl(F.array_max(earlier["word"]), F.lit(-1)))
+
+    def first_in_passage(use: Column) -> Column:
+        first = F.col("first_word")
+        return use.word.between(first, first + F.col("span") - 1) & (use.previous < first)
+
+    uses = F.filter(F.transform("around", weighed), lambda use: use.weight.isNotNull())
+    found = F.aggregate("held", F.lit(0).cast("long"), lambda total, use: total + use.weight)
+    return (
+        surroundings.join(profiles, "item")
+        .withColumn("uses", uses)
+        .withColumn("uses", F.transform("uses", with_previous))
+        .withColumn("first_word", F.explode_outer("uses.word"))
+        .withColumn("held", F.filter("uses", first_in_passage))
         .select("key", "item", "first_word", (found / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )

@@ -1,6 +1,8 @@
+import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,30 @@ from tests.llm.corpora import documents, prose, with_clashing_columns, words
 ITEMS = "item_id long, text string"
 
 
+def by_brute_force(rows, items, stretch=1):
+    """The best similarity of every document and item, over all passages, if it is at least 0.8."""
+
+    def shingles(text):
+        return list(pairwise(text.lower().split()))
+
+    holders, best = Counter(s for _, text in items for s in set(shingles(text))), {}
+    texts = [(doc_id, shingles(text)) for doc_id, text in rows]
+    for item_id, item in items:
+        weights = {s: math.ceil(1000 * math.log1p(len(items) / holders[s])) for s in shingles(item)}
+        span, total = stretch * len(shingles(item)), sum(weights.values())
+        for doc_id, text in texts:
+            passages = (set(text[n : n + span]) for n in range(len(text)) if text[n] in weights)
+            held = max((sum(weights.get(s, 0) for s in each) for each in passages), default=0)
+            if held / total >= 0.8:
+                best[doc_id, item_id] = held / total
+    return best
+
+
+def similarities(spark, rows, items):
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    return {(leak.doc_id, leak.item_id): leak.similarity for leak in records(leaks)}
+
+
 def test_a_fingerprint_is_the_majority_of_each_bit(spark):
     chance = random.Random(0)
     arrays = [[chance.getrandbits(64) - 2**63 for _ in range(size)] for size in range(64)]
@@ -84,6 +110,20 @@ def test_edited_items_are_leaks_but_shared_instructions_are_not(spark):
     assert len(leaks) >= 38
 
 
+def test_every_copy_near_the_threshold_is_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    chance, rows = random.Random(0), []
+    items = [(n, prose(20 + n, n, "bb")) for n in range(50)]
+    for n in range(600):
+        copy = items[n % 50][1].split()
+        for place in chance.sample(range(len(copy)), len(copy) // chance.choice([9, 10, 12, 16])):
+            copy[place] = "other"
+        rows.append((n, f"{prose(chance.randrange(300), n)} {' '.join(copy)} {prose(n % 7, n)}"))
+    expected, got = by_brute_force(rows, items), similarities(spark, rows, items)
+    assert sum(share < 0.85 for share in expected.values()) > 200 and len(expected) < len(rows)
+    assert got == expected, f"found {len(got)} of {len(expected)}"
+
+
 def test_odd_rows_and_items(spark):
     item = prose(20, 1, "bb")
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "alone")]
