@@ -52,12 +52,16 @@ class DecontaminationSettings:
     and punctuation do not count. Passages are examined if one of their windows is within ``radius``
     bits of one of the item's, or if they hold one of its anchors. At most ``windows_per_pass`` item
     windows or anchors are broadcast at a time; a larger benchmark takes more scans of the corpus.
+
+    A passage is up to ``passage_stretch`` times as long as the item, to make room for inserted
+    words. Shingles strewn further apart, as in any long text on the subject, are no copy.
     """
 
     shingle_words: int = 2
     min_similarity: float = 0.8
     radius: int = 11
     windows_per_pass: int = 30_000
+    passage_stretch: int = 2
 
     @property
     def blocks(self) -> list[tuple[int, int]]:
@@ -74,7 +78,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``similarity``, ``first_word``.
 
-    ``first_word`` counts from 0 and marks the most similar passage, the earliest if several tie.
+    ``first_word`` counts from 0 and marks the first shared shingle of the most similar passage. If
+    several tie, it is the one stretched least beyond the item's length, then the earliest.
     Texts that are null or shorter than a shingle, on either side, match nothing. Rows equal in id
     and text count as one, null ids stay null, and other columns are ignored.
     """
@@ -211,7 +216,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSetti
         scan(places.join(F.broadcast(batch), "shingle"), batch)
         for batch in batches(number_rows(anchors, "number", start=0), anchors.count())
     ]
-    best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
+    best = F.min_by("first_word", F.struct(-F.col("similarity"), "extent", "first_word"))
     return materialize(
         _verified(union_all(by_window + by_anchor).distinct(), profiles, settings.min_similarity)
         .groupBy("key", F.col("item.id").alias("item_id"))
@@ -278,7 +283,7 @@ def _profiles(weights: DataFrame, settings: DecontaminationSettings) -> DataFram
             F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"),
             F.count_if("needed").alias("fewest"),
         )
-        .withColumn("span", F.col("length"))
+        .withColumn("span", F.col("length") * settings.passage_stretch)
     )
 
 
@@ -331,13 +336,14 @@ def _verified(surroundings: DataFrame, profiles: DataFrame, min_similarity: floa
 
     uses = F.filter(F.transform("around", weighed), lambda use: use.weight.isNotNull())
     found = F.aggregate("held", F.lit(0).cast("long"), lambda total, use: total + use.weight)
+    extent = F.expr("greatest(array_max(held.word) - first_word + 1, length)").alias("extent")
     return (
         surroundings.join(profiles, "item")
         .withColumn("uses", uses)
         .withColumn("uses", F.transform("uses", with_previous))
         .withColumn("first_word", F.explode_outer("uses.word"))
         .withColumn("held", F.filter("uses", first_in_passage))
-        .select("key", "item", "first_word", (found / F.col("total")).alias("similarity"))
+        .select("key", "item", "first_word", extent, (found / F.col("total")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
 

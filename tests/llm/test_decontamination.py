@@ -23,7 +23,7 @@ from tests.llm.corpora import documents, prose, with_clashing_columns, words
 ITEMS = "item_id long, text string"
 
 
-def by_brute_force(rows, items, stretch=1):
+def by_brute_force(rows, items):
     """The best similarity of every document and item, over all passages, if it is at least 0.8."""
 
     def shingles(text):
@@ -33,7 +33,7 @@ def by_brute_force(rows, items, stretch=1):
     texts = [(doc_id, shingles(text)) for doc_id, text in rows]
     for item_id, item in items:
         weights = {s: math.ceil(1000 * math.log1p(len(items) / holders[s])) for s in shingles(item)}
-        span, total = stretch * len(shingles(item)), sum(weights.values())
+        span, total = 2 * len(shingles(item)), sum(weights.values())
         for doc_id, text in texts:
             passages = (set(text[n : n + span]) for n in range(len(text)) if text[n] in weights)
             held = max((sum(weights.get(s, 0) for s in each) for each in passages), default=0)
@@ -124,6 +124,31 @@ def test_every_copy_near_the_threshold_is_found(spark):
     assert got == expected, f"found {len(got)} of {len(expected)}"
 
 
+def test_copies_with_inserted_words_are_verified_whole(spark):
+    # The items and their corrupted copies are made up for the test.
+    chance, rows = random.Random(0), []
+    items = [(n, prose(20 + n, n, "bb")) for n in range(50)]
+    for n in range(300):
+        copy = items[n % 50][1].split()
+        scattered, middle = chance.sample(range(1, len(copy)), 4), len(copy) // 2
+        for place in [scattered, [middle] * 3, [middle] * 7, [middle] * (len(copy) - 1)][n // 75]:
+            copy.insert(place, "other")
+        rows.append((n, f"{prose(chance.randrange(300), n)} {' '.join(copy)} {prose(n % 7, n)}"))
+    expected, got = by_brute_force(rows, items), similarities(spark, rows, items)
+    assert all((n, n % 50) in expected for n in range(75, 300))
+    assert got == expected, f"found {len(got)} of {len(expected)}"
+
+
+def test_stray_shingles_neither_move_a_leak_nor_make_one(spark):
+    item = words(40, 1, "bb")
+    # Made up for the test: a stretched copy after a stray shingle, and pieces far apart.
+    stretched = [*item[9:11], *words(3, 1), *item[:20], *words(7, 2), *item[20:]]
+    strewn = [word for n in range(0, 40, 10) for word in [*item[n : n + 10], *words(200, n)]]
+    docs = documents(spark, [(1, " ".join(stretched)), (2, " ".join(strewn))])
+    leaks = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS))
+    assert leaks.collect() == [(1, 1, 38 / 39, 5)]
+
+
 def test_odd_rows_and_items(spark):
     item = prose(20, 1, "bb")
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "alone")]
