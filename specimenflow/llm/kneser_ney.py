@@ -6,6 +6,7 @@ N-grams are rows of a matrix of code points.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,21 @@ class _SortedTable:
         return np.where(present, self.values[places], default)
 
 
+@dataclass(frozen=True)
+class KeptGrams:
+    """Some n-grams of one order and their counts, with figures taken from all of that order.
+
+    ``totals`` has the count of each n-gram's context. ``once`` and ``twice`` are the numbers of
+    n-grams with those counts.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
 class CharacterModel:
     """Built from the distinct n-grams of the highest order and their counts."""
 
@@ -46,6 +62,13 @@ class CharacterModel:
             _, firsts, counts = np.unique(suffixes, return_index=True, return_counts=True)
             grams = grams[firsts, 1:]
 
+    @classmethod
+    def pruned(cls, orders: Iterable[KeptGrams]) -> CharacterModel:
+        """From order 1 upwards. Kept n-grams have their full share; that of the rest backs off."""
+        model = cls.__new__(cls)
+        model._orders = [_discount_kept(kept) for kept in orders]
+        return model
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last character after the ones before it."""
         result = np.full(len(grams), 1 / CODE_POINTS)
@@ -57,11 +80,20 @@ class CharacterModel:
 
 def _discount(grams: np.ndarray, counts: np.ndarray) -> tuple[_SortedTable, _SortedTable]:
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    discount = once / (once + 2 * twice) if once and twice else 0.75
-    contexts, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-    totals = np.bincount(context_of, counts)
-    hashes = gram_hashes(grams)
+    _, context_of = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+    totals = np.bincount(context_of, counts)[context_of]
+    return _discount_kept(KeptGrams(grams, counts, totals, once, twice))
+
+
+def _discount_kept(kept: KeptGrams) -> tuple[_SortedTable, _SortedTable]:
+    discount = kept.once / (kept.once + 2 * kept.twice) if kept.once and kept.twice else 0.75
+    contexts, firsts, context_of = np.unique(
+        gram_hashes(kept.grams[:, :-1]), return_index=True, return_inverse=True
+    )
+    totals = kept.totals[firsts]
+    pruned = totals - np.bincount(context_of, kept.counts)
+    hashes = gram_hashes(kept.grams)
     order = np.argsort(hashes)
-    shares = (counts - discount) / totals[context_of]
-    leftovers = discount * np.bincount(context_of) / totals
+    shares = (kept.counts - discount) / kept.totals
+    leftovers = (discount * np.bincount(context_of) + pruned) / totals
     return _SortedTable(hashes[order], shares[order]), _SortedTable(contexts, leftovers)

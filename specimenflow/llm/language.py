@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from specimenflow.llm.kneser_ney import CODE_POINTS, CharacterModel, gram_hashes
+from specimenflow.llm.kneser_ney import CODE_POINTS, CharacterModel, KeptGrams, gram_hashes
 from specimenflow.llm.words import Ragged, ranges, small_batches, small_slices
+from specimenflow.operators.joins import attach
 from specimenflow.operators.ordering import rank_within
 from specimenflow.storage.scratch import discarding_intermediates, materialize
 
@@ -46,9 +47,10 @@ _SLICE_BYTES = 2 << 20
 class LanguageSettings:
     """``order`` is the length of the longest n-grams.
 
-    ``max_ngrams`` bounds all models together: each language keeps its most frequent n-grams, up to
-    an equal share. One text in ``calibration_folds`` serves to set the limits, which reject at most
-    ``max_false_rejections`` of those texts.
+    ``max_ngrams`` bounds all models together: of each order, a language keeps its most frequent
+    n-grams, up to an equal share. Their probabilities come from all counts, and the mass of the
+    others goes to the next lower order. One text in ``calibration_folds`` serves to set the limits,
+    which reject at most ``max_false_rejections`` of those texts.
     """
 
     order: int = 4
@@ -132,11 +134,9 @@ def fit_language_identifier(
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumns({"set_aside": set_aside, "text": F.make_valid_utf8("text")})
     with discarding_intermediates(docs.sparkSession):
-        counts = _frequent_grams(labelled, settings)
-    trial = LanguageIdentifier(settings.order, _models(counts, "trial_uses", settings.order))
-    models = _models(counts, "uses", settings.order)
-    # Arrow would keep this memory for the rest of the application.
-    del counts
+        trial_models, models = _fit_models(labelled, settings)
+    trial = LanguageIdentifier(settings.order, trial_models)
+    # Arrow would keep the counts' memory for the rest of the application.
     pa.default_memory_pool().release_unused()
     calibrations = _calibrate(trial, labelled.where("set_aside"), settings.max_false_rejections)
     return LanguageIdentifier(settings.order, models, calibrations)
@@ -147,17 +147,20 @@ def drop_rejected_languages(docs: DataFrame, identifier: LanguageIdentifier) ->
     return docs.where(~identifier.predict("text")["rejected"])
 
 
-def _frequent_grams(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """At most ``max_ngrams`` rows of ``lang``, ``gram``, ``uses`` and ``trial_uses``."""
+def _fit_models(labelled: DataFrame, settings: LanguageSettings) -> list[dict[str, CharacterModel]]:
+    """The models by language, without and with the texts set aside."""
     columns = "lang string, gram binary, uses long, trial_uses long"
     counts = materialize(
         labelled.mapInArrow(partial(_count_grams, settings.order), columns)
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"), F.sum("trial_uses").alias("trial_uses"))
     )
-    share = settings.max_ngrams // max(counts.select("lang").distinct().count(), 1)
-    ranked = rank_within(counts, "rank", ["lang"], [F.desc("uses"), "gram"])
-    return ranked.where(F.col("rank") <= share).drop("rank").toArrow()
+    sizes = [size for _, size in counts.groupBy("lang").count().collect()]
+    share, kinds = settings.max_ngrams // max(len(sizes), 1), ("trial_uses", "uses")
+    if max(sizes, default=0) > share:
+        return [_pruned_models(counts, uses, settings.order, share) for uses in kinds]
+    whole = counts.toArrow()
+    return [_models(whole, uses, settings.order) for uses in kinds]
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +187,38 @@ def _models(counts: pa.Table, uses: str, order: int) -> dict[str, CharacterModel
     for lang in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.and_(pc.equal(counts["lang"], lang), pc.greater(counts[uses], 0)))
         if len(own):
-            grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-            models[lang] = CharacterModel(grams, own[uses].to_numpy())
+            models[lang] = CharacterModel(_unpacked(own["gram"], order), own[uses].to_numpy())
     return models
 
 
+def _pruned_models(
+    counts: DataFrame, uses: str, order: int, share: int
+) -> dict[str, CharacterModel]:
+    """Spark sums up all counts of each order; only ``share`` n-grams a language are collected."""
+    level = counts.select("lang", "gram", F.col(uses).alias("count")).where("count > 0")
+    orders: dict[str, list[KeptGrams]] = {}
+    for length in range(order, 0, -1):
+        level = materialize(level.withColumn("context", F.substring("gram", 1, 4 * (length - 1))))
+        totals = level.groupBy("lang", "context").agg(F.sum("count").alias("total"))
+        ranked = rank_within(level, "rank", ["lang"], [F.desc("count"), "gram"])
+        frequent = attach(ranked.where(F.col("rank") <= share), totals, ["lang", "context"])
+        kept = frequent.select("lang", "gram", "count", "total").toArrow()
+        rare = level.groupBy("lang").agg(*(F.count_if(F.col("count") == n) for n in (1, 2)))
+        for lang, once, twice in rare.collect():
+            own = kept.filter(pc.equal(kept["lang"], lang))
+            if len(own):
+                figures = own["count"].to_numpy(), own["total"].to_numpy(), once, twice
+                grams = KeptGrams(_unpacked(own["gram"], length), *figures)
+                orders.setdefault(lang, []).insert(0, grams)
+        # A lower order counts the different characters seen before an n-gram.
+        level = level.groupBy("lang", F.substring("gram", 5, 4 * length).alias("gram")).count()
+    return {lang: CharacterModel.pruned(orders.pop(lang)) for lang in sorted(orders)}
+
+
+def _unpacked(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    return np.frombuffer(b"".join(grams.to_pylist()), np.uint32).reshape(-1, order)
+
+
 def _calibrate(
     trial: LanguageIdentifier, unseen: DataFrame, max_false_rejections: float
 ) -> dict[str, Calibration]:

@@ -60,6 +60,31 @@ def test_the_model_follows_the_textbook_recursion_and_sums_to_one():
         assert model.probabilities(everything).sum() == pytest.approx(1)
 
 
+def test_a_pruned_model_takes_its_figures_from_all_counts(spark):
+    text, share = prose(200, 0, "bb"), 30
+    padded = f"  {text} "
+    counts = {3: Counter(padded[n : n + 3] for n in range(len(padded) - 2))}
+    for order in (2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def expected(gram):
+        if not gram:
+            return 1 / CODE_POINTS
+        seen = counts[len(gram)]
+        kept = sorted(seen, key=lambda other: (-seen[other], other.encode("utf-32-le")))[:share]
+        total = sum(count for other, count in seen.items() if other[:-1] == gram[:-1])
+        once, twice = (list(seen.values()).count(n) for n in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.75
+        own = {other: (seen[other] - discount) / total for other in kept if other[:-1] == gram[:-1]}
+        return own.get(gram, 0) + (1 - sum(own.values())) * expected(gram[1:])
+
+    settings = LanguageSettings(order=3, max_ngrams=share)
+    model = fit_language_identifier(documents(spark, [(1, text, "bb")]), settings).models["bb"]
+    asked = [*counts[3], "xsc", "scx", "xxx"]
+    assert len(counts[2]) > share
+    assert model.probabilities(codes(asked)) == pytest.approx(list(map(expected, asked)))
+
+
 def test_new_texts_are_recognised_and_an_unknown_language_is_rejected(spark, identifier):
     langs = [lang for lang in [*LEARNED, "dd"] for _ in range(30)]
     texts = [prose(3 + n % 30, 500 + n, lang).title() for n, lang in enumerate(langs)]
