@@ -95,6 +95,9 @@ def scan_licenses(
     and the first and last word, from 0, that those cover. Entries are ordered by containment, then
     shingles, then name, and ``license`` is the first one's. A text without a match, such as a null
     or empty one, has a null license and no entries. Other columns are ignored.
+
+    Related licenses have templates so alike that a copy of either matches both. A partial match is
+    left out if such a look-alike fits better, by shingles found less shingles missing.
     """
     index = _TemplateIndex(templates, settings)
 
@@ -121,6 +124,7 @@ class _TemplateIndex:
         if len(shingles.values) > MAX_TEMPLATE_SHINGLES:
             raise ValueError(f"one scan takes at most {MAX_TEMPLATE_SHINGLES} template shingles")
         self._sets = shingles.distinct()
+        self._alike: dict[tuple[int, int], bool] = {}
         seeds = scramble(np.arange(1, settings.bands * _ROWS_PER_BAND + 1, dtype=np.uint64))
         self._multipliers = (seeds.astype(np.uint32) | 1).reshape(settings.bands, _ROWS_PER_BAND)
 
@@ -143,11 +147,28 @@ class _TemplateIndex:
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         shingles = shingle_hashes(_plain_words(texts), self._settings.shingle_words)
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
         for row, template in zip(*self._retrieve(shingles)):
             if match := self._verify(shingles[row], template):
-                found[row].append(match)
-        return [_best_per_license(matches) for matches in found]
+                found[row][template] = match
+        return [_best_per_license(self._without_lookalikes(matches)) for matches in found]
+
+    def _without_lookalikes(self, matches: dict[int, dict]) -> list[dict]:
+        fits = {each: 2 * m["shingles"] - len(self._sets[each]) for each, m in matches.items()}
+        return [
+            match
+            for one, match in matches.items()
+            if match["containment"] == 1
+            or not any(fits[other] > fits[one] and self._look_alike(one, other) for other in fits)
+        ]
+
+    def _look_alike(self, one: int, other: int) -> bool:
+        """Whether the templates are of different licenses, and each matches the other."""
+        if (one, other) not in self._alike:
+            sets = self._sets[one], self._sets[other]
+            overlap = len(np.intersect1d(*sets)) / max(map(len, sets))
+            self._alike[one, other] = overlap >= self._settings.min_containment
+        return self._alike[one, other] and self._licenses[one] != self._licenses[other]
 
     def _retrieve(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and a template that collide in some band."""

@@ -9,17 +9,47 @@ from specimenflow.llm.licenses import ScanSettings, scan_licenses
 from tests.compare import plan_of, records, table_records
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code must
+    retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+    Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+    "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+    WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+    SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+    NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+    THE POSSIBILITY OF SUCH DAMAGE."""
+THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may
+    be used to endorse or promote products derived from this software without specific prior written
+    permission."""
+GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the
+    GNU {} Public License as published by the Free Software Foundation, either version {} of the
+    License, or (at your option) any later version."""
+
 
 def shingles(text):
     found = re.findall(r"[^\W_]+", (text or "").lower())
     return set(zip(found, found[1:], found[2:]))
 
 
+TEMPLATE_SHINGLES = [(name, shingles(template)) for name, template in TEMPLATES]
+
+
 def by_brute_force(text):
     held, best = shingles(text), {}
-    for name, template in TEMPLATES:
-        share = len(shingles(template) & held) / len(shingles(template))
-        if share >= 0.8:
+    matched = [(name, own) for name, own in TEMPLATE_SHINGLES if len(own & held) / len(own) >= 0.8]
+    for name, own in matched:
+        share = len(own & held) / len(own)
+        outdone = any(
+            len(other & held) - len(other - held) > len(own & held) - len(own - held)
+            for rival, other in matched
+            if rival != name and len(own & other) / max(len(own), len(other)) >= 0.8
+        )
+        if share == 1 or not outdone:
             best[name] = max(share, best.get(name, 0))
     return best
 
@@ -43,6 +73,24 @@ def test_every_template_is_found_at_any_offset_and_after_edits(spark):
     assert found(scan_licenses(documents(spark, enumerate(texts)))) == expected
 
 
+def test_standard_texts_give_their_own_license_and_no_related_one(spark):
+    texts = {
+        "BSD-2-Clause": f"All rights reserved. {BSD.format('')}",
+        "BSD-3-Clause": f"All rights reserved. {BSD.format(THIRD_CLAUSE)}",
+        "GPL-2.0": GNU.format("program", "General", "2"),
+        "GPL-3.0": GNU.format("program", "General", "3"),
+        "LGPL-2.1": GNU.format("library", "Lesser General", "2.1"),
+        "LGPL-3.0": GNU.format("program", "Lesser General", "3"),
+        "AGPL-3.0": GNU.format("program", "Affero General", "3"),
+    }
+    both = f"{texts['GPL-2.0']} {texts['GPL-3.0']}"
+    got = records(scan_licenses(documents(spark, enumerate([*texts.values(), both]))))
+    assert [row.license for row in got[:-1]] == list(texts)
+    general = {"GPL-1.0-or-later", "LicenseRef-All-Rights-Reserved"}
+    specific = [{match["license"] for match in row.matches} - general for row in got]
+    assert specific == [*({name} for name in texts), {"GPL-2.0", "GPL-3.0"}]
+
+
 def test_odd_rows(spark):
     notice = "released under “THE  mit\nLICENSE”"
     long = f"{prose(150_000, 0)} {notice}"
