@@ -1,15 +1,16 @@
 """Language identification with one character language model per language.
 
-Spark counts the n-grams of all labelled texts. The models are of bounded size and travel with the
-tasks, so prediction is one scan without a shuffle. A text gets the language under which it costs
-the fewest bits per character, and is rejected if even that is more than the language's limit.
+Spark counts the n-grams of all labelled texts, and the models keep them all. Small models travel
+with the tasks, so prediction is one scan without a shuffle; large ones stay in tables and give the
+same figures through joins. A text gets the language under which it costs the fewest bits per
+character, and is rejected if even that is more than the language's limit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -47,16 +48,18 @@ _SLICE_BYTES = 2 << 20
 class LanguageSettings:
     """``order`` is the length of the longest n-grams.
 
-    ``max_ngrams`` bounds all models together: of each order, a language keeps its most frequent
+    Models of more than ``max_local_ngrams`` in all stay in tables, which changes no result. Nothing
+    is pruned unless ``max_ngrams`` is given: of each order, a language then keeps its most frequent
     n-grams, up to an equal share. Their probabilities come from all counts, and the mass of the
     others goes to the next lower order. One text in ``calibration_folds`` serves to set the limits,
     which reject at most ``max_false_rejections`` of those texts.
     """
 
     order: int = 4
-    max_ngrams: int = 2_000_000
+    max_ngrams: int | None = None
     calibration_folds: int = 10
     max_false_rejections: float = 0.05
+    max_local_ngrams: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,10 @@ class LanguageIdentifier:
     models: Mapping[str, CharacterModel]
     calibrations: Mapping[str, Calibration] = field(default_factory=dict)
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.models)
+
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
@@ -86,10 +93,23 @@ class LanguageIdentifier:
 
         @F.arrow_udf(from_arrow_type(_PREDICTION))
         def predict_language(texts: pa.Array) -> pa.Array:
-            return self._predict(texts)
+            return _judge(self.languages, self.calibrations, texts, self.cross_entropies(texts))
 
         return predict_language(F.make_valid_utf8(text))
 
+    def with_prediction(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add what ``predict`` says of each row's ``text``."""
+        return docs.withColumn(name, self.predict("text"))
+
+    def with_cross_entropies(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add an array of the bits per character of each row's ``text``, by language."""
+
+        @F.arrow_udf("array<double>")
+        def cross_entropies(texts: pa.Array) -> pa.Array:
+            return pa.array(self.cross_entropies(texts).tolist(), pa.list_(pa.float64()))
+
+        return docs.withColumn(name, cross_entropies(F.make_valid_utf8("text")))
+
     def cross_entropies(self, texts: pa.Array) -> np.ndarray:
         """Bits per character, with a row for each text and a column for each language."""
         result = np.empty((len(texts), len(self.models)))
@@ -101,30 +121,63 @@ class LanguageIdentifier:
                 result[part, column] = totals / uses.sizes()
         return result
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        blank = ~_has_letter(texts)
-        if self.models:
-            entropies = self.cross_entropies(texts)
-            best, bits, unknown = entropies.argmin(axis=1), entropies.min(axis=1), blank
-        else:
-            best, bits = np.zeros(len(texts), int), np.zeros(len(texts))
-            unknown = np.ones(len(texts), bool)
-        names = list(self.models) or [UNDETERMINED]
-        fitted = [self.calibrations.get(name, Calibration()) for name in names]
-        usual, limit = np.array([(each.usual, each.limit) for each in fitted])[best].T
-        score = 1 / (1 + _USUAL_ODDS ** ((bits - limit) / (limit - usual)))
-        columns = [
-            pc.if_else(unknown, UNDETERMINED, pa.array(names).take(best)),
-            np.where(unknown, 0.0, score),
-            pa.array(bits, mask=unknown),
-            blank | (bits > limit),
-        ]
-        return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
+
+@dataclass(frozen=True)
+class TabledIdentifier:
+    """A ``LanguageIdentifier`` whose models no task could hold, so that it works on tables only.
+
+    ``orders`` has, from order 1 upwards, each n-gram's ``share`` and each context's ``leftover``.
+    """
+
+    languages: list[str]
+    orders: Sequence[tuple[DataFrame, DataFrame]]
+    calibrations: Mapping[str, Calibration] = field(default_factory=dict)
+
+    def with_prediction(self, docs: DataFrame, name: str) -> DataFrame:
+        languages, calibrations = self.languages, self.calibrations
+
+        @F.arrow_udf(from_arrow_type(_PREDICTION))
+        def predict_language(texts: pa.Array, bits: pa.Array) -> pa.Array:
+            entropies = bits.flatten().to_numpy().reshape(-1, len(languages))
+            return _judge(languages, calibrations, texts, entropies)
+
+        scored = self.with_cross_entropies(docs, name)
+        return scored.withColumn(name, predict_language(F.make_valid_utf8("text"), name))
+
+    def with_cross_entropies(self, docs: DataFrame, name: str) -> DataFrame:
+        text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+        digest, key = F.unhex(F.sha2(text, 256)), _unused_name(docs, f"{name}_digest")
+        texts = docs.select(digest.alias("digest"), text.alias("text")).distinct()
+        columns = "digest binary, gram binary, uses long"
+        uses = materialize(texts.mapInArrow(partial(_grams_by_text, len(self.orders)), columns))
+        costs = [F.col("uses") * F.col("bits")[place] for place in range(len(self.languages))]
+        entropies = (
+            attach(uses, self._bits(uses.select("gram").distinct()), ["gram"], "inner")
+            .groupBy(F.col("digest").alias(key))
+            .agg(F.array(*(F.sum(cost) / F.sum("uses") for cost in costs)).alias(name))
+        )
+        return attach(docs.withColumn(key, digest), materialize(entropies), [key]).drop(key)
+
+    def _bits(self, grams: DataFrame) -> DataFrame:
+        """What each n-gram's last character costs after the ones before it, by language."""
+        languages = F.posexplode(F.lit(self.languages)).alias("place", "lang")
+        rows = materialize(grams.select("gram", languages, F.lit(1 / CODE_POINTS).alias("chance")))
+        for length, (shares, leftovers) in enumerate(self.orders, start=1):
+            rows = rows.withColumn("recent", F.substring("gram", -4 * length, 4 * length))
+            rows = rows.withColumn("context", F.substring("recent", 1, 4 * (length - 1)))
+            rows = attach(attach(rows, shares, ["recent", "lang"]), leftovers, ["context", "lang"])
+            chance = "coalesce(share, 0) + coalesce(leftover, 1) * chance AS chance"
+            rows = rows.selectExpr("gram", "place", "lang", chance)
+        cost = F.struct("place", (-F.log2("chance")).alias("bits"))
+        return rows.groupBy("gram").agg(F.sort_array(F.collect_list(cost))["bits"].alias("bits"))
+
+
+Identifier = LanguageIdentifier | TabledIdentifier
 
 
 def fit_language_identifier(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
-) -> LanguageIdentifier:
+) -> Identifier:
     """Learn from every row that has a ``lang`` and a ``text`` with a letter; repeats count again.
 
     The limits are measured on the calibration texts, with models that have not seen them. The final
@@ -133,22 +186,53 @@ def fit_language_identifier(
     set_aside = F.pmod(F.xxhash64("text"), F.lit(settings.calibration_folds)) == 0
     labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumns({"set_aside": set_aside, "text": F.make_valid_utf8("text")})
-    with discarding_intermediates(docs.sparkSession):
-        trial_models, models = _fit_models(labelled, settings)
-    trial = LanguageIdentifier(settings.order, trial_models)
+    trial, final = _fit_models(labelled, settings)
     # Arrow would keep the counts' memory for the rest of the application.
     pa.default_memory_pool().release_unused()
-    calibrations = _calibrate(trial, labelled.where("set_aside"), settings.max_false_rejections)
-    return LanguageIdentifier(settings.order, models, calibrations)
+    with discarding_intermediates(docs.sparkSession):
+        calibrations = _calibrate(trial, labelled.where("set_aside"), settings.max_false_rejections)
+    return replace(final, calibrations=calibrations)
 
 
-def drop_rejected_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def drop_rejected_languages(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """The rows, unchanged, whose ``text`` is accepted as one of the learned languages."""
-    return docs.where(~identifier.predict("text")["rejected"])
-
-
-def _fit_models(labelled: DataFrame, settings: LanguageSettings) -> list[dict[str, CharacterModel]]:
-    """The models by language, without and with the texts set aside."""
+    name = _unused_name(docs, "prediction")
+    return identifier.with_prediction(docs, name).where(~F.col(name)["rejected"]).drop(name)
+
+
+def _unused_name(docs: DataFrame, name: str) -> str:
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _judge(
+    languages: list[str],
+    calibrations: Mapping[str, Calibration],
+    texts: pa.Array,
+    entropies: np.ndarray,
+) -> pa.Array:
+    blank = ~_has_letter(texts)
+    if languages:
+        best, bits, unknown = entropies.argmin(axis=1), entropies.min(axis=1), blank
+    else:
+        best, bits = np.zeros(len(texts), int), np.zeros(len(texts))
+        unknown = np.ones(len(texts), bool)
+    names = languages or [UNDETERMINED]
+    fitted = [calibrations.get(name, Calibration()) for name in names]
+    usual, limit = np.array([(each.usual, each.limit) for each in fitted])[best].T
+    score = 1 / (1 + _USUAL_ODDS ** ((bits - limit) / (limit - usual)))
+    columns = [
+        pc.if_else(unknown, UNDETERMINED, pa.array(names).take(best)),
+        np.where(unknown, 0.0, score),
+        pa.array(bits, mask=unknown),
+        blank | (bits > limit),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
+
+
+def _fit_models(labelled: DataFrame, settings: LanguageSettings) -> list[Identifier]:
+    """The models, without and with the texts set aside."""
     columns = "lang string, gram binary, uses long, trial_uses long"
     counts = materialize(
         labelled.mapInArrow(partial(_count_grams, settings.order), columns)
@@ -156,11 +240,27 @@ def _fit_models(labelled: DataFrame, settings: LanguageSettings) -> list[dict[st
         .agg(F.sum("uses").alias("uses"), F.sum("trial_uses").alias("trial_uses"))
     )
     sizes = [size for _, size in counts.groupBy("lang").count().collect()]
-    share, kinds = settings.max_ngrams // max(len(sizes), 1), ("trial_uses", "uses")
-    if max(sizes, default=0) > share:
-        return [_pruned_models(counts, uses, settings.order, share) for uses in kinds]
+    order, kinds = settings.order, ("trial_uses", "uses")
+    if settings.max_ngrams is not None:
+        share = settings.max_ngrams // max(len(sizes), 1)
+        with discarding_intermediates(counts.sparkSession):
+            pruned = [_pruned_models(counts, uses, order, share) for uses in kinds]
+        return [LanguageIdentifier(order, models) for models in pruned]
+    if sum(sizes) > settings.max_local_ngrams:
+        return [_tabled_models(counts, uses, order) for uses in kinds]
     whole = counts.toArrow()
-    return [_models(whole, uses, settings.order) for uses in kinds]
+    return [LanguageIdentifier(order, _models(whole, uses, order)) for uses in kinds]
+
+
+def _grams_by_text(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _SLICE_BYTES):
+        grams, uses = _character_grams(batch["text"], order)
+        owners = np.repeat(np.arange(len(batch)), uses.sizes())
+        pairs, counts = np.unique(owners * len(grams) + uses.values, return_counts=True)
+        rows, used = np.divmod(pairs, len(grams))
+        yield pa.record_batch(
+            {"digest": batch["digest"].take(rows), "gram": _packed(grams[used]), "uses": counts}
+        )
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,12 +270,10 @@ def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             for alike in small_batches([batch.take(rows)], _SLICE_BYTES):
                 grams, uses = _character_grams(alike["text"], order)
                 counts = np.bincount(uses.values)
-                buffers = [None, pa.py_buffer(grams.tobytes())]
-                packed = pa.Array.from_buffers(pa.binary(4 * order), len(grams), buffers)
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(grams)),
-                        "gram": packed.cast(pa.binary()),
+                        "gram": _packed(grams),
                         "uses": counts,
                         "trial_uses": np.zeros_like(counts) if set_aside else counts,
                     }
@@ -191,6 +289,31 @@ def _models(counts: pa.Table, uses: str, order: int) -> dict[str, CharacterModel
     return models
 
 
+def _tabled_models(counts: DataFrame, uses: str, order: int) -> Identifier:
+    """The figures of ``CharacterModel`` for every language, none of which are collected."""
+    level = counts.select("lang", "gram", F.col(uses).alias("count")).where("count > 0")
+    languages = sorted(lang for (lang,) in level.select("lang").distinct().collect())
+    if not languages:
+        return LanguageIdentifier(order, {})
+    once, twice = (F.count_if(F.col("count") == n) for n in (1, 2))
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.75)
+    orders = []
+    for length in range(order, 0, -1):
+        level = materialize(level.withColumn("context", F.substring("gram", 1, 4 * (length - 1))))
+        discounts = level.groupBy("lang").agg(discount.alias("discount"))
+        totals = level.groupBy("context", "lang").agg(
+            F.sum("count").alias("total"), F.count("*").alias("followers")
+        )
+        contexts = materialize(attach(totals, discounts, ["lang"]))
+        shares = attach(level, contexts, ["context", "lang"]).selectExpr(
+            "gram AS recent", "lang", "(count - discount) / total AS share"
+        )
+        leftover = "discount * followers / total AS leftover"
+        orders.insert(0, (shares, contexts.selectExpr("context", "lang", leftover)))
+        level = level.groupBy("lang", F.substring("gram", 5, 4 * length).alias("gram")).count()
+    return TabledIdentifier(languages, orders)
+
+
 def _pruned_models(
     counts: DataFrame, uses: str, order: int, share: int
 ) -> dict[str, CharacterModel]:
@@ -215,26 +338,27 @@ def _pruned_models(
     return {lang: CharacterModel.pruned(orders.pop(lang)) for lang in sorted(orders)}
 
 
+def _packed(grams: np.ndarray) -> pa.Array:
+    kind, buffers = pa.binary(4 * grams.shape[1]), [None, pa.py_buffer(grams.tobytes())]
+    return pa.Array.from_buffers(kind, len(grams), buffers).cast(pa.binary())
+
+
 def _unpacked(grams: pa.ChunkedArray, order: int) -> np.ndarray:
     return np.frombuffer(b"".join(grams.to_pylist()), np.uint32).reshape(-1, order)
 
 
 def _calibrate(
-    trial: LanguageIdentifier, unseen: DataFrame, max_false_rejections: float
+    trial: Identifier, unseen: DataFrame, max_false_rejections: float
 ) -> dict[str, Calibration]:
     """Put each limit halfway between the median own text and the median foreign one.
 
     It is raised where that would reject too many own texts, and is at least a bit above the median.
     """
-    if not trial.models:
+    if not trial.languages:
         return {}
-
-    @F.arrow_udf("array<double>")
-    def cross_entropies(texts: pa.Array) -> pa.Array:
-        return pa.array(trial.cross_entropies(texts).tolist(), pa.list_(pa.float64()))
-
-    by_model = F.map_from_arrays(F.lit(list(trial.models)), cross_entropies("text"))
-    scored = unseen.select("lang", F.explode(by_model).alias("model", "bits"))
+    by_model = F.map_from_arrays(F.lit(trial.languages), "entropies")
+    scored = trial.with_cross_entropies(unseen, "entropies")
+    scored = scored.select("lang", F.explode(by_model).alias("model", "bits"))
     # Rounding bounds the distinct values that an exact percentile has to keep.
     bits, is_own = F.round("bits", 2), F.col("lang") == F.col("model")
     measured = scored.groupBy("model").agg(

@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, from models that have not seen the held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
     identifier = fit_language_identifier(docs.where(~held_out))
-    predicted = docs.select("doc_id", identifier.predict("text").alias("prediction"))
+    predicted = identifier.with_prediction(docs.select("doc_id", "text"), "prediction")
     return predicted.select("doc_id", held_out.alias("held_out"), "prediction.*")
 
 
