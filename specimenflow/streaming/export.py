@@ -67,4 +67,5 @@ class ExportStream(StreamJob):
         positions = look_up(positions, "specimen_id", ready.select("specimen_id"))
         inventory = self._inventory.replace(specimen_positions=positions)
         unpulled = locate_unpulled(ready, inventory, self._rules)
-        self.EXPORT.upsert(draft, describe_for_export(unpulled, inventory))
+        described = joins.join_top_visit(unpulled, inventory)
+        self.EXPORT.upsert(draft, describe_for_export(described, inventory))
