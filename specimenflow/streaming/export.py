@@ -52,20 +52,23 @@ class ExportStream(StreamJob):
         if draft.previous:
             arrived = batch.select("id")
             woken = self.WAITING.read_part(draft, lambda rows: look_up(rows, _TOP, arrived))
-            candidates = materialize(candidates.union(woken.withColumn("waited", F.lit(True))))
+            woken = materialize(woken, compact=True)
+            candidates = candidates.union(woken.withColumn("waited", F.lit(True)))
 
-        tops = look_up(self._TOPS.read(draft), _TOP, candidates.select(_TOP))
-        topped = materialize(candidates.join(tops, _TOP, "left"))
+        tops = materialize(look_up(self._TOPS.read(draft), _TOP, candidates.select(_TOP)))
+        known = tops.select(_TOP, "has_top")
+        topped = materialize(candidates.join(known, _TOP, "left"), compact=True)
         self.WAITING.upsert(
             draft,
             topped.where("has_top IS NULL").select(*new.columns),
             deleted=topped.where("waited").select("specimen_id", _TOP),
         )
 
-        ready = filters.keep_with_top(topped)
+        ready = filters.keep_with_top(topped).drop("has_top")
         positions = self._inventory["specimen_positions"]
         positions = look_up(positions, "specimen_id", ready.select("specimen_id"))
         inventory = self._inventory.replace(specimen_positions=positions)
         unpulled = locate_unpulled(ready, inventory, self._rules)
-        described = joins.join_top_visit(unpulled, inventory)
+        # What a top supplies is added last, so that no shuffle repeats it for every aliquot.
+        described = unpulled.join(joins.join_top_visit(tops, inventory), _TOP)
         self.EXPORT.upsert(draft, describe_for_export(described, inventory))

@@ -72,7 +72,7 @@ class StreamJob(ABC):
         with discarding_intermediates(draft.spark):
             # Stateful operators must run even for a replay. Moving the batch to the job's own
             # session also gives its joins adaptive execution, which a stream's session turns off.
-            rows = materialize(batch, draft.spark)
+            rows = materialize(batch, draft.spark, compact=True)
             if batch_id > done:
                 draft.outputs.update(draft.previous.outputs if draft.previous else {})
                 self.apply(rows, draft)
