@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimenflow.operators.joins import attach
+from specimenflow.operators.joins import attach, keep_matching
 from specimenflow.operators.tables import union_all
 from specimenflow.sources.inventory import Inventory
 from specimenflow.sources.schemas import key_column
@@ -86,21 +86,26 @@ def emptied_parents(
 ) -> DataFrame:
     """The parents that lose all their children: how many are ``removed``, and the last ``seq``.
 
-    Parents that had no children are not among them. Both sides are counted before they are joined,
-    so a parent with very many children is one row like any other.
+    Parents that had no children are not among them. Children are counted before they are joined,
+    so a parent with very many is one row like any other. Every step has its own shuffle: plain
+    joins on one key would all run in the same task, which then holds all their sorts and counts.
     """
-    losses = removed_children.groupBy(pointer).agg(
-        F.count("*").alias("removed"), F.max("seq").alias("seq")
-    )
+    losses = removed_children.selectExpr(pointer, "seq", "true AS lost")
     sizes = children.groupBy(pointer).agg(F.count("*").alias("children"))
     # When the losses are few, Catalyst moves this below the count, and little is left to shuffle.
-    sizes = sizes.join(losses, pointer, "left_semi")
-    return (
-        losses.join(sizes, pointer)
+    sizes = keep_matching(sizes, pointer, losses.select(pointer))
+    emptied = (
+        union_all([losses, sizes])
+        .groupBy(pointer)
+        .agg(
+            F.count("lost").alias("removed"),
+            F.max("seq").alias("seq"),
+            F.max("children").alias("children"),
+        )
         .where("removed >= children")
-        .join(parents.select(F.col("id").alias(pointer)), pointer)
-        .select(pointer, "removed", "seq")
     )
+    existing = parents.select(F.col("id").alias(pointer))
+    return attach(existing, emptied, [pointer], "inner").select(pointer, "removed", "seq")
 
 
 def cascade(inventory: Inventory, doomed: DataFrame, all_dispatches: bool = False) -> DataFrame:
