@@ -7,6 +7,7 @@ from tests.costs.plans import most_buffers_in_a_task, written_tables
 DELETES = [
     queries.cascade_delete,
     queries.cascade_delete_all_dispatches,
+    queries.delete_archive_restore,
 ]
 
 
