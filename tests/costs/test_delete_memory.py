@@ -8,6 +8,7 @@ DELETES = [
     queries.cascade_delete,
     queries.cascade_delete_all_dispatches,
     queries.delete_archive_restore,
+    steps.delete_emptied_events,
 ]
 
 
