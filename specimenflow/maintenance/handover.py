@@ -6,7 +6,7 @@ of its package refers to. Each table is written once, in a folder per study, wha
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,9 @@ _BORROWING_ORDER = (
     "patients",
     "code_lists",
 )
-# A row in a package: the study, the row's table or kind of code, and its id.
-_MEMBER = ["_study", "_kind", "_id"]
+# A row in a package: its id, the study, and the row's table or kind of code. The id leads, since a
+# sort is quick only where its first key tells the rows apart.
+_MEMBER = ["_id", "_study", "_kind"]
 
 
 class BrokenPackage(RuntimeError):
@@ -74,15 +75,17 @@ def run_handover(inventory: Inventory, destination: Destination) -> Release:
     for table, folder in folders.items():
         schema = packed[table].drop("_kind", "_id").schema
         written[table] = _identified(draft.spark.read.schema(schema).parquet(folder), table)
-    present = _members(written)
-    unresolved = _references(written).join(present, _MEMBER, "left_anti")
+    referred_to = _members({table: written[table] for table in _BORROWING_ORDER})
+    unresolved = materialize(_references(written).join(referred_to, _MEMBER, "left_anti"))
     existing = union_all(rows.select("_kind", "_id") for rows in tables.values())
-    if missing := unresolved.join(existing, ["_kind", "_id"], "left_semi").first():
+    if missing := unresolved.join(existing, ["_id", "_kind"]).first():
         raise BrokenPackage(f"a package lacks {missing}")
 
     own = _members(_owned(written)).select(*_MEMBER, F.lit(True).alias("own"))
-    judged = materialize(present.join(own, _MEMBER, "left"))
-    judged = judged.toDF("study_id", "kind", "row_id", "table_name", "own")
+    judged = materialize(_members(written).join(own, _MEMBER, "left"))
+    judged = judged.selectExpr(
+        "_study AS study_id", "_kind AS kind", "_id AS row_id", "table_name", "own"
+    )
     draft.write_all(
         {BORROWED: judged.where("own IS NULL").drop("own"), CONTENTS: _contents(inventory, judged)}
     )
@@ -101,24 +104,29 @@ def _members(packed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _owned(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows that each ``_study`` owns. Rows that are in a package already count only there."""
+def _owned(
+    tables: Mapping[str, DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, DataFrame]:
+    """The rows that each ``_study`` owns. Rows that are in a package already count only there.
+
+    Each table passes through ``keep`` before the tables under it are joined to it.
+    """
     studies = tables["code_lists"].where("kind = 'study'")
     if "_study" in studies.columns:
         studies, also_on = studies.where("_study = id"), ["_study"]
     else:
         studies, also_on = studies.withColumn("_study", F.col("id")), []
-    owned = {"code_lists": studies}
+    owned = {"code_lists": keep(studies)}
     for table, pointer in _OWNED_THROUGH.items():
         owners = owned.get(REFERENCES[table][pointer], studies)
         owners = owners.selectExpr("_study", f"_id AS {pointer}")
-        owned[table] = tables[table].join(owners, [pointer, *also_on])
+        owned[table] = keep(tables[table].join(owners, [pointer, *also_on]))
     return owned
 
 
 def _packages(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's rows, once for every ``_study`` whose package has them."""
-    packed = {table: materialize(rows) for table, rows in _owned(tables).items()}
+    packed = _owned(tables, materialize)
     for table in _BORROWING_ORDER:
         rows = tables[table]
         own = packed.get(table, rows.withColumn("_study", F.col("_id")).limit(0))
@@ -128,7 +136,9 @@ def _packages(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             reached = reachable_from(wanted.selectExpr("_study AS origin", "_id AS node"), pointers)
             wanted = reached.selectExpr("origin AS _study", f"'{table}' AS _kind", "node AS _id")
             wanted = wanted.join(own, _MEMBER, "left_anti")
-        packed[table] = own.unionByName(materialize(rows.join(wanted, ["_kind", "_id"])))
+        # Once Spark knows how few rows are wanted, it need not shuffle the table to find them.
+        borrowed = rows.join(materialize(wanted), ["_id", "_kind"])
+        packed[table] = own.unionByName(materialize(borrowed))
     return {table: packed[table].select(*tables[table].columns, "_study") for table in tables}
 
 
@@ -151,7 +161,7 @@ def _references(packed: Mapping[str, DataFrame], to_table: str | None = None) ->
             found.append(
                 rows.selectExpr("_study", f"stack({len(pointers)}, {pairs}) AS (_kind, _id)")
             )
-    return union_all(found).dropna().distinct()
+    return union_all(found).select(*_MEMBER).dropna().distinct()
 
 
 def _write_by_study(rows: DataFrame, path: str) -> None:
