@@ -44,7 +44,7 @@ def run_load_package(inventory: Inventory, destination: Destination) -> Release:
     """
     draft = destination.begin(inputs=inventory.paths.values())
     with discarding_intermediates(draft.spark):
-        rows = materialize(export_rows(inventory))
+        rows = materialize(export_rows(inventory), compact=True)
         draft.write(fit.QUARANTINE, rows.where(~fit.fits()))
         draft.write(LOAD_FILE, number_rows(rows.where(fit.fits()), "id"), _write_load_file)
         written = read_load_file(draft.spark, draft.path_for(LOAD_FILE))

@@ -19,6 +19,7 @@ from specimenflow.storage.scratch import materialize
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_STRETCH_LINES = 256
 
 
 class MalformedCsv(ValueError):
@@ -42,10 +43,8 @@ def read_records(
         F.make_valid_utf8(value).alias("value"),
     )
     lines = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
-    lines = materialize(
-        sum_before(lines, "earlier", F.col("quotes"), ["file"], ["place"])
-        .withColumn("starts_open", F.expr("earlier % 2 = 1"))
-        .withColumn("ends_open", F.expr("(earlier + quotes) % 2 = 1"))
+    lines = (
+        _with_open_quotes(materialize(lines, compact=True))
         .withColumn("value", F.expr(r"IF(ends_open, value, regexp_replace(value, r'\r\z', ''))"))
         .where("starts_open OR value != ''")
     )
@@ -85,6 +84,28 @@ def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
 
 
+def _with_open_quotes(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_open`` and ``ends_open``, that is, inside quotes.
+
+    Only a line with an odd number of quotes turns that. Such lines are listed for each stretch of
+    a file, so the running total sorts one short row per stretch instead of the text.
+    """
+    stretch = ["file", "block", "stretch"]
+    placed = lines.selectExpr(
+        "*", "place.file_block_start AS block", f"place.line DIV {_STRETCH_LINES} AS stretch"
+    )
+    turning = F.when(F.col("quotes") % 2 == 1, F.col("place.line"))
+    stretches = placed.groupBy(*stretch).agg(F.collect_list(turning).alias("turns"))
+    counted = sum_before(stretches, "earlier", F.size("turns"), ["file"], ["block", "stretch"])
+    affected = materialize(counted.where("earlier % 2 = 1 OR size(turns) > 0"))
+    is_open = F.expr("((earlier + size(filter(turns, turn -> turn < place.line))) % 2 = 1) IS TRUE")
+    return (
+        placed.join(affected, stretch, "left")
+        .select(*lines.columns, is_open.alias("starts_open"))
+        .withColumn("ends_open", F.expr("starts_open != (quotes % 2 = 1)"))
+    )
+
+
 def _require_well_formed(lines: DataFrame) -> None:
     """Judge each line alone, with the quotes that its neighbours hold for it."""
     closed = F.expr("""concat(IF(starts_open, '"', ''), value, IF(ends_open, '"', ''))""")
