@@ -149,18 +149,14 @@ def join_storage_position(rows: DataFrame, inventory: Inventory) -> DataFrame:
     Joining containers to positions first keeps the many unstored specimens from meeting under one
     null container key.
     """
-    places = position_rows(inventory).join(_described_containers(inventory), "container_id")
-    return rows.join(places, "specimen_id", "left")
+    return rows.join(_places(inventory), "specimen_id", "left")
 
 
 def join_stored_only(rows: DataFrame, inventory: Inventory) -> DataFrame:
-    """As ``join_storage_position``, but keep only the specimens in an existing container.
-
-    Only the positions of these specimens go on to the join with the containers.
-    """
-    shelved = rows.join(position_rows(inventory), "specimen_id")
-    return shelved.join(_described_containers(inventory), "container_id")
+    """As ``join_storage_position``, but keep only the specimens in an existing container."""
+    return rows.join(_places(inventory), "specimen_id")
 
 
-def _described_containers(inventory: Inventory) -> DataFrame:
-    return join_top_container(container_rows(inventory), inventory)
+def _places(inventory: Inventory) -> DataFrame:
+    containers = join_top_container(container_rows(inventory), inventory)
+    return position_rows(inventory).join(containers, "container_id")
