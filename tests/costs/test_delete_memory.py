@@ -9,6 +9,7 @@ DELETES = [
     queries.cascade_delete_all_dispatches,
     queries.delete_archive_restore,
     steps.delete_emptied_events,
+    queries.cascade_delete_log,
 ]
 
 
