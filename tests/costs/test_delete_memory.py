@@ -10,6 +10,7 @@ DELETES = [
     queries.delete_archive_restore,
     steps.delete_emptied_events,
     queries.cascade_delete_log,
+    steps.delete_audit,
 ]
 
 
