@@ -11,6 +11,7 @@ DELETES = [
     steps.delete_emptied_events,
     queries.cascade_delete_log,
     steps.delete_audit,
+    queries.delete_dangling_references,
 ]
 
 
