@@ -88,6 +88,7 @@ def dangling_references(inventory: Inventory, keys: DataFrame) -> DataFrame:
 def pull_conflicts(inventory: Inventory, keys: DataFrame) -> DataFrame:
     """The specimens on a pull list that would be deleted, or whose top would."""
     listed = listed_specimens(inventory["specimens"], keys).select("specimen_id", "seq")
+    listed = materialize(listed)
     pulled = specimens_in_pulls(inventory).join(
         listed.toDF("specimen_id", "own_seq"), "specimen_id", "left"
     )

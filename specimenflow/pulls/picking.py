@@ -26,6 +26,16 @@ PICK_SHEETS = "pick_sheets"
 
 # Where a specimen is, from the outside in.
 _PLACE = ("top_container_id", "container_label", "container_id", "position_string")
+# Columns of the stock that neither choose a specimen nor help to find it.
+_NOT_FOR_PICKING = (
+    "created_at",
+    "patient_id",
+    "specimen_type_id",
+    "study_id",
+    "top_event_id",
+    "top_inventory_id",
+    "type_name",
+)
 
 
 def specimens_in_pulls(inventory: Inventory) -> DataFrame:
@@ -37,12 +47,15 @@ def specimens_in_pulls(inventory: Inventory) -> DataFrame:
     requests = parse_requests(inventory["pull_requests"], BOTH_MODES)
     named = filters.narrow_to_patients(inventory, requests.select("pnumber").union(cohort))
     types = [*COHORT_TYPES, *(name for mode in BOTH_MODES for name in mode.types)]
-    stored = materialize(filters.keep_types(stored_specimens(named), types))
+    stored = filters.keep_types(stored_specimens(named), types)
+    stored = materialize(stored.drop(*_NOT_FOR_PICKING), compact=True)
 
-    shelved = shelve(offered_to_requests(stored, BOTH_MODES, rules))
+    offered = offered_to_requests(stored, BOTH_MODES, rules)
+    shelved = shelve(offered.select("mode", "day", "date_drawn", *columns))
     requested = RequestPull(requests, shelved, rules).listed_specimens()
     candidates = filters.keep_listed_patients(filters.keep_types(stored, COHORT_TYPES), cohort)
-    for_cohort = one_per_visit(filters.exclude_label_prefix(candidates, rules.excluded_prefix))
+    candidates = filters.exclude_label_prefix(candidates, rules.excluded_prefix)
+    for_cohort = one_per_visit(candidates.select("visit_number", "date_drawn", *columns))
     return requested.selectExpr(*columns, "mode AS pull", "request_count AS times_listed").union(
         for_cohort.selectExpr(*columns, "'cohort' AS pull", "1L AS times_listed")
     )
