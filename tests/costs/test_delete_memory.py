@@ -12,6 +12,7 @@ DELETES = [
     queries.cascade_delete_log,
     steps.delete_audit,
     queries.delete_dangling_references,
+    steps.delete_event_attrs,
 ]
 
 
